@@ -13,6 +13,7 @@ from ledgerloom.functions.columns import (
     fingerprint,
     is_uuid,
     money_sum,
+    name_uuid,
     plain_decimal,
     sha256_hex,
     signed_amount,

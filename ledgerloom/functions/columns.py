@@ -92,3 +92,17 @@ def due_date(fill_date: Column | str) -> Column:
     d = _c(fill_date)
     wd = F.weekday(d)
     return F.when(wd <= 3, F.date_add(d, 2)).when(wd == 4, F.date_add(d, 4))
+
+
+def name_uuid(text: Column | str) -> Column:
+    """A name-based (version 3) UUID of ``text``: MD5, version digit 3, variant bits 10.
+
+    Ids derived this way are the same on every retry of a job, unlike
+    random ones.
+    """
+    h = F.md5(_c(text))
+    variant = F.translate(F.substring(h, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("3"), F.substring(h, 14, 3)),
+        F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12),
+    )

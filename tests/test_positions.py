@@ -24,7 +24,11 @@ def test_buying_power_counts_holds_twice(spark):
     assert got[("c2", "USD")].buying_power == 0
 
 
-@pytest.mark.parametrize("name", ["buying_power"])
+@pytest.mark.parametrize("name", [
+    "buying_power", "lookup_balances", "running_balances", "customer_cash_positions", "daily_account_balances",
+    "trial_balance_by_currency", "reserved_vs_open_orders", "top_accounts_by_legs", "customer_monthly_statement",
+    "withdrawal_aging",
+])
 def test_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, sf001, reference_sql.load(name))
