@@ -54,3 +54,26 @@ def running_sum(
     )
     joined = local.join(offsets, on=[key, "_chunk"], how="inner")
     return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast(SUBTOTAL)).drop("_chunk", "_local", "_offset")
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: int | None = None) -> DataFrame:
+    """1-based position of each row in the total order ``order``, computed in parallel.
+
+    A ``row_number`` over an unpartitioned window would pull every row into
+    one task. Instead the rows are range-partitioned on the order (Spark
+    samples the boundaries, so partitions stay balanced whatever the key
+    distribution), numbered inside each range, and shifted by the sizes of
+    the ranges before it. Only one count per range reaches the driver.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    sizes = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())
+    offsets, total = {}, 0
+    for rng, cnt in sizes:
+        offsets[rng] = total
+        total += cnt
+    offset_col = F.lit(0).cast("long")
+    for rng, off in offsets.items():
+        offset_col = F.when(F.col("_range") == rng, F.lit(off)).otherwise(offset_col)
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn(out, (local + offset_col).cast("long")).drop("_range")
