@@ -34,3 +34,33 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def scan_journal(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
+    """Journal legs with ``first_day <= effective_date <= last_day``, read with its schema.
+
+    On a store partitioned by ``effective_month`` (see
+    :func:`ledgerloom.sources.sinks.append_journal`) the month predicate
+    prunes partitions, so only the months the range touches are listed and
+    read; the date predicate is pushed into the Parquet scan as well, where
+    row-group statistics skip the rest.
+    """
+    from pyspark.sql import functions as F
+
+    use_utc(spark)
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    in_range = (F.col("effective_date") >= lo) & (F.col("effective_date") <= hi)
+    if _is_month_store(spark, path):
+        store = spark.read.schema(schemas.JOURNAL_ENTRIES.add("effective_month", "string").add("batch_id", "string")).parquet(path)
+        months = (F.col("effective_month") >= F.date_format(lo, "yyyy-MM")) & (F.col("effective_month") <= F.date_format(hi, "yyyy-MM"))
+        return store.where(months & in_range).select(*schemas.JOURNAL_ENTRIES.fieldNames())
+    return spark.read.schema(schemas.JOURNAL_ENTRIES).parquet(path).where(in_range)
+
+
+def _is_month_store(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(s.getPath().getName().startswith("effective_month=") for s in fs.listStatus(hpath))
