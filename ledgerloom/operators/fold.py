@@ -87,6 +87,10 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
         return pa.timestamp("us", tz="UTC")
     if isinstance(dt, T.DoubleType):
         return pa.float64()
+    if isinstance(dt, T.ArrayType):
+        return pa.list_(_arrow_type(dt.elementType))
+    if isinstance(dt, T.StructType):
+        return pa.struct([pa.field(f.name, _arrow_type(f.dataType)) for f in dt.fields])
     raise TypeError(f"unsupported fold output type {dt}")
 
 
