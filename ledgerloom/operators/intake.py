@@ -90,6 +90,18 @@ def _money_text_not_decimal(value: Column, e: Column) -> Column:
     return F.when(has_money, comma).otherwise(F.lit(False))
 
 
+def pin(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    A filter on a derived column is normally pushed below the projection
+    that derives it, with the expression copied into the filter; for a
+    JSON parse that means parsing every record again, once per field the
+    filter reads. Exploding a one-element array puts a Generate node in
+    between, which filters cannot cross, so the parse happens once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Add ``malformed`` and the typed envelope columns to distinct records.
 
@@ -98,8 +110,7 @@ def decode(records: DataFrame) -> DataFrame:
     becomes a timestamp. Malformed records have every decoded column null.
     Unknown fields are ignored; absent and null fields are alike.
     """
-    p = F.from_json(F.col("value"), ENVELOPE, _JSON_OPTIONS)
-    parsed = records.withColumn("_e", p)
+    parsed = pin(records, "_e", F.from_json(F.col("value"), ENVELOPE, _JSON_OPTIONS))
     e = F.col("_e")
     bad_id = _any([e[f].isNotNull() & ~is_uuid(e[f]) for f, _ in EVENT_ID_FIELDS])
     bad_currency = e["currency"].isNotNull() & ~e["currency"].isin(*CURRENCIES)
@@ -108,7 +119,7 @@ def decode(records: DataFrame) -> DataFrame:
         | _event_type_not_string(F.col("value"), e["eventType"])
         | _money_text_not_decimal(F.col("value"), e)
     )
-    out = parsed.withColumn("malformed", malformed)
+    out = pin(parsed, "malformed", malformed)
     ok = ~F.col("malformed")
     cols = {}
     for f, c in EVENT_ID_FIELDS:

@@ -47,6 +47,7 @@ from ledgerloom.operators.components import components
 from ledgerloom.operators.fold import Folder, ordered_fold
 from ledgerloom.operators.posting import _group_uuid
 from ledgerloom.schemas import FLOORED_TYPES, MONEY
+from ledgerloom.session import ensure_checkpoint_dir
 
 ACCOUNT_FIELDS = (
     "settled_cash_account_id", "reserved_cash_account_id", "unsettled_cash_buys_account_id",
@@ -119,7 +120,7 @@ def attach_prior_state(
     )
     k = postings.select(F.col("idempotency_key").alias("_pkey"), F.struct("event_type", "reference_id", "entry_group_id").alias("_key"))
     c = c.join(k, "_pkey", "left")
-    c = c.withColumn("_rid", F.monotonically_increasing_id())
+    c = c.withColumn("_rid", F.concat_ws("|", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")))
     ids = F.array_distinct(F.filter(F.array(
         *[F.col(a) for a in ACCOUNT_FIELDS],
         F.col("_wd.settled_cash_account_id"), F.col("_wd.settlement_pending_account_id"), F.col("_wd.brokerage_omnibus_account_id"),
@@ -135,29 +136,36 @@ def attach_prior_state(
 
 
 def lifecycle_groups(prepared: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``(_rid, group_id)``: the fold group of each command (see module notes)."""
-    edge = F.concat(F.lit("r"), F.col("_rid").cast("string"))
-    own = prepared.select(edge.alias("edge"), F.concat(F.lit("c:"), F.col("customer_id")).alias("node"))
-    ids = [("o:", F.when(F.col("command_kind") == "ORDER", F.col("reference_id"))), ("w:", F.col("withdrawal_id")),
-           ("b:", F.col("callback_id")), ("e:", F.when(F.col("event_type") == "VA_CREDITED", F.col("event_id")))]
-    parts = [own] + [prepared.select(edge.alias("edge"), F.concat(F.lit(p), v).alias("node")).where(v.isNotNull()) for p, v in ids]
+    """``(_rid, group_id)``: the fold group of each command (see module notes).
+
+    The graph is first reduced to customers: a command links the customers
+    it names, and an order, withdrawal, callback or event id links the
+    customers of all commands naming it. Only links between two or more
+    customers go into the component search, which is normally a tiny set;
+    every other customer is a group of its own.
+    """
+    edge = F.col("_rid")
+    own = prepared.select(edge.alias("edge"), F.col("customer_id"))
     floored = accounts.where(F.col("type").isin(*FLOORED_TYPES)).select("id", "customer_id")
-    accts = prepared.select(edge.alias("edge"), F.explode("_accts.id").alias("id")).join(floored, "id").select(
-        "edge", F.concat(F.lit("c:"), F.col("customer_id")).alias("node")
+    accts = prepared.select(edge.alias("edge"), F.explode("_accts.id").alias("id")).join(floored, "id").select("edge", "customer_id")
+    stored = prepared.select(edge.alias("edge"), F.col("_order.customer_id").alias("customer_id")).unionByName(
+        prepared.select(edge.alias("edge"), F.col("_wd.customer_id").alias("customer_id"))
     )
-    stored_order = prepared.where(F.col("_order.customer_id").isNotNull()).select(
-        edge.alias("edge"), F.concat(F.lit("c:"), F.col("_order.customer_id")).alias("node")
+    by_command = own.unionByName(accts).unionByName(stored).where(F.col("customer_id").isNotNull()).select(
+        F.concat(F.lit("r"), F.col("edge")).alias("edge"), "customer_id"
     )
-    stored_wd = prepared.where(F.col("_wd.customer_id").isNotNull()).select(
-        edge.alias("edge"), F.concat(F.lit("c:"), F.col("_wd.customer_id")).alias("node")
-    )
-    member = parts[0]
-    for p in parts[1:] + [accts, stored_order, stored_wd]:
-        member = member.unionByName(p)
-    member = member.where(F.col("node").isNotNull()).withColumn("label", F.col("node"))
-    comp = components(member)
-    return member.select("edge", "node").distinct().join(comp, "node").groupBy("edge").agg(F.min("component").alias("group_id")).select(
-        F.expr("cast(substring(edge, 2) as bigint)").alias("_rid"), "group_id"
+    ids = [("o:", F.when(F.col("command_kind") == "ORDER", F.col("reference_id"))), ("w:", F.col("withdrawal_id")),
+           ("b:", F.col("callback_id")), ("e:", F.when(F.col("event_type") == "VA_CREDITED", F.col("event_id")))]
+    by_id = None
+    for prefix, v in ids:
+        part = prepared.where(v.isNotNull()).select(F.concat(F.lit(prefix), v).alias("edge"), "customer_id")
+        by_id = part if by_id is None else by_id.unionByName(part)
+    hyper = by_command.unionByName(by_id).distinct()
+    multi = hyper.groupBy("edge").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("edge")
+    links = hyper.join(multi, "edge", "left_semi").select("edge", F.col("customer_id").alias("node"), F.col("customer_id").alias("label"))
+    comp = components(links).withColumnRenamed("node", "customer_id")
+    return prepared.select("_rid", "customer_id").join(comp, "customer_id", "left").select(
+        "_rid", F.coalesce("component", "customer_id").alias("group_id")
     )
 
 
@@ -402,9 +410,10 @@ def replay(
     withdrawals: DataFrame, dedupe_fills: bool = False,
 ) -> DataFrame:
     """One outcome per command, with the legs it posted and the order or withdrawal row it left."""
-    prepared = attach_prior_state(commands, accounts, balances, postings, orders, withdrawals).checkpoint()
+    ensure_checkpoint_dir(commands.sparkSession)
+    prepared = attach_prior_state(commands.checkpoint(), accounts, balances, postings, orders, withdrawals).checkpoint()
     groups = lifecycle_groups(prepared, accounts)
-    rows = prepared.join(groups, "_rid", "left").withColumn("_fold_key", F.coalesce("group_id", F.col("_rid").cast("string")))
+    rows = prepared.join(groups, "_rid", "left").withColumn("_fold_key", F.coalesce("group_id", F.col("_rid")))
     rows = rows.select("_fold_key", *FOLD_COLUMNS)
     return ordered_fold(rows, "_fold_key", ["record_time", "partition", "offset"], lambda: LifecycleFolder(dedupe_fills), OUTCOME)
 
