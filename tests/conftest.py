@@ -78,7 +78,8 @@ def duck_rows(root: str, sql: str, columns):
         path = Path(root) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q").fetchall()
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql}) q").fetchall()
     return sorted((tuple(norm(x) for x in r) for r in rel), key=repr)
 
 
