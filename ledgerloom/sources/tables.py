@@ -51,7 +51,13 @@ def scan_journal(spark: SparkSession, path: str, first_day: str, last_day: str)
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     in_range = (F.col("effective_date") >= lo) & (F.col("effective_date") <= hi)
     if _is_month_store(spark, path):
-        store = spark.read.schema(schemas.JOURNAL_ENTRIES.add("effective_month", "string").add("batch_id", "string")).parquet(path)
+        from pyspark.sql import types as T
+
+        layout = T.StructType(
+            schemas.JOURNAL_ENTRIES.fields
+            + [T.StructField("effective_month", T.StringType()), T.StructField("batch_id", T.StringType())]
+        )
+        store = spark.read.schema(layout).parquet(path)
         months = (F.col("effective_month") >= F.date_format(lo, "yyyy-MM")) & (F.col("effective_month") <= F.date_format(hi, "yyyy-MM"))
         return store.where(months & in_range).select(*schemas.JOURNAL_ENTRIES.fieldNames())
     return spark.read.schema(schemas.JOURNAL_ENTRIES).parquet(path).where(in_range)
