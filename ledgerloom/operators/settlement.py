@@ -26,13 +26,21 @@ def settlement_key(batch_id: str, journal_entry_id="journal_entry_id"):
     return F.concat(F.lit(f"SETTLEMENT-{batch_id}-"), F.col(journal_entry_id))
 
 
-def settlement_candidates(journal: DataFrame, accounts: DataFrame, orders: DataFrame, settlement_date: str) -> DataFrame:
+def settlement_candidates(
+    journal: DataFrame, accounts: DataFrame, orders: DataFrame, settlement_date: str,
+    terminal_only: bool = False, once_per_fill: bool = False,
+) -> DataFrame:
     """ORDER_FILL DEBIT legs on unsettled accounts dated on the trade date.
 
     The date predicate reaches the journal scan. Each fill joins its order
     (fills without one drop), the order's ACTIVE omnibus account for its
     customer and currency (left), and its target: the order's buys or sales
     account, picked by the type of the fill's account.
+
+    As the ledger does, open orders' fills are candidates and a fill may
+    settle again under a later batch id. ``terminal_only`` keeps only
+    fills of FILLED, CANCELLED or REJECTED orders; ``once_per_fill`` drops
+    fills already settled under any batch.
     """
     td = trade_date(F.lit(settlement_date).cast("date"))
     fills = journal.where(
@@ -46,6 +54,10 @@ def settlement_candidates(journal: DataFrame, accounts: DataFrame, orders: DataF
     omnibus = accounts.where((F.col("type") == OMNIBUS_TYPE) & (F.col("status") == "ACTIVE")).select(
         F.col("customer_id").alias("o_customer"), F.col("currency").alias("o_currency"), F.col("id").alias("omnibus_account_id")
     )
+    if terminal_only:
+        o = o.where(~F.col("order_state").isin(*OPEN_ORDER_STATES))
+    if once_per_fill:
+        fills = fills.join(settled_fill_ids(journal).withColumnRenamed("id", "journal_entry_id"), "journal_entry_id", "left_anti")
     c = fills.join(typed, "account_id", "inner").join(o, "reference_id", "inner").join(omnibus, ["o_customer", "o_currency"], "left")
     target = F.when(F.col("source_account_type") == "UNSETTLED_CASH_BUYS", F.col("unsettled_cash_buys_account_id")).otherwise(
         F.col("unsettled_cash_sales_account_id")
@@ -137,19 +149,27 @@ def unsettled_by_settlement_date(journal: DataFrame, accounts: DataFrame) -> Dat
     )
     typed = accounts.where(F.col("type").isin(*UNSETTLED_TYPES)).select(F.col("id").alias("account_id"))
     fills = fills.join(typed, "account_id", "left_semi")
+    open_fills = fills.join(settled_fill_ids(journal), "id", "left_anti")
+    return open_fills.withColumn("due_date", due_date("effective_date")).groupBy("due_date", "currency").agg(
+        F.count(F.lit(1)).alias("fills"), money_sum("amount").alias("amount")
+    )
+
+
+def settled_fill_ids(journal: DataFrame) -> DataFrame:
+    """Every text that follows a hyphen in a SETTLEMENT_POSTED key, as ``id``.
+
+    A fill is settled when such a key ends in ``-`` plus its leg id; listing
+    each key's possible suffixes turns that test into an exact equi-join.
+    """
     suffixes = F.expr(
         "transform(sequence(2, greatest(size(split(idempotency_key, '-')), 2)), "
         "i -> array_join(slice(split(idempotency_key, '-'), i, size(split(idempotency_key, '-'))), '-'))"
     )
-    settled = (
+    return (
         journal.where((F.col("event_type") == "SETTLEMENT_POSTED") & F.col("idempotency_key").contains("-"))
         .select(F.explode(suffixes).alias("id"))
         .distinct()
     )
-    open_fills = fills.join(settled, "id", "left_anti")
-    return open_fills.withColumn("due_date", due_date("effective_date")).groupBy("due_date", "currency").agg(
-        F.count(F.lit(1)).alias("fills"), money_sum("amount").alias("amount")
-    )
 
 
 def settlement_run_plan(batches: DataFrame, first_date: str, last_date: str) -> DataFrame:

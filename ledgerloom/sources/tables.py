@@ -70,3 +70,24 @@ def _is_month_store(spark: SparkSession, path: str) -> bool:
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return False
     return any(s.getPath().getName().startswith("effective_month=") for s in fs.listStatus(hpath))
+
+
+def scan_table(
+    spark: SparkSession, source: str, table: str, dates: tuple[str, str] | None = None, jdbc_options: dict | None = None
+) -> DataFrame:
+    """A ledger table from a tables folder or, for a ``jdbc:`` source, from a database.
+
+    A date range on the journal reads only the months concerned (see
+    :func:`scan_journal`); on a database it becomes a pushed-down predicate.
+    """
+    from pyspark.sql import functions as F
+
+    if source.startswith("jdbc:"):
+        df = spark.read.jdbc(source, table, properties=jdbc_options or {})
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[table].fields])
+        if dates and table == "journal_entries":
+            df = df.where(F.col("effective_date").between(F.lit(dates[0]).cast("date"), F.lit(dates[1]).cast("date")))
+        return df
+    if dates and table == "journal_entries":
+        return scan_journal(spark, table_path(source, table), *dates)
+    return read_table(spark, source, table)
