@@ -1,11 +1,13 @@
-"""Connected components of a hypergraph by iterated min-label propagation.
+"""Connected components of a hypergraph by min-label propagation with pointer jumping.
 
 Members of one hyperedge (say, the customers whose floored accounts one
 posting command touches) must end in the same component. Each round every
 hyperedge takes the smallest label of its members and every member the
-smallest label of its hyperedges; this never builds the pairs inside a
-hyperedge, so a hyperedge with many members costs one row per member. The
-labels are checkpointed after each round to keep the plan short.
+smallest label of its hyperedges; then every node jumps to the label of its
+label, which halves the length of the chains still to be merged. This never
+builds the pairs inside a hyperedge, so a hyperedge with many members costs
+one row per member. Labels are checkpointed after each round to keep the
+plan short.
 """
 
 from __future__ import annotations
@@ -19,19 +21,19 @@ MAX_ROUNDS = 64
 
 
 def components(membership: DataFrame) -> DataFrame:
-    """``membership(edge, node, label)`` -> ``(node, component)``.
+    """``membership(edge, node)`` -> ``(node, component)``, the smallest node of its component.
 
-    ``label`` is the node's initial label, any orderable value (a struct
-    lets some nodes win over others); ``component`` is the smallest label
-    in the node's component.
+    A ``label`` column, if present, is ignored: labels are the node ids
+    themselves, which is what lets a node jump to its label's label.
     """
-    spark = membership.sparkSession
-    ensure_checkpoint_dir(spark)
-    m = membership.select("edge", "node", "label").distinct().checkpoint()
-    labels = m.groupBy("node").agg(F.min("label").alias("component")).checkpoint()
+    ensure_checkpoint_dir(membership.sparkSession)
+    m = membership.select("edge", "node").distinct().checkpoint()
+    labels = m.select("node", F.col("node").alias("component")).distinct()
     for _ in range(MAX_ROUNDS):
         per_edge = m.join(labels, "node").groupBy("edge").agg(F.min("component").alias("_edge_min"))
-        fresh = m.join(per_edge, "edge").groupBy("node").agg(F.min("_edge_min").alias("component")).checkpoint()
+        hop = m.join(per_edge, "edge").groupBy("node").agg(F.min("_edge_min").alias("_hop"))
+        jump = hop.join(hop.select(F.col("node").alias("_hop"), F.col("_hop").alias("_jump")), "_hop", "left")
+        fresh = jump.select("node", F.least("_hop", F.coalesce("_jump", "_hop")).alias("component")).checkpoint()
         changed = fresh.join(labels.withColumnRenamed("component", "_old"), "node").where(F.col("component") != F.col("_old")).limit(1).count()
         labels = fresh
         if changed == 0:

@@ -160,28 +160,52 @@ def floored_owners(commands: DataFrame, accounts: DataFrame) -> DataFrame:
     return legs.join(floored, "account_id", "inner").select("seq", "customer_id").distinct()
 
 
-def fold_groups(commands: DataFrame, accounts: DataFrame, by_key: bool = True) -> DataFrame:
-    """``(seq, group_id)``: commands sharing a floored account owner, or a key,
-    share a group. Commands with neither get no row."""
+def _customer_links(commands: DataFrame, accounts: DataFrame, by_key: bool) -> tuple[DataFrame, DataFrame]:
+    """Hyperedges over customers, and the owners of each command.
+
+    A command joins the owners of its floored legs; with ``by_key``, a key
+    joins the owners of every command carrying it. Only hyperedges with two
+    or more customers can merge anything, so only those are returned.
+    """
     owners = floored_owners(commands, accounts)
-    member = owners.select(
-        F.concat(F.lit("c"), F.col("seq").cast("string")).alias("edge"), F.col("customer_id").alias("node"),
-        F.struct(F.lit(0).alias("k"), F.col("customer_id").alias("v")).alias("label"),
-    )
+    hyper = owners.select(F.concat(F.lit("c"), F.col("seq").cast("string")).alias("edge"), "customer_id")
     if by_key:
-        keyed = commands.where(F.col("idempotency_key").isNotNull()).select(
-            F.concat(F.lit("c"), F.col("seq").cast("string")).alias("edge"),
-            F.concat(F.lit("k"), F.col("idempotency_key")).alias("node"),
-            F.struct(F.lit(1).alias("k"), F.col("idempotency_key").alias("v")).alias("label"),
+        keys = commands.where(F.col("idempotency_key").isNotNull()).select("seq", "idempotency_key")
+        hyper = hyper.unionByName(
+            owners.join(keys, "seq").select(F.concat(F.lit("k"), F.col("idempotency_key")).alias("edge"), "customer_id")
         )
-        member = member.unionByName(keyed)
-    comp = components(member)
-    edges = member.select("edge", "node").distinct()
-    per_cmd = edges.join(comp, "node").groupBy("edge").agg(F.min("component").alias("_c"))
-    return per_cmd.select(
-        F.expr("cast(substring(edge, 2) as bigint)").alias("seq"),
-        F.concat(F.col("_c.k").cast("string"), F.lit(":"), F.col("_c.v")).alias("group_id"),
+    hyper = hyper.distinct()
+    multi = hyper.groupBy("edge").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("edge")
+    links = hyper.join(multi, "edge", "left_semi").select("edge", F.col("customer_id").alias("node"), F.col("customer_id").alias("label"))
+    return links, owners
+
+
+def fold_groups(commands: DataFrame, accounts: DataFrame, by_key: bool = True) -> DataFrame:
+    """``(seq, group_id)``: commands sharing a floored account owner, or a key,
+    share a group.
+
+    A command's group is the component of its floored-leg owners; failing
+    that, with ``by_key``, the component of the owners of other commands
+    with its key, and failing that its key itself. Commands with neither a
+    floored leg nor a key get no row.
+    """
+    links, owners = _customer_links(commands, accounts, by_key)
+    comp = components(links).withColumnRenamed("node", "customer_id")
+    owned = owners.join(comp, "customer_id", "left").select(
+        "seq", F.coalesce("component", "customer_id").alias("_g")
+    ).groupBy("seq").agg(F.min("_g").alias("_g"))
+    if not by_key:
+        return owned.select("seq", F.concat(F.lit("c:"), F.col("_g")).alias("group_id"))
+    keys = commands.where(F.col("idempotency_key").isNotNull()).select("seq", "idempotency_key")
+    per_key = keys.join(owned, "seq").groupBy("idempotency_key").agg(F.min("_g").alias("_kg"))
+    out = keys.join(owned, "seq", "left").join(per_key, "idempotency_key", "left").select(
+        "seq",
+        F.coalesce(
+            F.concat(F.lit("c:"), F.coalesce("_g", "_kg")), F.concat(F.lit("k:"), F.col("idempotency_key"))
+        ).alias("group_id"),
     )
+    no_key = owned.join(keys, "seq", "left_anti").select("seq", F.concat(F.lit("c:"), F.col("_g")).alias("group_id"))
+    return out.unionByName(no_key)
 
 
 def customer_components(commands: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -191,12 +215,11 @@ def customer_components(commands: DataFrame, accounts: DataFrame) -> DataFrame:
     owners of their floored legs, and commands with the same key join
     theirs. ``group_id`` is the smallest customer id of the component.
     """
-    owners = floored_owners(commands, accounts)
-    by_cmd = owners.select(F.concat(F.lit("c"), F.col("seq").cast("string")).alias("edge"), F.col("customer_id").alias("node"))
-    keys = commands.where(F.col("idempotency_key").isNotNull()).select("seq", "idempotency_key")
-    by_key = owners.join(keys, "seq").select(F.concat(F.lit("k"), F.col("idempotency_key")).alias("edge"), F.col("customer_id").alias("node"))
-    member = by_cmd.unionByName(by_key).withColumn("label", F.col("node"))
-    return components(member).select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"))
+    links, owners = _customer_links(commands, accounts, by_key=True)
+    comp = components(links).withColumnRenamed("node", "customer_id")
+    return owners.select("customer_id").distinct().join(comp, "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("group_id")
+    )
 
 
 def _group_uuid(key: str) -> str:
