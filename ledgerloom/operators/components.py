@@ -30,12 +30,16 @@ def components(membership: DataFrame) -> DataFrame:
     m = membership.select("edge", "node").distinct().checkpoint()
     labels = m.select("node", F.col("node").alias("component")).distinct()
     for _ in range(MAX_ROUNDS):
-        per_edge = m.join(labels, "node").groupBy("edge").agg(F.min("component").alias("_edge_min"))
-        hop = m.join(per_edge, "edge").groupBy("node").agg(F.min("_edge_min").alias("_hop"))
+        ml = m.join(labels, "node")
+        per_edge = ml.groupBy("edge").agg(F.min("component").alias("_edge_min"))
+        hop = ml.join(per_edge, "edge").groupBy("node").agg(
+            F.min("_edge_min").alias("_hop"), F.min("component").alias("_old")
+        )
         jump = hop.join(hop.select(F.col("node").alias("_hop"), F.col("_hop").alias("_jump")), "_hop", "left")
-        fresh = jump.select("node", F.least("_hop", F.coalesce("_jump", "_hop")).alias("component")).checkpoint()
-        changed = fresh.join(labels.withColumnRenamed("component", "_old"), "node").where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = fresh
-        if changed == 0:
+        fresh = jump.select(
+            "node", F.least("_hop", F.coalesce("_jump", "_hop")).alias("component"), "_old"
+        ).checkpoint()
+        labels = fresh.select("node", "component")
+        if fresh.where(F.col("component") != F.col("_old")).limit(1).count() == 0:
             return labels
     raise RuntimeError("components did not converge")
