@@ -185,3 +185,45 @@ def verify_rebuild(balances: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def union_found(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+ISSUE_AGE_BANDS = (("UNDER_1D", 1), ("1D_TO_7D", 7), ("7D_TO_30D", 30))
+
+
+def open_issue_aging(issues: DataFrame, as_of: str) -> DataFrame:
+    """Unresolved issues by type, severity and age since first seen, for triage.
+
+    Bands: under one day, one to seven days, seven to thirty days, and
+    OVER_30D. ``occurrences`` sums how often the issues were found.
+    """
+    age_days = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("first_seen_at")) / F.lit(86_400_000_000)
+    band = F.lit("OVER_30D")
+    for name, limit in reversed(ISSUE_AGE_BANDS):
+        band = F.when(age_days < limit, F.lit(name)).otherwise(band)
+    return (
+        issues.where(~F.coalesce(F.col("resolved"), F.lit(False)))
+        .withColumn("age_band", band)
+        .groupBy("issue_type", "severity", "age_band")
+        .agg(
+            F.count(F.lit(1)).alias("issues"),
+            F.sum(F.col("occurrence_count").cast("long")).alias("occurrences"),
+            F.min("first_seen_at").alias("oldest_first_seen_at"),
+        )
+    )
+
+
+def customer_balance_drift(journal: DataFrame, balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Snapshot minus journal balance summed per customer and currency, where nonzero.
+
+    The per-account comparison of the snapshot rebuild, rolled up so that
+    operations can see which customers' positions are off and by how much.
+    """
+    ledger = journal.groupBy("account_id").agg(money_sum(signed_amount()).alias("_j"))
+    both = balances.select("account_id", F.col("balance").alias("_s")).join(ledger, "account_id", "full_outer")
+    diff = both.select(
+        "account_id", (F.coalesce("_s", F.lit(0)) - F.coalesce("_j", F.lit(0))).alias("_d")
+    ).where(F.col("_d") != 0)
+    owners = accounts.select(F.col("id").alias("account_id"), "customer_id", "currency")
+    return diff.join(owners, "account_id", "inner").groupBy("customer_id", "currency").agg(
+        F.count(F.lit(1)).alias("drifted_accounts"), as_money(F.sum("_d")).alias("drift")
+    )

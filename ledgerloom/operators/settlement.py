@@ -188,3 +188,13 @@ __all__ = [
     "settlement_candidates", "settlement_postings", "settlement_missing_accounts", "settlement_open_orders",
     "settle_walk", "unsettled_by_settlement_date", "settlement_run_plan", "batch_id_for",
 ]
+
+
+def settlement_batch_history(batches: DataFrame) -> DataFrame:
+    """Each stored batch with its trade date, run time and whether it never finished."""
+    seconds = F.unix_micros("finished_at") - F.unix_micros("started_at")
+    return batches.dropDuplicates(["batch_id"]).select(
+        "batch_id", "settlement_date", trade_date("settlement_date").alias("trade_date"), "status", "entries_processed",
+        (seconds / F.lit(1_000_000)).cast("double").alias("run_seconds"),
+        F.col("finished_at").isNull().alias("unfinished"), "error_message",
+    )

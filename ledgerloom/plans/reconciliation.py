@@ -129,3 +129,14 @@ def rebuild_and_verify_snapshot(spark: SparkSession, root: str, force: bool = Fa
         snapshot = rebuilt.withColumn("updated_at", F.current_timestamp())
         write_table(snapshot, out + "/account_balances")
     return diff
+
+
+def open_issue_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolved reconciliation issues by type, severity and age at the end of the stored ledger."""
+    return rec.open_issue_aging(Tables(spark, root).reconciliation_issues, AS_OF)
+
+
+def customer_balance_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot drift from the journal per customer and currency."""
+    t = Tables(spark, root)
+    return rec.customer_balance_drift(t.journal_entries, t.account_balances, t.accounts)

@@ -117,3 +117,8 @@ def settle_trade_date(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("started_at", F.lit(created).cast("timestamp")).withColumn("finished_at", F.current_timestamp())
     append_rows(run, out + "/reconciliation_runs")
     return outcomes
+
+
+def settlement_batch_history(spark: SparkSession, root: str) -> DataFrame:
+    """The settlement run log with trade dates, run times and unfinished runs."""
+    return st.settlement_batch_history(Tables(spark, root).settlement_batches)
