@@ -7,10 +7,11 @@ customer's omnibus account; fills are never netted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import due_date, money_sum, trade_date
+from ledgerloom.operators.prefix import global_rank, running_sum
 from ledgerloom.schemas import OMNIBUS_TYPE, OPEN_ORDER_STATES
 
 UNSETTLED_TYPES = ("UNSETTLED_CASH_BUYS", "UNSETTLED_CASH_SALES")
@@ -107,7 +108,9 @@ def settle_walk(
     postings so far); everything after it is NOT_PROCESSED. Since nothing
     is posted after the first failure, the balance each attempt sees is the
     snapshot less a running sum of earlier attempts on the same target,
-    and the first failure is one global minimum.
+    and the first failure is one global minimum. The running sum is cut
+    into chunks along the walk order, so one busy target account does not
+    serialise the batch.
     """
     keyed = candidates.withColumn("idempotency_key", settlement_key(batch_id))
     if batch_done:
@@ -118,8 +121,8 @@ def settle_walk(
         "_kind", F.when(missing, "SKIPPED_MISSING_ACCOUNT").when(F.col("_posted"), "ALREADY_POSTED").otherwise("ATTEMPT")
     )
     attempts = c.where(F.col("_kind") == "ATTEMPT").select("journal_entry_id", "target_account_id", "amount")
-    spent = Window.partitionBy("target_account_id").orderBy("journal_entry_id").rowsBetween(Window.unboundedPreceding, 0)
-    attempts = attempts.withColumn("_spent", F.sum("amount").over(spent))
+    ordered = global_rank(attempts, [F.col("journal_entry_id")], "_ord")
+    attempts = running_sum(ordered, "target_account_id", ["_ord"], "amount", "_spent")
     target = accounts.select(F.col("id").alias("target_account_id"), F.col("status").alias("_status"))
     snap = balances.select(F.col("account_id").alias("target_account_id"), F.col("balance").alias("_bal"))
     checked = attempts.join(target, "target_account_id", "left").join(snap, "target_account_id", "left").withColumn(
