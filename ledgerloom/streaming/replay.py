@@ -42,6 +42,8 @@ FLAT_OUTCOME = T.StructType(
        T.StructField("withdrawal_json", T.StringType())]
 )
 INFO_COLUMNS = ["_info_id", "_info_status", "_info_type", "_info_opening"]
+# Stored rows travel as JSON text; null fields must stay, as the rules read them.
+KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def _prepare(commands: DataFrame, t: Tables) -> DataFrame:
@@ -64,7 +66,9 @@ def _prepare(commands: DataFrame, t: Tables) -> DataFrame:
     cmd_rows = c.select(
         F.lit(0).alias("_kind"), *[c_ for c_ in lc.FOLD_COLUMNS if c_ != "_accts"],
         *[F.lit(None).cast(t_).alias(n) for n, t_ in zip(INFO_COLUMNS, ("string", "string", "string", "decimal(20,8)"))],
-    ).withColumn("_order", F.to_json("_order")).withColumn("_wd", F.to_json("_wd")).withColumn("_key", F.to_json("_key"))
+    ).withColumn("_order", F.to_json("_order", KEEP_NULLS)).withColumn("_wd", F.to_json("_wd", KEEP_NULLS)).withColumn(
+        "_key", F.to_json("_key", KEEP_NULLS)
+    )
     info_rows = touched.select(
         F.lit(1).alias("_kind"), "customer_id", *INFO_COLUMNS
     )
@@ -75,10 +79,11 @@ def _dec(v):
     return None if v is None else Decimal(str(v))
 
 
-def _from_json(text: str | None, money: tuple[str, ...]) -> dict | None:
+def _from_json(text: str | None, money: tuple[str, ...], fields: list[str]) -> dict | None:
     if text is None or (isinstance(text, float) and pd.isna(text)):
         return None
-    d = json.loads(text, parse_float=Decimal)
+    d = {f: None for f in fields}
+    d.update(json.loads(text, parse_float=Decimal))
     for m in money:
         if d.get(m) is not None:
             d[m] = Decimal(str(d[m]))
@@ -136,9 +141,9 @@ def fold_customer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         for m in ("amount", "held_amount", "fill_amount", "release_amount"):
             row[m] = _dec(row[m])
         row["record_time"] = pd.Timestamp(row["record_time"]).to_pydatetime()
-        row["_order"] = _from_json(row["_order"], ("held_amount", "filled_amount"))
-        row["_wd"] = _from_json(row["_wd"], ("amount",))
-        row["_key"] = _from_json(row["_key"], ())
+        row["_order"] = _from_json(row["_order"], ("held_amount", "filled_amount"), lc.ORDER_KEYS)
+        row["_wd"] = _from_json(row["_wd"], ("amount",), lc.WITHDRAWAL_KEYS)
+        row["_key"] = _from_json(row["_key"], (), ["event_type", "reference_id", "entry_group_id"])
         row["_accts"] = []
         o = folder.step(row)
         o["legs_json"] = _dump(o.pop("legs"))
