@@ -85,3 +85,10 @@ def withdrawal_rejections(spark: SparkSession, root: str) -> DataFrame:
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     """The order table after the feed: one row per order."""
     return lc.current_orders(outcomes(spark, root), Tables(spark, root).order_states)
+
+
+def replay_refusal_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes of the replayed feed with ten or more decisions and five percent or more refused."""
+    from ledgerloom.operators.monitoring import refusal_windows
+
+    return refusal_windows(outcomes(spark, root))

@@ -6,6 +6,11 @@ state (its balances, accepted keys, orders and withdrawals) is kept in the
 state store between micro-batches and across restarts, without expiry,
 since keys never expire and terminal orders still answer repeats.
 
+Events apply in arrival order: micro-batch by micro-batch, and inside one
+by append time, partition and offset. When the feed arrives in append-time
+order, as a broker delivers each partition, the outcomes equal a fold of
+each customer's events over the whole feed.
+
 Prior state comes from stream-static joins against the stored tables: the
 command's stored order, withdrawal and key posting ride on the command row,
 and each account it may touch arrives as an extra row of the same group,
