@@ -12,12 +12,19 @@ plan short.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.fold import ship_by_value
 from ledgerloom.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
+# Up to this many membership rows, one task resolves the whole graph with a
+# union-find; the count is checked first, and larger graphs use the rounds.
+SMALL_GRAPH_ROWS = 250_000
 
 
 def components(membership: DataFrame) -> DataFrame:
@@ -28,6 +35,8 @@ def components(membership: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(membership.sparkSession)
     m = membership.select("edge", "node").distinct().checkpoint()
+    if m.count() <= SMALL_GRAPH_ROWS:
+        return _union_find(m)
     labels = m.select("node", F.col("node").alias("component")).distinct()
     for _ in range(MAX_ROUNDS):
         ml = m.join(labels, "node")
@@ -43,3 +52,34 @@ def components(membership: DataFrame) -> DataFrame:
         if fresh.where(F.col("component") != F.col("_old")).limit(1).count() == 0:
             return labels
     raise RuntimeError("components did not converge")
+
+
+def _union_find(m: DataFrame) -> DataFrame:
+    """The same result for a graph of checked small size, in a single task."""
+    ship_by_value()
+    schema = pa.schema([pa.field("node", pa.string()), pa.field("component", pa.string())])
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[str, str] = {}
+
+        def find(x: str) -> str:
+            root = x
+            while parent[root] != root:
+                root = parent[root]
+            while parent[x] != root:
+                parent[x], x = root, parent[x]
+            return root
+
+        first_of_edge: dict[str, str] = {}
+        for batch in batches:
+            cols = batch.to_pydict()
+            for edge, node in zip(cols["edge"], cols["node"]):
+                parent.setdefault(node, node)
+                head = first_of_edge.setdefault(edge, node)
+                a, b = find(head), find(node)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+        nodes = list(parent)
+        yield pa.RecordBatch.from_pydict({"node": nodes, "component": [find(n) for n in nodes]}, schema=schema)
+
+    return m.coalesce(1).mapInArrow(solve, "node string, component string")

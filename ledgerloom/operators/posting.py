@@ -23,6 +23,7 @@ from ledgerloom.functions.columns import UUID_PATTERN
 from ledgerloom.operators.components import components
 from ledgerloom.operators.fold import Folder, ordered_fold
 from ledgerloom.schemas import CURRENCIES, FLOORED_TYPES
+from ledgerloom.session import ensure_checkpoint_dir
 
 SUM_TYPE = "decimal(38,8)"
 
@@ -313,6 +314,8 @@ def fold_postings(
     command with no floored leg and no key needs no order and is applied
     on its own.
     """
+    ensure_checkpoint_dir(checked.sparkSession)
+    checked = checked.checkpoint()
     live = checked.where(F.col("reason").isNull())
     groups = fold_groups(live, accounts, by_key=use_keys)
     legs = _legs_for_fold(live, accounts, balances)
