@@ -6,7 +6,6 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pytest
 from ledgerloom import schemas
 from ledgerloom.operators import intake
 from ledgerloom.operators import lifecycle as lc
