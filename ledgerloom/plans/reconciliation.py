@@ -140,3 +140,13 @@ def customer_balance_drift(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot drift from the journal per customer and currency."""
     t = Tables(spark, root)
     return rec.customer_balance_drift(t.journal_entries, t.account_balances, t.accounts)
+
+
+def reconcile(spark: SparkSession, root: str, run_type: str = "PERIODIC") -> DataFrame:
+    """Run one reconciliation of ``run_type``: PERIODIC (snapshot and invariant
+    checks) or BANK_DAILY (the bank statement check)."""
+    if run_type == "PERIODIC":
+        return periodic_reconciliation(spark, root)
+    if run_type == "BANK_DAILY":
+        return daily_bank_reconciliation(spark, root)
+    raise ValueError(f"unknown run type {run_type}")
