@@ -6,8 +6,8 @@ of re-read records. The checks run in a fixed order and the first failing
 one names the dead letter's reason:
 
 1. MALFORMED_EVENT: the value is not one JSON object, or a field has the
-   wrong kind (an id that is not a UUID, money that is not a decimal number
-   or has more than 12 integer digits, a currency outside the list, an event
+   wrong kind (an id that is not a UUID, money that is neither a JSON number
+   nor a string holding a plain decimal, or has more than 12 integer digits, a currency outside the list, an event
    type that is not a string, an event time that is not an integer).
 2. BAD_PARTITION_KEY: the record key is not the customer id, so the
    per-customer order the ledger relies on would not hold.
@@ -41,9 +41,7 @@ ENVELOPE = T.StructType(
 )
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 _OBJECT_PROBE = T.StructType([T.StructField("eventId", T.StringType()), T.StructField("_corrupt", T.StringType())])
-# Money fields read back as text. The decimal parser drops commas from a
-# quoted amount ("12,50" would become 1250), so quoted amounts are checked
-# on their text as well; a number token never turns into text with a comma.
+# Money fields read back as text, to check quoted amounts on their text.
 _MONEY_TEXT = T.StructType([T.StructField(f, T.StringType()) for f, _ in EVENT_MONEY_FIELDS])
 
 DECODED_COLUMNS = (
@@ -79,15 +77,33 @@ def _event_type_not_string(value: Column, event_type: Column) -> Column:
     ).otherwise(F.lit(False))
 
 
-def _money_text_not_decimal(value: Column, e: Column) -> Column:
-    """True when a quoted amount carries a comma, which the decimal parser would drop.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+
 
-    The text parse runs only for records that have an amount at all.
+def _money_text_not_decimal(value: Column, e: Column) -> Column:
+    """True when an amount is a JSON string that is not a plain decimal number.
+
+    The decimal parser is lenient with quoted amounts: it drops commas
+    ("12,50" would become 1250) and accepts exponents. So each present
+    amount is also read as text; text that is not a plain decimal is
+    malformed when the field is a JSON string, while a JSON number token
+    (whose text may be in exponent form) is fine. Both extra parses run only
+    for the records that need them.
     """
     has_money = _any([e[f].isNotNull() for f, _ in EVENT_MONEY_FIELDS])
     text = F.from_json(value, _MONEY_TEXT)
-    comma = _any([F.coalesce(text[f].contains(","), F.lit(False)) for f, _ in EVENT_MONEY_FIELDS])
-    return F.when(has_money, comma).otherwise(F.lit(False))
+    parsed = F.try_parse_json(value)
+    bad = _any([
+        F.coalesce(
+            F.when(
+                text[f].isNotNull() & ~text[f].rlike(PLAIN_DECIMAL),
+                F.schema_of_variant(F.try_variant_get(parsed, f"$.{f}", "variant")) == F.lit("STRING"),
+            ),
+            F.lit(False),
+        )
+        for f, _ in EVENT_MONEY_FIELDS
+    ])
+    return F.when(has_money, bad).otherwise(F.lit(False))
 
 
 def pin(df: DataFrame, name: str, expr: Column) -> DataFrame:

@@ -14,7 +14,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 UUID = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
-PLAIN = re.compile(r"^-?\d+(\.\d+)?$")
+PLAIN = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
 IDS = {
     "eventId": "event_id", "referenceId": "reference_id", "customerId": "customer_id",
     "settledCashAccountId": "settled_cash_account_id", "reservedCashAccountId": "reserved_cash_account_id",
