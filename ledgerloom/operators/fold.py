@@ -39,10 +39,14 @@ def ordered_fold(
     out_schema: T.StructType,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Run ``make_folder()`` over each ``key`` group in ``order``; one output per emitted dict."""
+    """Run ``make_folder()`` over each ``key`` group in ``order``; one output per emitted dict.
+
+    Without ``partitions`` the shuffle uses the session's partition count
+    and adaptive execution may coalesce small partitions.
+    """
     ship_by_value()
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arranged = df.repartition(n, F.col(key)).sortWithinPartitions(key, *order)
+    by_key = df.repartition(partitions, F.col(key)) if partitions else df.repartition(F.col(key))
+    arranged = by_key.sortWithinPartitions(key, *order)
     names = out_schema.fieldNames()
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
 
