@@ -41,13 +41,18 @@ def _typed_balances(accounts: DataFrame, balances: DataFrame) -> DataFrame:
     )
 
 
-def buying_power(accounts: DataFrame, balances: DataFrame) -> DataFrame:
+def buying_power(accounts: DataFrame, balances: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Buying power per customer and currency with its four components.
 
     ``max(0, settled + unsettled_sales - unsettled_buys - reserved)``. A hold
     leaves settled cash and is subtracted again as reserved, so it counts
     twice: deposit 10,000 then hold 4,000 gives 2,000. Closed accounts count.
+    ``keys`` (``customer_id`` and optionally ``currency``) limits the answer
+    to those customers; the semi-join runs before the balances are read.
     """
+    if keys is not None:
+        on = [c for c in ("customer_id", "currency") if c in keys.columns]
+        accounts = accounts.join(keys.select(*on).distinct(), on, "left_semi")
 
     def part(t: str):
         return money_sum(F.when(F.col("type") == t, F.col("balance")))

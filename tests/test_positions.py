@@ -32,3 +32,16 @@ def test_buying_power_counts_holds_twice(spark):
 def test_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, sf001, reference_sql.load(name))
+
+
+def test_buying_power_for_some_customers(spark, sf001):
+    from ledgerloom.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    some = t.accounts.select("customer_id").distinct().limit(3)
+    picked = {r.customer_id for r in some.collect()}
+    got = positions.buying_power(t.accounts, t.account_balances, spark.createDataFrame([(c,) for c in picked], "customer_id string"))
+    full = {(r.customer_id, r.currency): r for r in positions.buying_power(t.accounts, t.account_balances).collect()}
+    rows = got.collect()
+    assert {r.customer_id for r in rows} == picked
+    assert all(full[(r.customer_id, r.currency)] == r for r in rows)
