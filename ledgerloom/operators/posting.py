@@ -22,6 +22,7 @@ from ledgerloom.functions import as_money, money_sum, name_uuid, signed_amount
 from ledgerloom.functions.columns import UUID_PATTERN
 from ledgerloom.operators.components import components
 from ledgerloom.operators.fold import Folder, ordered_fold
+from ledgerloom.operators.prefix import running_sum
 from ledgerloom.schemas import CURRENCIES, FLOORED_TYPES
 from ledgerloom.session import ensure_checkpoint_dir
 
@@ -305,28 +306,80 @@ def _legs_for_fold(commands: DataFrame, accounts: DataFrame, balances: DataFrame
     )
 
 
+def _outcomes(df: DataFrame, status, reason, group) -> DataFrame:
+    return df.select(
+        F.col("seq").cast("long"), status.alias("status"), reason.alias("reason"), group.alias("entry_group_id"),
+        F.lit(None).cast("string").alias("breach_account_id"), F.lit(None).cast("decimal(20,8)").alias("shortfall"),
+    )
+
+
 def fold_postings(
     checked: DataFrame, accounts: DataFrame, balances: DataFrame, stored_keys: DataFrame | None, use_keys: bool
 ) -> DataFrame:
-    """Outcome per command after the ordered fold of keys and floors.
-
-    Commands that reach the fold are grouped by :func:`fold_groups`; a
-    command with no floored leg and no key needs no order and is applied
-    on its own.
+    """Outcome per command: keys and floors decided in seq order within each fold group.
+
+    Only the part of a group from its first possible refusal onward needs
+    the sequential fold. Until then every first use of a key is accepted,
+    so the idempotency gate is exact and every floored balance is the
+    snapshot plus a running sum; the first leg that would take a floored
+    account below zero marks where the group's fold must start. Commands
+    before that point are decided by joins and window sums in parallel,
+    and the fold starts from their balances and keys. A hot group is thus
+    folded only from its first refusal on, and a group without one not at
+    all.
     """
-    ensure_checkpoint_dir(checked.sparkSession)
+    spark = checked.sparkSession
+    ensure_checkpoint_dir(spark)
     checked = checked.checkpoint()
+    rejected = _outcomes(checked.where(F.col("reason").isNotNull()), F.lit("REJECTED"), F.col("reason"), F.lit(None).cast("string"))
     live = checked.where(F.col("reason").isNull())
-    groups = fold_groups(live, accounts, by_key=use_keys)
-    legs = _legs_for_fold(live, accounts, balances)
-    rows = checked.join(legs, "seq", "left").join(groups, "seq", "left")
-    rows = rows.withColumn("_fold_key", F.coalesce(F.col("group_id"), F.concat(F.lit("s:"), F.col("seq").cast("string"))))
-    if use_keys and stored_keys is not None:
-        gate = stored_keys.select(
+    groups = fold_groups(live, accounts, by_key=use_keys).checkpoint()
+    stored = stored_keys if use_keys and stored_keys is not None else None
+    if use_keys:
+        empty = spark.createDataFrame([], "idempotency_key string, entry_group_id string, event_type string, reference_id string, created_at timestamp")
+        gate = idempotency_gate(live, stored if stored is not None else empty)
+    else:
+        gate = live.select("seq", F.lit("FIRST").alias("status"), F.lit(None).cast("string").alias("entry_group_id"))
+    first_uses = live.join(gate.where(F.col("status") == "FIRST").select("seq"), "seq", "left_semi")
+    typed = accounts.select(F.col("id").alias("account_id"), F.col("type").isin(*FLOORED_TYPES).alias("_floored"))
+    snap = balances.select("account_id", F.col("balance").alias("_opening"))
+    legs = explode_legs(first_uses).select("seq", "leg_no", "account_id", "signed_amount")
+    run = running_sum(legs, "account_id", ["seq", "leg_no"], "signed_amount", "_run")
+    breach = run.join(typed, "account_id").join(snap, "account_id", "left").where(
+        F.col("_floored") & ((F.coalesce("_opening", F.lit(0)) + F.col("_run")) < 0)
+    ).select("seq").distinct()
+    starts = breach.join(groups, "seq").groupBy("group_id").agg(F.min("seq").alias("_start"))
+    placed = live.select("seq", "idempotency_key", "event_type", "reference_id").join(groups, "seq", "left").join(
+        starts, "group_id", "left"
+    ).withColumn("_early", F.col("_start").isNull() | (F.col("seq") < F.col("_start"))).checkpoint()
+
+    early = placed.where("_early").join(gate, "seq")
+    status = F.when(F.col("status") == "IDEMPOTENCY_COLLISION", F.lit("REJECTED")).when(
+        F.col("status") == "FIRST", F.lit("APPLIED")
+    ).otherwise(F.col("status"))
+    prefix = _outcomes(
+        early, status, F.when(F.col("status") == "IDEMPOTENCY_COLLISION", F.lit("IDEMPOTENCY_COLLISION")),
+        F.when(F.col("status") != "IDEMPOTENCY_COLLISION", F.coalesce(F.col("entry_group_id"), name_uuid(F.col("idempotency_key")))),
+    )
+
+    late = live.join(placed.where(~F.col("_early")).select("seq", "group_id"), "seq")
+    accepted_early = first_uses.join(placed.where("_early").select("seq"), "seq", "left_semi")
+    delta = explode_legs(accepted_early).groupBy("account_id").agg(F.sum("signed_amount").alias("_d"))
+    moved = balances.select("account_id", "balance").join(delta, "account_id", "full_outer").select(
+        "account_id", as_money(F.coalesce("balance", F.lit(0)) + F.coalesce("_d", F.lit(0))).alias("balance")
+    )
+    rows = late.join(_legs_for_fold(late, accounts, moved), "seq", "left").withColumnRenamed("group_id", "_fold_key")
+    if use_keys:
+        known = accepted_early.select(
+            "idempotency_key", name_uuid(F.col("idempotency_key")).alias("entry_group_id"), "event_type", "reference_id"
+        )
+        if stored is not None:
+            known = stored.select("idempotency_key", "entry_group_id", "event_type", "reference_id").unionByName(known)
+        k = known.select(
             "idempotency_key", F.col("entry_group_id").alias("_stored_group"), F.col("event_type").alias("_s_type"),
             F.col("reference_id").alias("_s_ref"),
         )
-        rows = rows.join(gate, "idempotency_key", "left").withColumn(
+        rows = rows.join(k, "idempotency_key", "left").withColumn(
             "_stored_status",
             F.when(F.col("_stored_group").isNull(), F.lit(None))
             .when(F.col("event_type").eqNullSafe(F.col("_s_type")) & F.col("reference_id").eqNullSafe(F.col("_s_ref")), F.lit("DUPLICATE"))
@@ -335,7 +388,8 @@ def fold_postings(
     else:
         rows = rows.withColumn("_stored_status", F.lit(None).cast("string")).withColumn("_stored_group", F.lit(None).cast("string"))
     rows = rows.select("seq", "_fold_key", "reason", "idempotency_key", "event_type", "reference_id", "_stored_status", "_stored_group", "_legs")
-    return ordered_fold(rows, "_fold_key", ["seq"], lambda: PostingFolder(use_keys), OUTCOME)
+    folded = ordered_fold(rows, "_fold_key", ["seq"], lambda: PostingFolder(use_keys), OUTCOME)
+    return rejected.unionByName(prefix).unionByName(folded)
 
 
 def enforce_floor(checked: DataFrame, accounts: DataFrame, balances: DataFrame) -> DataFrame:
