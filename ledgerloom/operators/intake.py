@@ -80,20 +80,18 @@ def _event_type_not_string(value: Column, event_type: Column) -> Column:
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
-def _money_text_not_decimal(value: Column, e: Column) -> Column:
+def _money_text_not_decimal(value: Column, text: Column) -> Column:
     """True when an amount is a JSON string that is not a plain decimal number.
 
     The decimal parser is lenient with quoted amounts: it drops commas
     ("12,50" would become 1250) and accepts exponents. So each present
-    amount is also read as text; text that is not a plain decimal is
+    amount is also read as ``text``; text that is not a plain decimal is
     malformed when the field is a JSON string, while a JSON number token
-    (whose text may be in exponent form) is fine. Both extra parses run only
-    for the records that need them.
+    (whose text may be in exponent form) is fine. The kind is read only
+    for the rare amounts whose text is not plain.
     """
-    has_money = _any([e[f].isNotNull() for f, _ in EVENT_MONEY_FIELDS])
-    text = F.from_json(value, _MONEY_TEXT)
     parsed = F.try_parse_json(value)
-    bad = _any([
+    return _any([
         F.coalesce(
             F.when(
                 text[f].isNotNull() & ~text[f].rlike(PLAIN_DECIMAL),
@@ -103,7 +101,6 @@ def _money_text_not_decimal(value: Column, e: Column) -> Column:
         )
         for f, _ in EVENT_MONEY_FIELDS
     ])
-    return F.when(has_money, bad).otherwise(F.lit(False))
 
 
 def pin(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -128,12 +125,14 @@ def decode(records: DataFrame) -> DataFrame:
     """
     parsed = pin(records, "_e", F.from_json(F.col("value"), ENVELOPE, _JSON_OPTIONS))
     e = F.col("_e")
+    has_money = _any([e[f].isNotNull() for f, _ in EVENT_MONEY_FIELDS])
+    parsed = pin(parsed, "_m", F.when(has_money, F.from_json(F.col("value"), _MONEY_TEXT)))
     bad_id = _any([e[f].isNotNull() & ~is_uuid(e[f]) for f, _ in EVENT_ID_FIELDS])
     bad_currency = e["currency"].isNotNull() & ~e["currency"].isin(*CURRENCIES)
     malformed = (
         e.isNull() | e["_corrupt"].isNotNull() | bad_id | bad_currency
         | _event_type_not_string(F.col("value"), e["eventType"])
-        | _money_text_not_decimal(F.col("value"), e)
+        | _money_text_not_decimal(F.col("value"), F.col("_m"))
     )
     out = pin(parsed, "malformed", malformed)
     ok = ~F.col("malformed")
