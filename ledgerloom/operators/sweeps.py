@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions import as_money
 from ledgerloom.operators.fold import Folder, ordered_fold
-from ledgerloom.operators.prefix import global_rank
+from ledgerloom.operators.prefix import global_rank, running_sum
 from ledgerloom.schemas import OPEN_ORDER_STATES
 
 
@@ -73,11 +73,27 @@ def apply_credits(rows: DataFrame, account: str, order: list[str]) -> DataFrame:
     """Fold ``_credit`` amounts into ``account`` in ``order``, adding ``reason``.
 
     ``rows`` carries ``_opening`` (the account's snapshot balance) and
-    ``_account_reason`` (a refusal found before the fold, or null).
+    ``_account_reason`` (a refusal found before the fold, or null). Until an
+    account's first refusal every credit is accepted, so the balance is the
+    opening less a running sum; those rows are decided in parallel, and
+    only the rest of each account's credits goes through the fold, starting
+    from the balance they left.
     """
-    keyed = rows.withColumn("_fold_key", F.coalesce(F.col(account), F.lit("")))
-    schema = T.StructType(keyed.schema.fields + [T.StructField("reason", T.StringType())])
-    return ordered_fold(keyed, "_fold_key", order, CreditFloorFolder, schema).drop("_fold_key")
+    cols = rows.columns
+    refused = rows.where(F.col("_account_reason").isNotNull()).withColumn("reason", F.col("_account_reason"))
+    ok = rows.where(F.col("_account_reason").isNull()).withColumn("_key", F.coalesce(F.col(account), F.lit("")))
+    ranked = global_rank(ok, [F.col(c) for c in order], "_ord")
+    run = running_sum(ranked, "_key", ["_ord"], "_credit", "_spent")
+    left = F.coalesce(F.col("_opening"), F.lit(0)) - F.col("_spent")
+    starts = run.where(left < 0).groupBy("_key").agg(
+        F.min_by(F.struct("_ord", (F.coalesce(F.col("_opening"), F.lit(0)) - F.col("_spent") + F.col("_credit")).alias("_base")), "_ord").alias("_s")
+    ).select("_key", F.col("_s._ord").alias("_start"), F.col("_s._base").alias("_base"))
+    placed = run.join(starts, "_key", "left")
+    early = placed.where(F.col("_start").isNull() | (F.col("_ord") < F.col("_start"))).withColumn("reason", F.lit(None).cast("string"))
+    late = placed.where(F.col("_ord") >= F.col("_start")).withColumn("_opening", F.col("_base").cast("decimal(20,8)")).select(*cols, "_key")
+    schema = T.StructType(late.schema.fields + [T.StructField("reason", T.StringType())])
+    folded = ordered_fold(late, "_key", order, CreditFloorFolder, schema)
+    return refused.select(*cols, "reason").unionByName(early.select(*cols, "reason")).unionByName(folded.select(*cols, "reason"))
 
 
 def _account_reason(*status_cols: str):

@@ -83,3 +83,17 @@ def test_trade_and_due_dates(spark):
     assert got["2026-12-05"] == ("2026-12-03", None)
     assert got["2026-12-06"] == ("2026-12-03", None)
     assert got["2026-12-03"][1] == "2026-12-05"
+
+
+def test_credit_fold_refuses_then_continues(spark):
+    from ledgerloom.operators.sweeps import apply_credits
+
+    rows = spark.createDataFrame(
+        [("a", 1, Decimal("60"), Decimal("100"), None), ("a", 2, Decimal("50"), Decimal("100"), None),
+         ("a", 3, Decimal("30"), Decimal("100"), None), ("a", 4, Decimal("20"), Decimal("100"), "ACCOUNT_CLOSED"),
+         ("a", 5, Decimal("10"), Decimal("100"), None), ("b", 1, Decimal("5"), None, None), ("b", 2, Decimal("1"), None, None)],
+        "acct string, n int, _credit decimal(20,8), _opening decimal(20,8), _account_reason string",
+    )
+    got = {(r.acct, r.n): r.reason for r in apply_credits(rows, "acct", ["n"]).collect()}
+    assert got == {("a", 1): None, ("a", 2): "INSUFFICIENT_FUNDS", ("a", 3): None, ("a", 4): "ACCOUNT_CLOSED",
+                   ("a", 5): None, ("b", 1): "INSUFFICIENT_FUNDS", ("b", 2): "INSUFFICIENT_FUNDS"}
