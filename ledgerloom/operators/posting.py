@@ -26,7 +26,10 @@ from ledgerloom.operators.prefix import running_sum
 from ledgerloom.schemas import CURRENCIES, FLOORED_TYPES
 from ledgerloom.session import ensure_checkpoint_dir
 
-SUM_TYPE = "decimal(38,8)"
+# Accumulator of leg totals: wide enough for any posting, and narrow enough that
+# adding a decimal(20,8) amount keeps all eight fraction digits (a decimal(38,8)
+# accumulator would lose scale on every addition).
+SUM_TYPE = "decimal(30,8)"
 
 
 def blank(c: Column) -> Column:

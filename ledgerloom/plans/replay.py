@@ -92,3 +92,20 @@ def replay_refusal_windows(spark: SparkSession, root: str) -> DataFrame:
     from ledgerloom.operators.monitoring import refusal_windows
 
     return refusal_windows(outcomes(spark, root))
+
+
+def replay_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Replayed commands per event type, status and reason, with the amount they posted.
+
+    The processing counters of a live consumer, restated over the whole feed:
+    how many events were applied, were duplicates or no-ops, or were refused
+    and why.
+    """
+    out = outcomes(spark, root)
+    posted = F.aggregate(
+        F.coalesce(F.col("legs"), F.array()), F.lit(0).cast("decimal(30,8)"),
+        lambda acc, leg: (acc + F.when(leg["direction"] == "DEBIT", leg["amount"]).otherwise(F.lit(0))).cast("decimal(30,8)"),
+    )
+    return out.groupBy("event_type", "status", "reason").agg(
+        F.count(F.lit(1)).alias("events"), F.sum(posted).cast("decimal(30,8)").alias("posted_amount")
+    )

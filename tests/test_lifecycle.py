@@ -168,3 +168,12 @@ def test_groups_do_not_change_results(spark):
         o = folder.step(r)
         one[(o["partition"], o["offset"])] = (o["status"], o["reason"])
     assert spark_out == one
+
+
+def test_outcome_counts_add_up(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    counts = replay.replay_outcome_counts(spark, root).collect()
+    outs = replay.outcomes(spark, root).collect()
+    assert sum(r.events for r in counts) == len(outs)
+    applied = sum(sum(leg.amount for leg in (o.legs or []) if leg.direction == "DEBIT") for o in outs if o.status == "APPLIED")
+    assert sum(r.posted_amount for r in counts if r.status == "APPLIED") == applied

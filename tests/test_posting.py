@@ -119,3 +119,15 @@ def test_floor_applies_after_each_leg(spark):
     debit_first = (2, when, "b", "T", None, when.date(), [(S, "DEBIT", Decimal("6000"), "AED"), (S, "CREDIT", Decimal("6000"), "AED")])
     out = _run(spark, [credit_first, debit_first])
     assert out[1].reason == "INSUFFICIENT_FUNDS" and out[2].status == "APPLIED"
+
+
+def test_balance_check_sees_the_eighth_decimal(spark):
+    import datetime as dt
+
+    when = dt.datetime(2026, 12, 1, 10, 0)
+    off = (1, when, "e", "T", None, when.date(), [(S, "DEBIT", Decimal("10.00000001"), "AED"), (X, "CREDIT", Decimal("10.00000002"), "AED")])
+    big = (2, when, "f", "T", None, when.date(), [(S, "DEBIT", Decimal("999999999999.99999999"), "AED"),
+                                                  (X, "CREDIT", Decimal("999999999999.99999998"), "AED"),
+                                                  (X, "CREDIT", Decimal("0.00000001"), "AED")])
+    out = _run(spark, [off, big])
+    assert out[1].reason == "UNBALANCED_POSTING" and out[2].reason is None
