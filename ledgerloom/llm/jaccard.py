@@ -135,6 +135,17 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity(), text
     )
 
 
+def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each group: the one with the smallest key.
+
+    Rows that repeat a key are the same document, and one of them stays. Rows
+    with a null key all stay.
+    """
+    named = docs.where(F.col(key).isNotNull())
+    first = near_duplicate_groups(named, rule, text, key).where(F.col(key) == F.col("component_id")).select(key)
+    return named.join(first, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+
+
 def _clusters(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """``(node, component)`` of the representatives that share a band key with another one."""
     chosen = classes.select(F.col("_least").alias("_id"))

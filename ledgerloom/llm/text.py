@@ -54,17 +54,21 @@ def annotate(
     new = {f.name.lower() for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
     carried = [F.col(f"`{c}`") for c in kept]
-    source = docs.select(*carried, F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("_text"))
+    at = len(kept)
+    if text in kept and isinstance(docs.schema[text].dataType, T.StringType):
+        at, source = kept.index(text), docs.select(*carried)
+    else:
+        source = docs.select(*carried, F.col(f"`{text}`").cast("string").alias("_text"))
     schema = T.StructType([docs.schema[c] for c in kept] + list(fields))
     types = to_arrow_schema(T.StructType(list(fields)))
-    at = len(kept)
+    width = len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
             for part in slices(batch, at):
-                made = [x if isinstance(x, pa.Array) else pa.array(x, types.field(i).type) for i, x in enumerate(compute(part.column(at)))]
-                yield pa.RecordBatch.from_arrays([part.column(i) for i in range(at)] + made, names=schema.fieldNames())
+                made = [x if isinstance(x, pa.Array) else pa.array(x, types.field(i).type) for i, x in enumerate(compute(pc.fill_null(part.column(at), "")))]
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in range(width)] + made, names=schema.fieldNames())
 
     return source.mapInArrow(run, schema)
 
