@@ -1,85 +1,69 @@
-"""Connected components of a hypergraph by min-label propagation with pointer jumping.
-
-Members of one hyperedge (say, the customers whose floored accounts one
-posting command touches) must end in the same component. Each round every
-hyperedge takes the smallest label of its members and every member the
-smallest label of its hyperedges; then every node jumps to the label of its
-label, which halves the length of the chains still to be merged. This never
-builds the pairs inside a hyperedge, so a hyperedge with many members costs
-one row per member. Labels are checkpointed after each round to keep the
-plan short.
+"""Connected components by alternating star contractions.
+
+Every edge points from the larger node to the smaller one. A *large star*
+step hangs the larger neighbours of each node on the smallest node it knows;
+a *small star* step does the same with the smaller neighbours. Each step
+keeps the components as they are and flattens them, so a chain shortens by a
+constant factor and the edges end as one star per component, around its
+smallest node. One algorithm serves every size: it runs until a round changes
+nothing. Members of a hyperedge are linked to its smallest member, never in
+pairs. Rounds are checkpointed to keep the plan short and to survive lost
+executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.fold import ship_by_value
 from ledgerloom.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-# Up to this many membership rows, one task resolves the whole graph with a
-# union-find; the count is checked first, and larger graphs use the rounds.
-SMALL_GRAPH_ROWS = 250_000
-
 
 def components(membership: DataFrame) -> DataFrame:
-    """``membership(edge, node)`` -> ``(node, component)``, the smallest node of its component.
-
-    A ``label`` column, if present, is ignored: labels are the node ids
-    themselves, which is what lets a node jump to its label's label.
-    """
+    """``membership(edge, node)`` -> ``(node, component)``, the smallest node of its component."""
     ensure_checkpoint_dir(membership.sparkSession)
     m = membership.select("edge", "node").distinct().checkpoint()
-    if m.count() <= SMALL_GRAPH_ROWS:
-        return _union_find(m)
-    labels = m.select("node", F.col("node").alias("component")).distinct()
-    for _ in range(MAX_ROUNDS):
-        ml = m.join(labels, "node")
-        per_edge = ml.groupBy("edge").agg(F.min("component").alias("_edge_min"))
-        hop = ml.join(per_edge, "edge").groupBy("node").agg(
-            F.min("_edge_min").alias("_hop"), F.min("component").alias("_old")
-        )
-        jump = hop.join(hop.select(F.col("node").alias("_hop"), F.col("_hop").alias("_jump")), "_hop", "left")
-        fresh = jump.select(
-            "node", F.least("_hop", F.coalesce("_jump", "_hop")).alias("component"), "_old"
-        ).checkpoint()
-        labels = fresh.select("node", "component")
-        if fresh.where(F.col("component") != F.col("_old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError("components did not converge")
-
-
-def _union_find(m: DataFrame) -> DataFrame:
-    """The same result for a graph of checked small size, in a single task."""
-    ship_by_value()
-    schema = pa.schema([pa.field("node", pa.string()), pa.field("component", pa.string())])
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def find(x: str) -> str:
-            root = x
-            while parent[root] != root:
-                root = parent[root]
-            while parent[x] != root:
-                parent[x], x = root, parent[x]
-            return root
-
-        first_of_edge: dict[str, str] = {}
-        for batch in batches:
-            cols = batch.to_pydict()
-            for edge, node in zip(cols["edge"], cols["node"]):
-                parent.setdefault(node, node)
-                head = first_of_edge.setdefault(edge, node)
-                a, b = find(head), find(node)
-                if a != b:
-                    parent[max(a, b)] = min(a, b)
-        nodes = list(parent)
-        yield pa.RecordBatch.from_pydict({"node": nodes, "component": [find(n) for n in nodes]}, schema=schema)
-
-    return m.coalesce(1).mapInArrow(solve, "node string, component string")
+    first = m.groupBy("edge").agg(F.min("node").alias("_first"))
+    links = m.join(first, "edge").select(F.col("node").alias("a"), F.col("_first").alias("b"))
+    return m.select("node").distinct().join(linked_components(links), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` -> ``(node, component)`` for every node with a link to another node."""
+    ensure_checkpoint_dir(links.sparkSession)
+    stars = _directed(links.where(F.col("a") != F.col("b")), "a", "b").checkpoint()
+    state = _fingerprint(stars)
+    while state[0]:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        before, state = state, _fingerprint(stars)
+        if state == before:
+            break
+    roots = stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
+
+
+def _directed(edges: DataFrame, a: str, b: str) -> DataFrame:
+    return edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on the smallest node among its neighbours and itself."""
+    hub = edges.groupBy(F.col("high").alias("_at")).agg(F.min("low").alias("_least"))
+    moved = edges.join(hub, edges["low"] == hub["_at"], "left")
+    return moved.select("high", F.coalesce("_least", "low").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them."""
+    hub = edges.groupBy(F.col("high").alias("_at")).agg(F.min("low").alias("_least"))
+    moved = edges.join(hub, edges["high"] == hub["_at"]).select(
+        F.explode(F.array(F.struct(F.col("high").alias("high"), F.col("_least").alias("low")), F.struct(F.col("low").alias("high"), F.col("_least").alias("low")))).alias("e")
+    )
+    return moved.select("e.high", "e.low").where(F.col("high") != F.col("low")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+    return row[0], row[1] or 0

@@ -1,4 +1,4 @@
-"""Connected components: the round-based and the single-task paths agree with a plain union-find."""
+"""Connected components agree with a plain union-find, for long chains too."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from ledgerloom.operators import components as cp
+from ledgerloom.operators.components import components
 
 
 def _reference(rows):
@@ -14,6 +14,7 @@ def _reference(rows):
 
     def find(x):
         while parent[x] != x:
+            parent[x] = parent[parent[x]]
             x = parent[x]
         return x
 
@@ -29,16 +30,28 @@ def _reference(rows):
     return {n: find(n) for n in parent}
 
 
+def _found(spark, rows):
+    return {r.node: r.component for r in components(spark.createDataFrame(rows, "edge string, node string")).collect()}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("small", [True, False])
-def test_paths_agree(spark, monkeypatch, seed, small):
+def test_mixed_graph(spark, seed):
     rnd = random.Random(seed)
-    # A long chain, a star, repeated members and isolated nodes.
-    rows = [(f"chain{i}", f"n{i:04d}") for i in range(60)] + [(f"chain{i}", f"n{i + 1:04d}") for i in range(60)]
-    rows += [("star", f"s{i:03d}") for i in range(30)] + [("star", "n0030")]
+    rows = [("star", f"s{i:03d}") for i in range(30)] + [("star", "m030")]
     rows += [(f"r{rnd.randrange(40)}", f"m{rnd.randrange(80):03d}") for _ in range(200)]
     rows += [("solo", "z1"), ("solo", "z1"), ("pair", "z2"), ("pair", "z3")]
-    if not small:
-        monkeypatch.setattr(cp, "SMALL_GRAPH_ROWS", 0)
-    got = {r.node: r.component for r in cp.components(spark.createDataFrame(rows, "edge string, node string")).collect()}
-    assert got == _reference(rows)
+    assert _found(spark, rows) == _reference(rows)
+
+
+@pytest.mark.parametrize("length", [140, 5000])
+@pytest.mark.parametrize("shuffled", [True, False])
+def test_chain(spark, length, shuffled):
+    names = [f"n{i:05d}" for i in range(length + 1)]
+    if shuffled:
+        random.Random(length).shuffle(names)
+    rows = [(f"e{i}", names[i + k]) for i in range(length) for k in (0, 1)]
+    assert set(_found(spark, rows).values()) == {"n00000"}
+
+
+def test_no_links(spark):
+    assert _found(spark, []) == {}
