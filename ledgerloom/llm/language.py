@@ -148,7 +148,8 @@ def fit_languages(
     rows = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("lang"), F.col(text).alias("text"))
     many = docs.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("lang")).count()
     # Twice the texts asked for pass this filter, so that the exact pick below sorts only few.
-    likely = rows.join(many, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 2_000_000 * per_language)
+    # The counts, one row per language, go to the texts; the texts stay where they are.
+    likely = rows.join(F.broadcast(many), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 2_000_000 * per_language)
     pick = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
     sample = likely.select("lang", "text").distinct().withColumn("_n", pick).where(F.col("_n") <= per_language)
     counted = sample.select("lang", F.explode(_words(F.col("text"))).alias("word")).where("word <> ''").groupBy("lang", "word").count()
