@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.components import components
+from ledgerloom.operators.commands import OWNERSHIP_FIELDS
 from ledgerloom.operators.fold import Folder, ordered_fold
 from ledgerloom.operators.posting import _group_uuid
 from ledgerloom.schemas import FLOORED_TYPES, MONEY
@@ -172,6 +173,17 @@ def lifecycle_groups(prepared: DataFrame, accounts: DataFrame) -> DataFrame:
 ZERO = Decimal(0)
 
 
+# What an event must repeat exactly to speak about a stored order or withdrawal.
+ORDER_TERMS = tuple(stored for _, stored in OWNERSHIP_FIELDS)
+WITHDRAWAL_TERMS = (
+    "amount", "currency", "customer_id", "brokerage_omnibus_account_id", "settled_cash_account_id", "settlement_pending_account_id",
+)
+
+
+def _agrees(stored: dict, event: dict, terms: tuple[str, ...]) -> bool:
+    return None not in (known := [stored[t] for t in terms]) and known == [event[t] for t in terms]
+
+
 class LifecycleFolder(Folder):
     """State of one fold group and the rules that move it."""
 
@@ -266,15 +278,7 @@ class LifecycleFolder(Folder):
             return self._refuse(out, "INVALID_STATE_TRANSITION")
         if et == "ORDER_CREATED":
             if cur is not None:
-                same = (
-                    cur["customer_id"] is not None and cur["customer_id"] == row["customer_id"]
-                    and cur["settled_cash_account_id"] is not None and cur["settled_cash_account_id"] == row["settled_cash_account_id"]
-                    and cur["reserved_cash_account_id"] is not None and cur["reserved_cash_account_id"] == row["reserved_cash_account_id"]
-                    and cur["unsettled_cash_buys_account_id"] is not None
-                    and cur["unsettled_cash_buys_account_id"] == row["unsettled_cash_buys_account_id"]
-                    and cur["state"] == "HOLD" and cur["currency"] == row["currency"]
-                    and cur["held_amount"] == row["held_amount"] and cur["filled_amount"] == 0
-                )
+                same = _agrees(cur, row, (*ORDER_TERMS, "held_amount")) and (cur["state"], cur["filled_amount"]) == ("HOLD", 0)
                 if same:
                     out.update(status="NO_OP")
                     return None
@@ -292,15 +296,7 @@ class LifecycleFolder(Folder):
                 self.orders[ref] = order
                 out["order_after"] = dict(order)
             return None
-        owned = (
-            cur["customer_id"] is not None and cur["customer_id"] == row["customer_id"]
-            and cur["settled_cash_account_id"] is not None and cur["settled_cash_account_id"] == row["settled_cash_account_id"]
-            and cur["reserved_cash_account_id"] is not None and cur["reserved_cash_account_id"] == row["reserved_cash_account_id"]
-            and cur["unsettled_cash_buys_account_id"] is not None
-            and cur["unsettled_cash_buys_account_id"] == row["unsettled_cash_buys_account_id"]
-            and cur["currency"] == row["currency"]
-        )
-        if not owned:
+        if not _agrees(cur, row, ORDER_TERMS):
             return self._refuse(out, "ORDER_OWNERSHIP_MISMATCH")
         if et == "ORDER_FILL":
             if row["fill_amount"] is None or row["fill_amount"] <= 0 or row["fill_id"] is None:
@@ -343,13 +339,7 @@ class LifecycleFolder(Folder):
         wid = row["withdrawal_id"]
         cur = self.withdrawals.get(wid)
         if cur is not None:
-            same = (
-                cur["customer_id"] == row["customer_id"] and cur["settled_cash_account_id"] == row["settled_cash_account_id"]
-                and cur["settlement_pending_account_id"] == row["settlement_pending_account_id"]
-                and cur["brokerage_omnibus_account_id"] == row["brokerage_omnibus_account_id"]
-                and cur["currency"] == row["currency"] and cur["amount"] == row["amount"]
-            )
-            if not same:
+            if not _agrees(cur, row, WITHDRAWAL_TERMS):
                 return self._refuse(out, "INVALID_CASH_MOVEMENT_EVENT")
             if cur["status"] != "PENDING":
                 return self._refuse(out, "INVALID_WITHDRAWAL_STATE")
