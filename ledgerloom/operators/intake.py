@@ -39,7 +39,7 @@ ENVELOPE = T.StructType(
         T.StructField("_corrupt", T.StringType()),
     ]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 _OBJECT_PROBE = T.StructType([T.StructField("eventId", T.StringType()), T.StructField("_corrupt", T.StringType())])
 # Money fields read back as text, to check quoted amounts on their text.
 _MONEY_TEXT = T.StructType([T.StructField(f, T.StringType()) for f, _ in EVENT_MONEY_FIELDS])
@@ -115,6 +115,20 @@ def pin(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def one_object(value: Column) -> Column:
+    """Whether the text holds one JSON object and nothing else.
+
+    The parser stops at the end of the first object. In a flat object that is
+    the first closing brace, so only text with an earlier one, in a string or
+    before more text, is parsed again as the single element of an array.
+    """
+    text = F.regexp_replace(value, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.try_variant_get(inside, "$[0]", "variant").isNotNull() & F.try_variant_get(inside, "$[1]", "variant").isNull()
+    whole = text.startswith("{") & text.endswith("}") & ((F.instr(text, "}") == F.length(text)) | single)
+    return F.coalesce(whole, F.lit(False))
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Add ``malformed`` and the typed envelope columns to distinct records.
 
@@ -130,7 +144,7 @@ def decode(records: DataFrame) -> DataFrame:
     bad_id = _any([e[f].isNotNull() & ~is_uuid(e[f]) for f, _ in EVENT_ID_FIELDS])
     bad_currency = e["currency"].isNotNull() & ~e["currency"].isin(*CURRENCIES)
     malformed = (
-        e.isNull() | e["_corrupt"].isNotNull() | bad_id | bad_currency
+        ~one_object(F.col("value")) | e.isNull() | e["_corrupt"].isNotNull() | bad_id | bad_currency
         | _event_type_not_string(F.col("value"), e["eventType"])
         | _money_text_not_decimal(F.col("value"), F.col("_m"))
     )
@@ -218,7 +232,7 @@ def error_hash(reason: Column) -> Column:
 def dead_letter_event_id(value: Column) -> Column:
     """The lower-cased eventId when the value is a JSON object and eventId a UUID."""
     probe = F.from_json(value, _OBJECT_PROBE, _JSON_OPTIONS)
-    ok = probe.isNotNull() & probe["_corrupt"].isNull() & is_uuid(probe["eventId"])
+    ok = one_object(value) & probe.isNotNull() & probe["_corrupt"].isNull() & is_uuid(probe["eventId"])
     return F.when(ok, F.lower(probe["eventId"]))
 
 

@@ -34,7 +34,7 @@ SUM_TYPE = "decimal(30,8)"
 
 def blank(c: Column) -> Column:
     """Null or only white space."""
-    return c.isNull() | c.rlike(r"^\s*$")
+    return c.isNull() | c.rlike(r"(?U)^\s*$")
 
 
 def structure_reason() -> Column:
