@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,10 +69,15 @@ def fingerprint(issue_type: str, *subject: Column | str) -> Column:
 def plain_decimal(c: Column | str) -> Column:
     """A decimal as plain text with exactly eight fraction digits, never exponent form.
 
-    Casting a ``decimal(30,8)`` to string keeps its scale, unlike
-    ``format_number``, which adds group separators.
+    The text is the same in every session; a cast to string would write zero
+    as ``0E-8`` where ANSI mode is off.
     """
-    return _c(c).cast(WIDE_MONEY).cast("string")
+    return F.regexp_replace(F.format_number(_c(c).cast(WIDE_MONEY), 8), ",", "")
+
+
+def run_uuid(text: str) -> str:
+    """What :func:`name_uuid` gives for ``text``, as a plain value."""
+    return str(uuid.UUID(bytes=hashlib.md5(text.encode()).digest(), version=3))
 
 
 def trade_date(settlement_date: Column | str) -> Column:

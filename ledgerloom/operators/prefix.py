@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.session import ensure_checkpoint_dir
+
 SUBTOTAL = T.DecimalType(30, 8)
 
 
@@ -30,19 +32,20 @@ def _position(df: DataFrame, col: str) -> Column:
 
 
 def running_sum(
-    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, chunks: int = 64
+    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, chunks: int | None = None
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows up to and including this one.
 
     Rows are ordered by ``order``; the first ordering column must be numeric,
     a date or a timestamp. ``chunks`` is how many slices the ordering range
-    is cut into; the result does not depend on it.
+    is cut into, by default one per 100,000 rows and 64 at least; the result
+    does not depend on it.
     """
     pos = _position(df, order[0])
-    lo, hi = df.agg(F.min(pos), F.max(pos)).first()
+    lo, hi, rows = df.agg(F.min(pos), F.max(pos), F.count("*")).first()
     if lo is None:
         return df.withColumn(out, F.col(value).cast(SUBTOTAL))
-    width = max(1, (hi - lo) // chunks + 1)
+    width = max(1, (hi - lo) // (chunks or max(64, rows // 100_000)) + 1)
     sliced = df.withColumn("_chunk", ((pos - F.lit(lo)) / F.lit(width)).cast("long"))
     inner = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumn("_local", F.sum(value).over(inner).cast(SUBTOTAL))
@@ -60,20 +63,19 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: in
     """1-based position of each row in the total order ``order``, computed in parallel.
 
     A ``row_number`` over an unpartitioned window would pull every row into
-    one task. Instead the rows are range-partitioned on the order (Spark
-    samples the boundaries, so partitions stay balanced whatever the key
-    distribution), numbered inside each range, and shifted by the sizes of
-    the ranges before it. Only one count per range reaches the driver.
+    one task. Instead the rows are range-partitioned on the order and written
+    down with the number of their range, since Spark samples new bounds each
+    time a range partitioning runs. They are numbered inside each range and
+    shifted by the sizes of the ranges before it.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    sizes = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())
-    offsets, total = {}, 0
-    for rng, cnt in sizes:
-        offsets[rng] = total
-        total += cnt
-    offset_col = F.lit(0).cast("long")
-    for rng, off in offsets.items():
-        offset_col = F.when(F.col("_range") == rng, F.lit(off)).otherwise(offset_col)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: at most ``n``.
+    offsets = ranged.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.withColumn(out, (local + offset_col).cast("long")).drop("_range")
+    return ranged.withColumn("_local", local).join(F.broadcast(offsets), "_range").withColumn(
+        out, (F.col("_local") + F.col("_before")).cast("long")
+    ).drop("_range", "_local", "_before")

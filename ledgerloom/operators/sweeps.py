@@ -23,12 +23,11 @@ def _cutoff(as_of: str, ttl_hours: int):
     return F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(ttl_hours))
 
 
-def expire_holds(orders: DataFrame, as_of: str, ttl_hours: int = 24, limit: int | None = None) -> DataFrame:
+def expire_holds(orders: DataFrame, as_of: str, ttl_hours: int = 24) -> DataFrame:
     """Open orders idle since before ``as_of - ttl``, oldest first, as cancel commands.
 
     Only orders with an owner and settled, reserved and unsettled-buys
-    accounts qualify; an order idle exactly ``ttl`` stays. ``limit`` keeps
-    the oldest ones only when given.
+    accounts qualify; an order idle exactly ``ttl`` stays.
     """
     due = orders.where(
         F.col("state").isin(*OPEN_ORDER_STATES)
@@ -39,8 +38,6 @@ def expire_holds(orders: DataFrame, as_of: str, ttl_hours: int = 24, limit: int
         & (F.col("updated_at") < _cutoff(as_of, ttl_hours))
     )
     ranked = global_rank(due, [F.col("updated_at"), F.col("reference_id")], "expiry_rank")
-    if limit is not None:
-        ranked = ranked.where(F.col("expiry_rank") <= limit)
     return ranked.select(
         "reference_id", "customer_id", "currency", "held_amount", "filled_amount",
         as_money(F.col("held_amount") - F.col("filled_amount")).alias("release_amount"), "updated_at",
@@ -99,7 +96,7 @@ def _with_opening(df: DataFrame, balances: DataFrame, id_col: str) -> DataFrame:
 
 
 def timeout_withdrawals(
-    withdrawals: DataFrame, accounts: DataFrame, balances: DataFrame, as_of: str, ttl_hours: int = 48, limit: int | None = None
+    withdrawals: DataFrame, accounts: DataFrame, balances: DataFrame, as_of: str, ttl_hours: int = 48
 ) -> DataFrame:
     """Reverse withdrawals PENDING since before ``as_of - ttl`` back to settled cash.
 
@@ -109,8 +106,6 @@ def timeout_withdrawals(
     stays PENDING with its reason and later ones continue.
     """
     due = withdrawals.where((F.col("status") == "PENDING") & (F.col("pending_since") < _cutoff(as_of, ttl_hours)))
-    if limit is not None:
-        due = global_rank(due, [F.col("pending_since"), F.col("id")], "_rank").where(F.col("_rank") <= limit).drop("_rank")
     j = _with_status(due, accounts, "settled_cash_account_id", "_s_status")
     j = _with_status(j, accounts, "settlement_pending_account_id", "_p_status")
     j = _with_opening(j, balances, "settlement_pending_account_id")

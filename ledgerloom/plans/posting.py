@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import journal as jr
 from ledgerloom.operators import posting as po
 from ledgerloom.session import job_dir
-from ledgerloom.sources.sinks import append_journal, materialize, write_table
+from ledgerloom.sources.sinks import append_journal, attempt_id, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
 
@@ -89,7 +89,8 @@ def post_command_batch(spark: SparkSession, root: str) -> DataFrame:
         spark, po.fold_postings(_checked(t), t.accounts, t.account_balances, t.ledger_postings, use_keys=True), out + "/outcomes"
     )
     legs = materialize(spark, po.journal_from_outcomes(commands, outcomes), out + "/legs")
-    append_journal(legs, out + "/journal", "posting-batch")
+    processed_until = commands.agg(F.max("processed_at").cast("string")).first()[0]
+    append_journal(legs, out + "/journal", attempt_id("posting-batch", legs))
     write_table(t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
-    write_table(jr.apply_legs(t.account_balances, legs, "2026-12-29T00:00:00Z").drop("legs_applied"), out + "/account_balances")
+    write_table(jr.apply_legs(t.account_balances, legs, processed_until).drop("legs_applied"), out + "/account_balances")
     return outcomes

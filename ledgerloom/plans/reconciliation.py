@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions import name_uuid
+from ledgerloom.functions.columns import run_uuid
 from ledgerloom.operators import reconciliation as rec
 from ledgerloom.session import job_dir
-from ledgerloom.sources.sinks import append_rows, materialize, write_table
+from ledgerloom.sources.sinks import log_run, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
 # The run instant: the end of the stored ledger.
@@ -36,10 +36,10 @@ def bank_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, STATEMENT_DAY)
 
 
-def _periodic_found(t: Tables) -> DataFrame:
+def _periodic_found(t: Tables, as_of: str = AS_OF) -> DataFrame:
     return rec.union_found(
-        rec.found_from_snapshot(rec.snapshot_mismatches(t.journal_entries, t.account_balances, AS_OF)),
-        rec.found_from_invariants(rec.journal_invariant_violations(t.journal_entries, AS_OF)),
+        rec.found_from_snapshot(rec.snapshot_mismatches(t.journal_entries, t.account_balances, as_of)),
+        rec.found_from_invariants(rec.journal_invariant_violations(t.journal_entries, as_of)),
     )
 
 
@@ -56,21 +56,19 @@ def upsert_issues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run_id(run_type: str, as_of: str) -> str:
-    return f"{run_type.lower()}-{as_of}"
+    return run_uuid(f"{run_type.lower()}-{as_of}")
 
 
-def _log_run(spark: SparkSession, root: str, run_type: str, status: str, mismatches: int, violations: int, message: str | None) -> None:
+def _log_run(spark: SparkSession, root: str, as_of: str, run_type: str, status: str, mismatches: int, violations: int, message: str | None) -> None:
     row = [(
-        _run_id(run_type, AS_OF), run_type, status, None, None, mismatches, violations,
+        _run_id(run_type, as_of), run_type, status, None, None, mismatches, violations,
         None if message is None else message[:MESSAGE_LIMIT],
     )]
-    df = spark.createDataFrame(row, schemas.RECONCILIATION_RUNS).withColumn(
-        "run_id", name_uuid(F.col("run_id"))
-    ).withColumn("started_at", F.lit(AS_OF).cast("timestamp")).withColumn("finished_at", F.current_timestamp())
-    append_rows(df, job_dir(spark, "reconciliation_runs", root))
+    df = spark.createDataFrame(row, schemas.RECONCILIATION_RUNS).withColumn("started_at", F.lit(as_of).cast("timestamp")).withColumn("finished_at", F.current_timestamp())
+    log_run(df, job_dir(spark, "reconciliation_runs", root))
 
 
-def periodic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+def periodic_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Detect snapshot mismatches and invariant breaks, merge them, log the run.
 
     The found issues are written once and read back, so the merge, the run
@@ -79,33 +77,63 @@ def periodic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = job_dir(spark, "periodic_reconciliation", root)
     try:
-        found = materialize(spark, _periodic_found(t), out + "/found")
-        merged = rec.upsert_issues(t.reconciliation_issues, found, _run_id("PERIODIC", AS_OF), AS_OF)
+        found = materialize(spark, _periodic_found(t, as_of), out + "/found")
+        merged = rec.upsert_issues(t.reconciliation_issues, found, _run_id("PERIODIC", as_of), as_of)
         write_table(merged, job_dir(spark, "reconciliation_issues", root))
         counts = found.groupBy("issue_type").count().collect()
         by_type = {r["issue_type"]: r["count"] for r in counts}
-        _log_run(spark, root, "PERIODIC", "DONE", by_type.get("SNAPSHOT_MISMATCH", 0), by_type.get("JOURNAL_INVARIANT", 0), None)
+        _log_run(spark, root, as_of, "PERIODIC", "DONE", by_type.get("SNAPSHOT_MISMATCH", 0), by_type.get("JOURNAL_INVARIANT", 0), None)
     except Exception as exc:
-        _log_run(spark, root, "PERIODIC", "FAILED", 0, 0, str(exc))
+        _log_run(spark, root, as_of, "PERIODIC", "FAILED", 0, 0, str(exc))
         raise
     return rec.group_found(found).select("issue_type", "issue_fingerprint", "severity", "account_id", "reference_id", "times_found")
 
 
-def daily_bank_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+def daily_bank_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Compare settled cash with the bank, merge mismatch issues, log a BANK_DAILY run."""
     t = Tables(spark, root)
     out = job_dir(spark, "daily_bank_reconciliation", root)
     try:
-        found = materialize(spark, rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, STATEMENT_DAY), out + "/found")
-        merged = rec.upsert_issues(t.reconciliation_issues, rec.found_from_bank(found), _run_id("BANK_DAILY", AS_OF), AS_OF)
+        found = materialize(spark, rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, as_of[:10]), out + "/found")
+        merged = rec.upsert_issues(t.reconciliation_issues, rec.found_from_bank(found), _run_id("BANK_DAILY", as_of), as_of)
         write_table(merged, job_dir(spark, "reconciliation_issues_bank", root))
-        _log_run(spark, root, "BANK_DAILY", "DONE", found.count(), 0, None)
+        _log_run(spark, root, as_of, "BANK_DAILY", "DONE", found.count(), 0, None)
     except Exception as exc:
-        _log_run(spark, root, "BANK_DAILY", "FAILED", 0, 0, str(exc))
+        _log_run(spark, root, as_of, "BANK_DAILY", "FAILED", 0, 0, str(exc))
         raise
     return found
 
 
+def job_run_metrics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Counters of the settlement and reconciliation jobs, always five rows.
+
+    Settlement runs by status and the entries of finished ones come from the
+    run log; mismatches and invariant violations are what a periodic and a
+    bank run at ``as_of`` find.
+    """
+    t = Tables(spark, root)
+    status = F.col("status")
+    runs = t.settlement_batches.agg(
+        F.count_if(status == "DONE").alias("done"), F.count_if(status == "FAILED").alias("failed"),
+        F.coalesce(F.sum(F.when(status == "DONE", F.col("entries_processed"))), F.lit(0)).alias("entries"),
+    )
+    drifted = rec.snapshot_mismatches(t.journal_entries, t.account_balances, as_of).select(F.lit(1).alias("mismatch"))
+    unlike = rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, as_of[:10]).select(F.lit(1).alias("mismatch"))
+    broken = rec.journal_invariant_violations(t.journal_entries, as_of).select(F.lit(0).alias("mismatch"))
+    found = drifted.unionByName(unlike).unionByName(broken).agg(F.count_if(F.col("mismatch") == 1).alias("mismatches"), F.count_if(F.col("mismatch") == 0).alias("violations"))
+
+    def metric(name: str, value: str, label: str | None = None):
+        return F.struct(F.lit(name).alias("metric"), F.lit(label).cast("string").alias("status"), F.col(value).cast("long").alias("value"))
+
+    metrics = F.array(
+        metric("settlement_runs_total", "done", "done"), metric("settlement_runs_total", "failed", "failed"),
+        metric("settlement_rows_processed_total", "entries"), metric("reconciliation_mismatches_total", "mismatches"),
+        metric("reconciliation_journal_invariant_violation_total", "violations"),
+    )
+    # Both sides are one row of totals.
+    return runs.crossJoin(found).select(F.inline(metrics))
+
+
 def rebuild_balances(spark: SparkSession, root: str) -> DataFrame:
     """The balance snapshot rebuilt from the whole journal."""
     return rec.rebuild_balances(Tables(spark, root).journal_entries)
@@ -142,11 +170,11 @@ def customer_balance_drift(spark: SparkSession, root: str) -> DataFrame:
     return rec.customer_balance_drift(t.journal_entries, t.account_balances, t.accounts)
 
 
-def reconcile(spark: SparkSession, root: str, run_type: str = "PERIODIC") -> DataFrame:
+def reconcile(spark: SparkSession, root: str, run_type: str = "PERIODIC", as_of: str = AS_OF) -> DataFrame:
     """Run one reconciliation of ``run_type``: PERIODIC (snapshot and invariant
     checks) or BANK_DAILY (the bank statement check)."""
     if run_type == "PERIODIC":
-        return periodic_reconciliation(spark, root)
+        return periodic_reconciliation(spark, root, as_of)
     if run_type == "BANK_DAILY":
-        return daily_bank_reconciliation(spark, root)
+        return daily_bank_reconciliation(spark, root, as_of)
     raise ValueError(f"unknown run type {run_type}")

@@ -9,7 +9,7 @@ from ledgerloom.operators import journal as jr
 from ledgerloom.operators import lifecycle as lc
 from ledgerloom.plans.feed import feed_commands
 from ledgerloom.session import ensure_checkpoint_dir, job_dir
-from ledgerloom.sources.sinks import append_journal, materialize, write_table
+from ledgerloom.sources.sinks import append_journal, attempt_id, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
 OUTCOME_COLUMNS = [
@@ -40,9 +40,10 @@ def replay_event_feed(spark: SparkSession, root: str) -> DataFrame:
     result = materialize(spark, outcomes(spark, root), out + "/outcomes")
     top = t.journal_entries.agg(F.max("seq")).first()[0]
     legs = materialize(spark, lc.journal_of(result, 0 if top is None else int(top) + 1), out + "/legs")
-    append_journal(legs, out + "/journal", "feed-replay")
+    processed_until = result.agg(F.max("record_time").cast("string")).first()[0]
+    append_journal(legs, out + "/journal", attempt_id("feed-replay", legs))
     write_table(t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
-    write_table(jr.apply_legs(t.account_balances, legs, "2026-12-29T00:00:00Z").drop("legs_applied"), out + "/account_balances")
+    write_table(jr.apply_legs(t.account_balances, legs, processed_until).drop("legs_applied"), out + "/account_balances")
     write_table(lc.current_orders(result, t.order_states), out + "/order_states")
     write_table(lc.current_withdrawals(result, t.withdrawal_requests), out + "/withdrawal_requests")
     return result.select(*OUTCOME_COLUMNS)
@@ -87,6 +88,11 @@ def current_orders(spark: SparkSession, root: str) -> DataFrame:
     return lc.current_orders(outcomes(spark, root), Tables(spark, root).order_states)
 
 
+def current_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+    """The withdrawal table after the feed: one row per withdrawal."""
+    return lc.current_withdrawals(outcomes(spark, root), Tables(spark, root).withdrawal_requests)
+
+
 def replay_refusal_windows(spark: SparkSession, root: str) -> DataFrame:
     """Minutes of the replayed feed with ten or more decisions and five percent or more refused."""
     from ledgerloom.operators.monitoring import refusal_windows

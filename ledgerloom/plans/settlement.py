@@ -12,15 +12,15 @@ from ledgerloom.operators import reconciliation as rec
 from ledgerloom.operators import settlement as st
 from ledgerloom.operators.prefix import global_rank
 from ledgerloom.session import job_dir
-from ledgerloom.sources.sinks import append_journal, append_rows, materialize, write_table
+from ledgerloom.sources.sinks import append_journal, attempt_id, log_run, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
 SETTLEMENT_DATE = "2026-12-01"
 PLAN_FIRST_DATE = "2026-10-01"
 
 
-def _candidates(t: Tables) -> DataFrame:
-    return st.settlement_candidates(t.journal_entries, t.accounts, t.order_states, SETTLEMENT_DATE)
+def _candidates(t: Tables, settlement_date: str = SETTLEMENT_DATE) -> DataFrame:
+    return st.settlement_candidates(t.journal_entries, t.accounts, t.order_states, settlement_date)
 
 
 def settlement_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def _skipped_issues(missing: DataFrame, open_orders: DataFrame) -> DataFrame:
     )
 
 
-def settle_trade_date(spark: SparkSession, root: str) -> DataFrame:
+def settle_trade_date(spark: SparkSession, root: str, settlement_date: str = SETTLEMENT_DATE) -> DataFrame:
     """The settlement batch for the settlement date.
 
     A DONE batch reports every candidate as BATCH_DONE. Otherwise the
@@ -82,21 +82,21 @@ def settle_trade_date(spark: SparkSession, root: str) -> DataFrame:
     rerun resumes.
     """
     t = Tables(spark, root)
-    batch_id = st.batch_id_for(SETTLEMENT_DATE)
+    batch_id = st.batch_id_for(settlement_date)
     out = job_dir(spark, "settle_trade_date", root)
     done = t.settlement_batches.where((F.col("batch_id") == batch_id) & (F.col("status") == "DONE")).limit(1).count() > 0
-    candidates = materialize(spark, _candidates(t), out + "/candidates")
+    candidates = materialize(spark, _candidates(t, settlement_date), out + "/candidates")
     outcomes = materialize(spark, st.settle_walk(candidates, t.accounts, t.account_balances, t.ledger_postings, batch_id, done), out + "/outcomes")
     if done:
         return outcomes
     posted = outcomes.where(F.col("outcome") == "POSTED").select("journal_entry_id")
-    postings = st.settlement_postings(candidates.join(posted, "journal_entry_id", "left_semi"), batch_id, SETTLEMENT_DATE)
+    postings = st.settlement_postings(candidates.join(posted, "journal_entry_id", "left_semi"), batch_id, settlement_date)
     top = t.journal_entries.agg(F.max("seq")).first()[0]
     base = 0 if top is None else int(top) + 1
     postings = global_rank(postings, [F.col("journal_entry_id")], "_rank").withColumn("seq", F.lit(base) + F.col("_rank"))
-    created = SETTLEMENT_DATE + "T00:15:00Z"
+    created = settlement_date + "T00:15:00Z"
     legs = materialize(spark, jr.two_leg_journal(postings, created), out + "/legs")
-    append_journal(legs, out + "/journal", batch_id)
+    append_journal(legs, out + "/journal", attempt_id(batch_id, legs))
     write_table(t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
     write_table(jr.apply_legs(t.account_balances, legs, created).drop("legs_applied"), out + "/account_balances")
     failed = outcomes.where(F.col("outcome") == "FAILED").count() > 0
@@ -104,18 +104,18 @@ def settle_trade_date(spark: SparkSession, root: str) -> DataFrame:
     batch = spark.createDataFrame(
         [(batch_id, None, "FAILED" if failed else "DONE", processed, None, None, "settlement posting refused" if failed else None)],
         schemas.SETTLEMENT_BATCHES,
-    ).withColumn("settlement_date", F.lit(SETTLEMENT_DATE).cast("date")).withColumn(
+    ).withColumn("settlement_date", F.lit(settlement_date).cast("date")).withColumn(
         "started_at", F.lit(created).cast("timestamp")
     ).withColumn("finished_at", F.current_timestamp())
     write_table(batch, out + "/settlement_batch")
     found = _skipped_issues(
-        st.settlement_missing_accounts(candidates), st.settlement_open_orders(t.journal_entries, t.order_states, SETTLEMENT_DATE)
+        st.settlement_missing_accounts(candidates), st.settlement_open_orders(t.journal_entries, t.order_states, settlement_date)
     )
     write_table(rec.upsert_issues(t.reconciliation_issues, found, batch_id, created), out + "/reconciliation_issues")
     run = spark.createDataFrame(
         [(batch_id, "SETTLEMENT", "FAILED" if failed else "DONE", None, None, 0, 0, None)], schemas.RECONCILIATION_RUNS
     ).withColumn("started_at", F.lit(created).cast("timestamp")).withColumn("finished_at", F.current_timestamp())
-    append_rows(run, out + "/reconciliation_runs")
+    log_run(run, out + "/reconciliation_runs")
     return outcomes
 
 

@@ -9,11 +9,10 @@ from ledgerloom.operators import journal as jr
 from ledgerloom.operators import sweeps
 from ledgerloom.operators.prefix import global_rank
 from ledgerloom.session import job_dir
-from ledgerloom.sources.sinks import append_journal, materialize, write_table
+from ledgerloom.sources.sinks import append_journal, attempt_id, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
 AS_OF = "2026-12-01T00:00:00Z"
-AS_OF_DATE = "2026-12-01"
 
 
 def _next_seq(journal: DataFrame) -> int:
@@ -21,31 +20,35 @@ def _next_seq(journal: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def expire_order_holds(spark: SparkSession, root: str) -> DataFrame:
+def expire_order_holds(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Cancel open orders idle for more than 24 hours and release their holds.
 
     Each expired order becomes an ORDER_CANCELLED posting (DEBIT settled,
     CREDIT reserved) applied oldest first; a refused one is an outcome row
-    and the sweep goes on. Writes the journal batch, the outcomes and the
-    updated order rows.
+    and the sweep goes on. Writes the journal batch, the accepted keys, the
+    balance snapshot, the outcomes and the updated order rows.
     """
     t = Tables(spark, root)
     out = job_dir(spark, "expire_order_holds", root)
-    expired = materialize(spark, sweeps.expire_holds(t.order_states, AS_OF, 24), out + "/selected")
-    outcomes = materialize(spark, sweeps.release_expired(expired, t.accounts, t.account_balances), out + "/outcomes")
+    expired = materialize(spark, sweeps.expire_holds(t.order_states, as_of, 24), out + "/selected")
+    # A release whose key the ledger has accepted before is done already.
+    fresh = expired.join(t.ledger_postings.select("idempotency_key"), "idempotency_key", "left_anti")
+    outcomes = materialize(spark, sweeps.release_expired(fresh, t.accounts, t.account_balances), out + "/outcomes")
     base = _next_seq(t.journal_entries)
     applied = outcomes.where(F.col("outcome") == "APPLIED").select(
         "idempotency_key", F.lit("ORDER_CANCELLED").alias("event_type"), "reference_id",
-        F.lit(AS_OF_DATE).cast("date").alias("effective_date"),
+        F.lit(as_of[:10]).cast("date").alias("effective_date"),
         F.col("settled_cash_account_id").alias("debit_account_id"), F.col("reserved_cash_account_id").alias("credit_account_id"),
         F.col("release_amount").alias("amount"), "currency", (F.lit(base) + F.col("expiry_rank")).alias("seq"),
     )
-    legs = jr.two_leg_journal(applied, AS_OF)
-    append_journal(legs, out + "/journal", "hold-expiry-" + AS_OF_DATE)
+    legs = materialize(spark, jr.two_leg_journal(applied, as_of), out + "/legs")
+    append_journal(legs, out + "/journal", attempt_id("hold-expiry-" + as_of[:10], legs))
+    write_table(t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
+    write_table(jr.apply_legs(t.account_balances, legs, as_of).drop("legs_applied"), out + "/account_balances")
     cancelled = outcomes.where(F.col("outcome") == "APPLIED").select("reference_id", F.lit(True).alias("_done"))
     orders = t.order_states.join(cancelled, "reference_id", "left").withColumn(
         "state", F.when(F.col("_done"), F.lit("CANCELLED")).otherwise(F.col("state"))
-    ).withColumn("updated_at", F.when(F.col("_done"), F.lit(AS_OF).cast("timestamp")).otherwise(F.col("updated_at"))).drop("_done")
+    ).withColumn("updated_at", F.when(F.col("_done"), F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))).drop("_done")
     write_table(orders, out + "/order_states")
     return expired.select(
         "reference_id", "customer_id", "currency", "held_amount", "filled_amount", "release_amount", "updated_at",
@@ -53,30 +56,31 @@ def expire_order_holds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def time_out_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+def time_out_withdrawals(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Reverse withdrawals pending more than 48 hours and mark them TIMED_OUT.
 
-    Writes the reversal legs, the updated withdrawal table and the updated
+    Writes the reversal legs, their keys, the updated withdrawal table and the updated
     balance snapshot; a second run over those tables selects nothing
     already timed out.
     """
     t = Tables(spark, root)
     out = job_dir(spark, "time_out_withdrawals", root)
-    result = materialize(spark, sweeps.timeout_withdrawals(t.withdrawal_requests, t.accounts, t.account_balances, AS_OF, 48), out + "/outcomes")
+    result = materialize(spark, sweeps.timeout_withdrawals(t.withdrawal_requests, t.accounts, t.account_balances, as_of, 48), out + "/outcomes")
     base = _next_seq(t.journal_entries)
     ok = global_rank(result.where(F.col("new_status") == "TIMED_OUT"), [F.col("pending_since"), F.col("id")], "_rank")
     postings = ok.select(
         "idempotency_key", F.lit("WITHDRAWAL_TIMEOUT").alias("event_type"), F.col("id").alias("reference_id"),
-        F.lit(AS_OF_DATE).cast("date").alias("effective_date"),
+        F.lit(as_of[:10]).cast("date").alias("effective_date"),
         F.col("settled_cash_account_id").alias("debit_account_id"), F.col("settlement_pending_account_id").alias("credit_account_id"),
         "amount", "currency", (F.lit(base) + F.col("_rank")).alias("seq"),
     )
-    legs = materialize(spark, jr.two_leg_journal(postings, AS_OF), out + "/legs")
-    append_journal(legs, out + "/journal", "withdrawal-timeout-" + AS_OF_DATE)
-    write_table(jr.apply_legs(t.account_balances, legs, AS_OF).drop("legs_applied"), out + "/account_balances")
+    legs = materialize(spark, jr.two_leg_journal(postings, as_of), out + "/legs")
+    append_journal(legs, out + "/journal", attempt_id("withdrawal-timeout-" + as_of[:10], legs))
+    write_table(t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
+    write_table(jr.apply_legs(t.account_balances, legs, as_of).drop("legs_applied"), out + "/account_balances")
     timed_out = result.where(F.col("new_status") == "TIMED_OUT").select("id", F.lit(True).alias("_done"))
     w = t.withdrawal_requests.join(timed_out, "id", "left").withColumn(
         "status", F.when(F.col("_done"), F.lit("TIMED_OUT")).otherwise(F.col("status"))
-    ).withColumn("updated_at", F.when(F.col("_done"), F.lit(AS_OF).cast("timestamp")).otherwise(F.col("updated_at"))).drop("_done")
+    ).withColumn("updated_at", F.when(F.col("_done"), F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))).drop("_done")
     write_table(w, out + "/withdrawal_requests")
     return result.select("id", "customer_id", "amount", "currency", "pending_since", "idempotency_key", "new_status", "reason")

@@ -39,10 +39,12 @@ def use_utc(spark: SparkSession) -> None:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if one is configured."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    # Spark adds a folder of its own per application; the shared one is its parent.
     found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None)
+    return found.rstrip("/").rpartition("/")[0] if found else None
 
 
 def store_root(spark: SparkSession) -> str:

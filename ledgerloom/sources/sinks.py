@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def append_journal(journal: DataFrame, path: str, batch_id: str) -> None:
     """
     out = with_effective_month(journal).withColumn("batch_id", F.lit(batch_id))
     (
-        out.repartition("effective_month")
+        out.hint("rebalance", "effective_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("effective_month", "batch_id")
@@ -47,6 +49,17 @@ def append_journal(journal: DataFrame, path: str, batch_id: str) -> None:
     )
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append to a log table such as the reconciliation run log."""
-    df.write.mode("append").parquet(path)
+def attempt_id(batch: str, legs: DataFrame) -> str:
+    """A name for what this run of ``batch`` posts, from the first key it posts.
+
+    A retry posts the same keys and so replaces its own partitions. A run that
+    resumes a stopped one, or takes the next input, posts new keys and leaves
+    all earlier legs in place.
+    """
+    first = legs.agg(F.min("idempotency_key")).first()[0] or ""
+    return f"{batch}-{hashlib.sha256(first.encode()).hexdigest()[:12]}"
+
+
+def log_run(df: DataFrame, path: str) -> None:
+    """Write rows of the run log; a run that is repeated replaces its own row."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
