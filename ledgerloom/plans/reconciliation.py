@@ -125,13 +125,14 @@ def job_run_metrics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataF
     def metric(name: str, value: str, label: str | None = None):
         return F.struct(F.lit(name).alias("metric"), F.lit(label).cast("string").alias("status"), F.col(value).cast("long").alias("value"))
 
-    metrics = F.array(
+    settled = F.array(
         metric("settlement_runs_total", "done", "done"), metric("settlement_runs_total", "failed", "failed"),
-        metric("settlement_rows_processed_total", "entries"), metric("reconciliation_mismatches_total", "mismatches"),
-        metric("reconciliation_journal_invariant_violation_total", "violations"),
+        metric("settlement_rows_processed_total", "entries"),
     )
-    # Both sides are one row of totals.
-    return runs.crossJoin(found).select(F.inline(metrics))
+    checked = F.array(
+        metric("reconciliation_mismatches_total", "mismatches"), metric("reconciliation_journal_invariant_violation_total", "violations")
+    )
+    return runs.select(F.inline(settled)).unionByName(found.select(F.inline(checked)))
 
 
 def rebuild_balances(spark: SparkSession, root: str) -> DataFrame:
