@@ -25,7 +25,7 @@ Decisions follow the ledger's rules:
 * ORDER_CANCELLED and ORDER_REJECTED release held minus filled back to
   settled cash; a reject after a partial fill ends CANCELLED; a terminal
   order makes them no-ops.
-* VA_CREDITED adds to settled cash once per event id.
+* VA_CREDITED adds to settled cash once per event id, whatever the balances.
 * WITHDRAWAL_REQUESTED moves the amount to pending when settled cash covers
   it; confirmations pay out to the omnibus account, rejections return it.
 
@@ -39,7 +39,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,7 +181,9 @@ WITHDRAWAL_TERMS = (
 
 
 def _agrees(stored: dict, event: dict, terms: tuple[str, ...]) -> bool:
-    return None not in (known := [stored[t] for t in terms]) and known == [event[t] for t in terms]
+    """Whether all stored terms are known and equal the event's; ids may differ in case."""
+    known = [stored[t].lower() if t.endswith("_id") and stored[t] else stored[t] for t in terms]
+    return None not in known and known == [event[t] for t in terms]
 
 
 class LifecycleFolder(Folder):
@@ -214,8 +216,11 @@ class LifecycleFolder(Folder):
             self.withdrawals[wid] = dict(row["_wd"]) if row["_wd"] else None
 
     # posting rules ----------------------------------------------------------
-    def _post(self, key, event_type, reference_id, legs, currency):
-        """Apply a posting all-or-nothing. Returns (status, reason, group, legs, breach, shortfall)."""
+    def _post(self, key, event_type, reference_id, legs, currency, floors=FLOORED_TYPES):
+        """Apply a posting all-or-nothing. Returns (status, reason, group, legs, breach, shortfall).
+
+        No account of a type in ``floors`` may end a leg below 0.
+        """
         for acct, _, _ in legs:
             info = self.accounts.get(acct)
             if info is None or info[0] is None:
@@ -232,7 +237,7 @@ class LifecycleFolder(Folder):
             bal = trial.get(acct, self.balances.get(acct, ZERO))
             bal = bal + amount if direction == "DEBIT" else bal - amount
             trial[acct] = bal
-            if self.accounts[acct][1] in FLOORED_TYPES and bal < 0:
+            if self.accounts[acct][1] in floors and bal < 0:
                 return "REJECTED", "INSUFFICIENT_FUNDS", None, None, acct, -bal
         self.balances.update(trial)
         group = _group_uuid(key)
@@ -253,7 +258,7 @@ class LifecycleFolder(Folder):
         elif et == "VA_CREDITED":
             self._posted(out, self._post(row["_pkey"], et, row["event_id"], [
                 (row["settled_cash_account_id"], "DEBIT", row["amount"]),
-                (row["brokerage_omnibus_account_id"], "CREDIT", row["amount"])], row["currency"]))
+                (row["brokerage_omnibus_account_id"], "CREDIT", row["amount"])], row["currency"], floors=()))
         elif et == "WITHDRAWAL_REQUESTED":
             self._request(row, out)
         else:
@@ -431,16 +436,37 @@ def journal_of(outcomes: DataFrame, first_seq: int) -> DataFrame:
     )
 
 
-def current_orders(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The order table after the feed: each order's last changed row, else the stored one."""
-    changed = outcomes.where(F.col("order_after").isNotNull()).groupBy(F.col("order_after.reference_id").alias("reference_id")).agg(
+def posted_amount() -> Column:
+    """The money an outcome moved: the sum of its debit legs, or null where it posted none."""
+    wide = "decimal(30,8)"
+    total = F.aggregate(
+        "legs", F.lit(0).cast(wide),
+        lambda acc, leg: (acc + F.when(leg["direction"] == "DEBIT", leg["amount"]).otherwise(F.lit(0))).cast(wide),
+    )
+    return F.when(F.size("legs") > 0, total)
+
+
+def changed_orders(outcomes: DataFrame) -> DataFrame:
+    """The last row that the feed left of each order it changed."""
+    return outcomes.where(F.col("order_after").isNotNull()).groupBy(F.col("order_after.reference_id").alias("reference_id")).agg(
         F.max_by("order_after", F.struct("record_time", "partition", "offset")).alias("_o")
     ).select("_o.*")
-    return stored.select(*ORDER_KEYS).join(changed.select("reference_id"), "reference_id", "left_anti").unionByName(changed.select(*ORDER_KEYS))
 
 
-def current_withdrawals(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
-    changed = outcomes.where(F.col("withdrawal_after").isNotNull()).groupBy(F.col("withdrawal_after.id").alias("id")).agg(
+def changed_withdrawals(outcomes: DataFrame) -> DataFrame:
+    """The last row that the feed left of each withdrawal it changed."""
+    return outcomes.where(F.col("withdrawal_after").isNotNull()).groupBy(F.col("withdrawal_after.id").alias("id")).agg(
         F.max_by("withdrawal_after", F.struct("record_time", "partition", "offset")).alias("_w")
     ).select("_w.*")
+
+
+def current_orders(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The order table after the feed: each order's last changed row, else the stored one."""
+    changed = changed_orders(outcomes)
+    return stored.select(*ORDER_KEYS).join(changed.select("reference_id"), "reference_id", "left_anti").unionByName(changed.select(*ORDER_KEYS))
+
+
+def current_withdrawals(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The withdrawal table after the feed: each withdrawal's last changed row, else the stored one."""
+    changed = changed_withdrawals(outcomes)
     return stored.select(*WITHDRAWAL_KEYS).join(changed.select("id"), "id", "left_anti").unionByName(changed.select(*WITHDRAWAL_KEYS))

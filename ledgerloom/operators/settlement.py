@@ -140,24 +140,44 @@ def settle_walk(
     return c.select("journal_entry_id", outcome.alias("outcome"), "idempotency_key")
 
 
-def unsettled_by_settlement_date(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Fill legs not yet settled, by the date they fall due and currency.
+def unsettled_fills(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Fill legs not yet settled, with the date they fall due.
 
     A fill is settled when a SETTLEMENT_POSTED key ends in ``-`` plus the
     fill leg's id. Each settlement key is split at every hyphen into its
     possible suffixes, so the match is an exact equi-join.
     """
     fills = journal.where((F.col("event_type") == "ORDER_FILL") & (F.col("direction") == "DEBIT")).select(
-        "id", "account_id", "effective_date", "amount", "currency"
+        "id", "account_id", "reference_id", "effective_date", "amount", "currency"
     )
     typed = accounts.where(F.col("type").isin(*UNSETTLED_TYPES)).select(F.col("id").alias("account_id"))
     fills = fills.join(typed, "account_id", "left_semi")
-    open_fills = fills.join(settled_fill_ids(journal), "id", "left_anti")
-    return open_fills.withColumn("due_date", due_date("effective_date")).groupBy("due_date", "currency").agg(
+    return fills.join(settled_fill_ids(journal), "id", "left_anti").withColumn("due_date", due_date("effective_date"))
+
+
+def unsettled_by_settlement_date(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How many fills await settlement, and their amount, by due date and currency."""
+    return unsettled_fills(journal, accounts).groupBy("due_date", "currency").agg(
         F.count(F.lit(1)).alias("fills"), money_sum("amount").alias("amount")
     )
 
 
+def settlement_stop_list(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Unsettled fills whose order has a posting with unequal debits and credits.
+
+    ``broken_groups`` counts the unbalanced entry groups that name the order.
+    """
+    signed = F.sum(F.when(F.col("direction") == "DEBIT", F.col("amount")).otherwise(-F.col("amount")))
+    broken = journal.groupBy("entry_group_id", "currency").agg(signed.alias("_off")).where("_off <> 0").select("entry_group_id").distinct()
+    orders = (
+        journal.where(F.col("reference_id").isNotNull()).select("reference_id", "entry_group_id").join(broken, "entry_group_id", "left_semi")
+        .groupBy("reference_id").agg(F.countDistinct("entry_group_id").alias("broken_groups"))
+    )
+    return unsettled_fills(journal, accounts).join(orders, "reference_id").select(
+        F.col("id").alias("journal_entry_id"), "reference_id", "amount", "currency", "due_date", "broken_groups"
+    )
+
+
 def settled_fill_ids(journal: DataFrame) -> DataFrame:
     """Every text that follows a hyphen in a SETTLEMENT_POSTED key, as ``id``.
 

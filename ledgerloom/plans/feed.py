@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +10,12 @@ from ledgerloom.operators import intake, monitoring
 from ledgerloom.operators.positions import withdrawal_status as lookup_withdrawals
 from ledgerloom.session import job_dir
 from ledgerloom.sources import feed
-from ledgerloom.sources.sinks import write_table
+from ledgerloom.sources.sinks import materialize, write_table
 from ledgerloom.sources.tables import Tables, read_table
 
 
-def _classified(spark: SparkSession, root: str) -> DataFrame:
+def classified_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct feed records with their typed fields and the first check they fail."""
     return intake.classify(feed.read_event_records(spark, root))
 
 
@@ -50,13 +50,13 @@ def route_events(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_event_commands(spark: SparkSession, root: str) -> DataFrame:
     """Required fields and positive amounts of routed records."""
-    c = _classified(spark, root).where(F.col("reason").isNull() | (F.col("reason") == "INVALID_FIELD"))
+    c = classified_feed(spark, root).where(F.col("reason").isNull() | (F.col("reason") == "INVALID_FIELD"))
     return c.select("topic", "partition", "offset", "event_type", "reason", "fill_fields_missing")
 
 
 def dead_letter_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record refused before ledger state is read, written as the dead-letter table."""
-    dlq = intake.dead_letters(_classified(spark, root))
+    dlq = intake.dead_letters(classified_feed(spark, root))
     path = job_dir(spark, "dead_letter_records", root)
     write_table(dlq, path)
     return spark.read.schema(dlq.schema).parquet(path)
@@ -65,23 +65,19 @@ def dead_letter_records(spark: SparkSession, root: str) -> DataFrame:
 def decode_and_quarantine_feed(spark: SparkSession, root: str) -> DataFrame:
     """The whole intake: typed commands out, refused records to the dead letters.
 
-    The classified feed is persisted once (memory, then disk) and both
-    tables are written from it, each replacing its previous output, so a
-    rerun never appends twice.
+    The classified feed is written once and both tables are derived from it,
+    each replacing its previous output, so a rerun never appends twice.
     """
     out = job_dir(spark, "decode_and_quarantine_feed", root)
-    classified = _classified(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(intake.commands(classified), out + "/commands")
-        write_table(intake.dead_letters(classified), out + "/dead_letters")
-    finally:
-        classified.unpersist()
+    classified = materialize(spark, classified_feed(spark, root), out + "/classified")
+    write_table(intake.commands(classified), out + "/commands")
+    write_table(intake.dead_letters(classified), out + "/dead_letters")
     return spark.read.parquet(out + "/commands")
 
 
 def feed_commands(spark: SparkSession, root: str) -> DataFrame:
     """Typed, stateless-valid commands of the feed (not written)."""
-    return intake.commands(_classified(spark, root))
+    return intake.commands(classified_feed(spark, root))
 
 
 def event_staleness(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +87,7 @@ def event_staleness(spark: SparkSession, root: str) -> DataFrame:
 
 def processing_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records passed on and dead-lettered per topic and event type."""
-    return monitoring.processing_counts(_classified(spark, root))
+    return monitoring.processing_counts(classified_feed(spark, root))
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +97,7 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_letter_rate_windows(spark: SparkSession, root: str) -> DataFrame:
     """Append-time minutes with their dead-letter rate and the breaker flag."""
-    return monitoring.failure_windows(_classified(spark, root))
+    return monitoring.failure_windows(classified_feed(spark, root))
 
 
 def staleness_quantiles(spark: SparkSession, root: str) -> DataFrame:

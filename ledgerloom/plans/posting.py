@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import journal as jr
 from ledgerloom.operators import posting as po
-from ledgerloom.session import job_dir
+from ledgerloom.session import ensure_checkpoint_dir, job_dir
 from ledgerloom.sources.sinks import append_journal, attempt_id, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
@@ -75,6 +75,22 @@ def fold_group_components(spark: SparkSession, root: str) -> DataFrame:
     return po.customer_components(t.posting_commands, t.accounts)
 
 
+def posting_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What each command of the batch comes to, and which earlier command a duplicate repeats.
+
+    A key that the ledger held before is never applied again, so the applied
+    command with a duplicate's key, if there is one, is what it repeats.
+    """
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, root)
+    decided = po.fold_postings(_checked(t), t.accounts, t.account_balances, t.ledger_postings, use_keys=True).checkpoint()
+    keyed = decided.join(t.posting_commands.select("seq", "idempotency_key"), "seq")
+    applied = keyed.where("status = 'APPLIED'").select("idempotency_key", F.col("seq").alias("_first"))
+    return keyed.join(applied, "idempotency_key", "left").select(
+        "seq", "status", "reason", F.when(F.col("status") == "DUPLICATE", F.col("_first")).alias("original_seq"), "breach_account_id", "shortfall"
+    )
+
+
 def post_command_batch(spark: SparkSession, root: str) -> DataFrame:
     """The whole posting job: validate, de-duplicate and apply all-or-nothing.
 

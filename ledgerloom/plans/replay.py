@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import __version__
+from ledgerloom.operators import intake
 from ledgerloom.operators import journal as jr
 from ledgerloom.operators import lifecycle as lc
-from ledgerloom.plans.feed import feed_commands
-from ledgerloom.session import ensure_checkpoint_dir, job_dir
+from ledgerloom.plans.feed import classified_feed, feed_commands
+from ledgerloom.session import job_dir
 from ledgerloom.sources.sinks import append_journal, attempt_id, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
@@ -18,15 +23,56 @@ OUTCOME_COLUMNS = [
 ]
 
 
-def outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """One outcome per stateless-valid feed command, with posted legs and state rows."""
-    ensure_checkpoint_dir(spark)
+INPUTS = ("ledger_events", "accounts", "account_balances", "ledger_postings", "order_states", "withdrawal_requests")
+
+
+def _replayed(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return lc.replay(
         feed_commands(spark, root), t.accounts, t.account_balances, t.ledger_postings, t.order_states, t.withdrawal_requests
     )
 
 
+def _version(t: Tables) -> str:
+    """A name for the present state of the tables that a replay reads, from the names, sizes and times of their files."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = reduce(DataFrame.unionByName, [getattr(t, name).select(file) for name in INPUTS]).distinct()
+    found = files.agg(F.count("*").alias("n"), F.bit_xor("file").alias("files")).first()
+    return f"{found['n']}-{(found['files'] or 0) % 2**64:016x}"
+
+
+def outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One outcome per stateless-valid feed command, with posted legs and state rows.
+
+    The replay runs once for each state of the tables. Its outcomes are kept,
+    and every report on them reads what is kept; a changed table file or a
+    new release of this package starts a new replay.
+    """
+    store = f"{job_dir(spark, f'replay-outcomes-v{__version__}', root)}/{_version(Tables(spark, root))}"
+    try:
+        spark.read.schema("complete boolean").parquet(store + "/complete")
+    except AnalysisException:
+        write_table(_replayed(spark, root), store + "/outcomes")
+        write_table(spark.range(1).select(F.lit(True).alias("complete")), store + "/complete")
+    return spark.read.schema(lc.OUTCOME).parquet(store + "/outcomes")
+
+
+def record_outcomes(decided: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """One row per feed record: what was decided on it, and the money it moved.
+
+    Records refused before any ledger state is read are REJECTED like others.
+    """
+    place = ["topic", "partition", "offset"]
+    return decided.select(*place, "status", "reason", lc.posted_amount().cast("decimal(20,8)").alias("posted_amount")).unionByName(
+        dead_letters.select(*place, F.lit("REJECTED").alias("status"), "reason", F.lit(None).cast("decimal(20,8)").alias("posted_amount"))
+    )
+
+
+def replay_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What the replay decides on every distinct record of the feed, dead letters included."""
+    return record_outcomes(outcomes(spark, root), intake.dead_letters(classified_feed(spark, root)))
+
+
 def replay_event_feed(spark: SparkSession, root: str) -> DataFrame:
     """Apply the feed in order and write the ledger it leaves.
 
@@ -37,7 +83,7 @@ def replay_event_feed(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     out = job_dir(spark, "replay_event_feed", root)
-    result = materialize(spark, outcomes(spark, root), out + "/outcomes")
+    result = materialize(spark, _replayed(spark, root), out + "/outcomes")
     top = t.journal_entries.agg(F.max("seq")).first()[0]
     legs = materialize(spark, lc.journal_of(result, 0 if top is None else int(top) + 1), out + "/legs")
     processed_until = result.agg(F.max("record_time").cast("string")).first()[0]
@@ -108,10 +154,7 @@ def replay_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     and why.
     """
     out = outcomes(spark, root)
-    posted = F.aggregate(
-        F.coalesce(F.col("legs"), F.array()), F.lit(0).cast("decimal(30,8)"),
-        lambda acc, leg: (acc + F.when(leg["direction"] == "DEBIT", leg["amount"]).otherwise(F.lit(0))).cast("decimal(30,8)"),
-    )
+    posted = F.coalesce(lc.posted_amount(), F.lit(0))
     return out.groupBy("event_type", "status", "reason").agg(
         F.count(F.lit(1)).alias("events"), F.sum(posted).cast("decimal(30,8)").alias("posted_amount")
     )

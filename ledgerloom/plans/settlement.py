@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from ledgerloom.sources.tables import Tables
 
 SETTLEMENT_DATE = "2026-12-01"
 PLAN_FIRST_DATE = "2026-10-01"
+RECOVERED = """
+    batch_id string, settlement_date date, status string, candidates long, posted long, already_posted long,
+    skipped long, not_processed long, failed_entry_id string
+"""
 
 
 def _candidates(t: Tables, settlement_date: str = SETTLEMENT_DATE) -> DataFrame:
@@ -82,13 +88,18 @@ def settle_trade_date(spark: SparkSession, root: str, settlement_date: str = SET
     rerun resumes.
     """
     t = Tables(spark, root)
-    batch_id = st.batch_id_for(settlement_date)
     out = job_dir(spark, "settle_trade_date", root)
-    done = t.settlement_batches.where((F.col("batch_id") == batch_id) & (F.col("status") == "DONE")).limit(1).count() > 0
+    batch_id = st.batch_id_for(settlement_date)
+    if t.settlement_batches.where((F.col("batch_id") == batch_id) & (F.col("status") == "DONE")).limit(1).count() > 0:
+        return st.settle_walk(_candidates(t, settlement_date), t.accounts, t.account_balances, t.ledger_postings, batch_id, True)
+    return _settle(spark, t, settlement_date, out)[0]
+
+
+def _settle(spark: SparkSession, t: Tables, settlement_date: str, out: str) -> tuple[DataFrame, Tables]:
+    """Run one unfinished batch on the ledger ``t``: its outcomes, and the ledger it leaves."""
+    batch_id = st.batch_id_for(settlement_date)
     candidates = materialize(spark, _candidates(t, settlement_date), out + "/candidates")
-    outcomes = materialize(spark, st.settle_walk(candidates, t.accounts, t.account_balances, t.ledger_postings, batch_id, done), out + "/outcomes")
-    if done:
-        return outcomes
+    outcomes = materialize(spark, st.settle_walk(candidates, t.accounts, t.account_balances, t.ledger_postings, batch_id, False), out + "/outcomes")
     posted = outcomes.where(F.col("outcome") == "POSTED").select("journal_entry_id")
     postings = st.settlement_postings(candidates.join(posted, "journal_entry_id", "left_semi"), batch_id, settlement_date)
     top = t.journal_entries.agg(F.max("seq")).first()[0]
@@ -97,8 +108,8 @@ def settle_trade_date(spark: SparkSession, root: str, settlement_date: str = SET
     created = settlement_date + "T00:15:00Z"
     legs = materialize(spark, jr.two_leg_journal(postings, created), out + "/legs")
     append_journal(legs, out + "/journal", attempt_id(batch_id, legs))
-    write_table(t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
-    write_table(jr.apply_legs(t.account_balances, legs, created).drop("legs_applied"), out + "/account_balances")
+    keys = materialize(spark, t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
+    balances = materialize(spark, jr.apply_legs(t.account_balances, legs, created).drop("legs_applied"), out + "/account_balances")
     failed = outcomes.where(F.col("outcome") == "FAILED").count() > 0
     processed = outcomes.where(F.col("outcome").isin("POSTED", "SKIPPED_MISSING_ACCOUNT", "ALREADY_POSTED")).count()
     batch = spark.createDataFrame(
@@ -111,12 +122,45 @@ def settle_trade_date(spark: SparkSession, root: str, settlement_date: str = SET
     found = _skipped_issues(
         st.settlement_missing_accounts(candidates), st.settlement_open_orders(t.journal_entries, t.order_states, settlement_date)
     )
-    write_table(rec.upsert_issues(t.reconciliation_issues, found, batch_id, created), out + "/reconciliation_issues")
+    issues = materialize(spark, rec.upsert_issues(t.reconciliation_issues, found, batch_id, created), out + "/reconciliation_issues")
     run = spark.createDataFrame(
         [(batch_id, "SETTLEMENT", "FAILED" if failed else "DONE", None, None, 0, 0, None)], schemas.RECONCILIATION_RUNS
     ).withColumn("started_at", F.lit(created).cast("timestamp")).withColumn("finished_at", F.current_timestamp())
     log_run(run, out + "/reconciliation_runs")
-    return outcomes
+    journal = t.journal_entries.unionByName(legs.select(*t.journal_entries.columns))
+    return outcomes, t.having(journal_entries=journal, ledger_postings=keys, account_balances=balances, reconciliation_issues=issues)
+
+
+def recover_settlement_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Take up every failed or unfinished settlement batch again, oldest first.
+
+    Each batch runs on the ledger that the one before left, and posts only
+    the fills whose keys under this batch are new. A batch that fails again
+    keeps what it posted, and the next one still runs. Returns one row per
+    batch with its final status and how many fills came to which end.
+    """
+    t = Tables(spark, root)
+    out = job_dir(spark, "recover_settlement_batches", root)
+    # One row per day with an open batch.
+    days = settlement_run_plan(spark, root).where("action = 'RESUME'").orderBy("settlement_date").select(F.col("settlement_date").cast("string")).collect()
+    results = []
+    for (day,) in days:
+        outcomes, t = _settle(spark, t, day, f"{out}/{day}")
+        count = lambda outcome: F.count_if(F.col("outcome") == outcome)
+        failed = F.max(F.when(F.col("outcome") == "FAILED", F.col("journal_entry_id")))
+        results.append(outcomes.agg(
+            F.lit(st.batch_id_for(day)).alias("batch_id"), F.lit(day).cast("date").alias("settlement_date"),
+            F.when(failed.isNull(), "DONE").otherwise("FAILED").alias("status"), F.count("*").alias("candidates"),
+            count("POSTED").alias("posted"), count("ALREADY_POSTED").alias("already_posted"),
+            count("SKIPPED_MISSING_ACCOUNT").alias("skipped"), count("NOT_PROCESSED").alias("not_processed"), failed.alias("failed_entry_id"),
+        ))
+    return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame([], RECOVERED)
+
+
+def settlement_stop_list(spark: SparkSession, root: str) -> DataFrame:
+    """Unsettled fills that must not settle, since a posting of their order is unbalanced."""
+    t = Tables(spark, root)
+    return st.settlement_stop_list(t.journal_entries, t.accounts)
 
 
 def settlement_batch_history(spark: SparkSession, root: str) -> DataFrame:

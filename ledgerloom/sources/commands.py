@@ -47,10 +47,10 @@ def load_commands(spark: SparkSession, path: str, kind: str, fmt: str = "json")
         raise ValueError(f"kind must be one of {KINDS}")
     if kind == "posting":
         raw = _read(spark, path, POSTING_REQUEST, fmt)
-        legs = F.transform("legs", lambda l: F.struct(
+        legs = F.transform("legs", lambda l: F.when(l.isNotNull(), F.struct(
             l["accountId"].alias("account_id"), l["direction"].alias("direction"), l["amount"].alias("amount"),
             l["currency"].alias("currency"),
-        ))
+        )))
         return raw.select(
             "seq", F.col("processedAt").alias("processed_at"), F.col("idempotencyKey").alias("idempotency_key"),
             F.col("eventType").alias("event_type"), F.col("referenceId").alias("reference_id"),

@@ -24,14 +24,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, root).journal_entries``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, root).journal_entries``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``newer`` holds tables as a job left them; they stand in for the stored ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **newer: DataFrame):
         self.spark = spark
         self.root = root
+        self.newer = newer
+
+    def having(self, **newer: DataFrame) -> Tables:
+        """The same ledger after a job that left these tables."""
+        return Tables(self.spark, self.root, **{**self.newer, **newer})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
+            if name in self.newer:
+                return self.newer[name]
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 

@@ -1,221 +1,94 @@
-"""The event replay as a stateful stream, keyed by customer.
-
-Each micro-batch's commands are grouped by customer and folded with the
-same rules as the batch replay, by ``applyInPandasWithState``. A group's
-state (its balances, accepted keys, orders and withdrawals) is kept in the
-state store between micro-batches and across restarts, without expiry,
-since keys never expire and terminal orders still answer repeats.
-
-Events apply in arrival order: micro-batch by micro-batch, and inside one
-by append time, partition and offset. When the feed arrives in append-time
-order, as a broker delivers each partition, the outcomes equal a fold of
-each customer's events over the whole feed.
-
-Prior state comes from stream-static joins against the stored tables: the
-command's stored order, withdrawal and key posting ride on the command row,
-and each account it may touch arrives as an extra row of the same group,
-ahead of the commands. Keyed state cannot see across customers, so unlike
-the batch replay a command naming another customer's floored account is
-decided on this customer's view of it.
+"""The event replay as a stream: each micro-batch applied to the ledger that the last one left.
+
+A micro-batch is decided by the same rules as the batch replay, against the
+stored tables and all changes of earlier micro-batches. Keys, orders,
+withdrawals and accounts are therefore shared by all customers, and nothing is
+forgotten with time. Each micro-batch writes its dead letters, outcomes,
+journal legs, accepted keys, balances, orders and withdrawals before the
+stream notes it as done; one that is repeated after a failure replaces what it
+wrote. Records read again are dropped by their place in the feed.
+
+Records apply in the order of micro-batches, and inside one by append time,
+partition and offset. When the feed arrives in append-time order, the outcomes
+are those of one replay over the whole feed.
 """
 
 from __future__ import annotations
 
-import json
-import pickle
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import intake
+from ledgerloom.operators import journal as jr
 from ledgerloom.operators import lifecycle as lc
-from ledgerloom.operators.fold import ship_by_value
-from ledgerloom.sources.tables import Tables
-from ledgerloom.streaming.jobs import Paths, _classified, read_files
-from ledgerloom.streaming.sinks import append_to_files, prefer_rocksdb_state
+from ledgerloom.operators.positions import buying_power
+from ledgerloom.plans.replay import OUTCOME_COLUMNS, record_outcomes
+from ledgerloom.sources.chain import LedgerChain
+from ledgerloom.streaming.jobs import DEAD_LETTER_SCHEMA, Paths, _classified
+from ledgerloom.streaming.sinks import prefer_rocksdb_state
 from ledgerloom.streaming.sources import event_stream, file_pattern
 
-STATE = T.StructType([T.StructField("blob", T.BinaryType())])
-FLAT_OUTCOME = T.StructType(
-    [f for f in lc.OUTCOME.fields if f.name not in ("legs", "order_after", "withdrawal_after")]
-    + [T.StructField("legs_json", T.StringType()), T.StructField("order_json", T.StringType()),
-       T.StructField("withdrawal_json", T.StringType())]
-)
-INFO_COLUMNS = ["_info_id", "_info_status", "_info_type", "_info_opening"]
-# Stored rows travel as JSON text; null fields must stay, as the rules read them.
-KEEP_NULLS = {"ignoreNullFields": "false"}
-
-
-def _prepare(commands: DataFrame, t: Tables) -> DataFrame:
-    """Commands with their stored order, withdrawal and key, and one row per touched account."""
-    c = commands.withColumn("_pkey", lc.posting_key())
-    o = t.order_states.select("reference_id", F.struct(*[F.col(k) for k in lc.ORDER_KEYS]).alias("_order"))
-    c = c.join(o, "reference_id", "left").withColumn("_order", F.when(F.col("command_kind") == "ORDER", F.col("_order")))
-    w = t.withdrawal_requests.select(F.col("id").alias("withdrawal_id"), F.struct(*[F.col(k) for k in lc.WITHDRAWAL_KEYS]).alias("_wd"))
-    c = c.join(w, "withdrawal_id", "left").withColumn("_wd", F.when(F.col("event_type").startswith("WITHDRAWAL_"), F.col("_wd")))
-    k = t.ledger_postings.select(F.col("idempotency_key").alias("_pkey"), F.struct("event_type", "reference_id", "entry_group_id").alias("_key"))
-    c = c.join(k, "_pkey", "left")
-    ids = F.array_distinct(F.filter(F.array(
-        *[F.col(a) for a in lc.ACCOUNT_FIELDS],
-        F.col("_wd.settled_cash_account_id"), F.col("_wd.settlement_pending_account_id"), F.col("_wd.brokerage_omnibus_account_id"),
-    ), lambda x: x.isNotNull()))
-    info = t.accounts.select(F.col("id").alias("_info_id"), F.col("status").alias("_info_status"), F.col("type").alias("_info_type")).join(
-        t.account_balances.select(F.col("account_id").alias("_info_id"), F.col("balance").alias("_info_opening")), "_info_id", "left"
-    )
-    touched = c.select("customer_id", F.explode(ids).alias("_info_id")).join(info, "_info_id", "left")
-    cmd_rows = c.select(
-        F.lit(0).alias("_kind"), *[c_ for c_ in lc.FOLD_COLUMNS if c_ != "_accts"],
-        *[F.lit(None).cast(t_).alias(n) for n, t_ in zip(INFO_COLUMNS, ("string", "string", "string", "decimal(20,8)"))],
-    ).withColumn("_order", F.to_json("_order", KEEP_NULLS)).withColumn("_wd", F.to_json("_wd", KEEP_NULLS)).withColumn(
-        "_key", F.to_json("_key", KEEP_NULLS)
-    )
-    info_rows = touched.select(
-        F.lit(1).alias("_kind"), "customer_id", *INFO_COLUMNS
-    )
-    return cmd_rows.unionByName(info_rows, allowMissingColumns=True)
-
-
-def _dec(v):
-    return None if v is None else Decimal(str(v))
-
-
-def _from_json(text: str | None, money: tuple[str, ...], fields: list[str]) -> dict | None:
-    if text is None or (isinstance(text, float) and pd.isna(text)):
-        return None
-    d = {f: None for f in fields}
-    d.update(json.loads(text, parse_float=Decimal))
-    for m in money:
-        if d.get(m) is not None:
-            d[m] = Decimal(str(d[m]))
-    for ts in ("updated_at", "pending_since"):
-        if d.get(ts) is not None:
-            d[ts] = pd.Timestamp(d[ts]).to_pydatetime()
-    return d
-
-
-def _jsonable(v):
-    if isinstance(v, Decimal):
-        return str(v)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return v
-
-
-def _dump(d) -> str | None:
-    if d is None:
-        return None
-    if isinstance(d, list):
-        return json.dumps([{k: _jsonable(x) for k, x in leg.items()} for leg in d])
-    return json.dumps({k: _jsonable(x) for k, x in d.items()})
-
-
-def _none(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def fold_customer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    folder = lc.LifecycleFolder()
-    if state.exists:
-        folder.__dict__.update(pickle.loads(state.get[0]))
-    else:
-        folder.start(key, None)
-    frame = pd.concat(list(batches), ignore_index=True)
-    infos = frame[frame["_kind"] == 1]
-    for r in infos[INFO_COLUMNS].to_dict("records"):
-        acct = r["_info_id"]
-        if acct not in folder.accounts:
-            folder.accounts[acct] = (_none(r["_info_status"]), _none(r["_info_type"]))
-            opening = _none(r["_info_opening"])
-            folder.balances[acct] = _dec(opening) if opening is not None else Decimal(0)
-    cmds = frame[frame["_kind"] == 0].sort_values(["record_time", "partition", "offset"])
-    out = []
-    for r in cmds.to_dict("records"):
-        row = {k: _none(v) for k, v in r.items()}
-        for m in ("amount", "held_amount", "fill_amount", "release_amount"):
-            row[m] = _dec(row[m])
-        row["record_time"] = pd.Timestamp(row["record_time"]).to_pydatetime()
-        row["_order"] = _from_json(row["_order"], ("held_amount", "filled_amount"), lc.ORDER_KEYS)
-        row["_wd"] = _from_json(row["_wd"], ("amount",), lc.WITHDRAWAL_KEYS)
-        row["_key"] = _from_json(row["_key"], (), ["event_type", "reference_id", "entry_group_id"])
-        row["_accts"] = []
-        o = folder.step(row)
-        o["legs_json"] = _dump(o.pop("legs"))
-        o["order_json"] = _dump(o.pop("order_after"))
-        o["withdrawal_json"] = _dump(o.pop("withdrawal_after"))
-        out.append(o)
-    state.update((pickle.dumps({k: v for k, v in folder.__dict__.items() if k != "dedupe_fills"}),))
-    if out:
-        df = pd.DataFrame(out, columns=FLAT_OUTCOME.fieldNames())
-        for m in ("shortfall",):
-            df[m] = df[m].astype(object)
-        yield df
-
-
-def start_event_feed(spark: SparkSession, source: str, root: str, sink: str, checkpoint: str, trigger: dict | None = None):
-    ship_by_value()
+# Journal numbers kept free for the postings of one micro-batch.
+NUMBERS = 1_000_000_000
+
+
+def apply_records(chain: LedgerChain, records: DataFrame, batch: int, first_seq: int) -> None:
+    """Decide the classified ``records`` on the ledger before ``batch`` and write what they change.
+
+    Postings are numbered from ``first_seq`` on, each batch in a range of its own.
+    """
+    records = chain.save("records", batch, records)
+    chain.save("dead_letters", batch, intake.dead_letters(records))
+    t = chain.at(batch)
+    decided = lc.replay(intake.commands(records), t.accounts, t.account_balances, t.ledger_postings, t.order_states, t.withdrawal_requests)
+    outcomes = chain.save("outcomes", batch, decided)
+    until = outcomes.agg(F.max("record_time").cast("string")).first()[0]
+    legs = chain.save("journal_entries", batch, lc.journal_of(outcomes, first_seq + batch * NUMBERS))
+    chain.change("ledger_postings", batch, jr.accepted_keys(legs))
+    chain.change("account_balances", batch, jr.apply_legs(t.account_balances, legs, until).where("legs_applied > 0"))
+    chain.change("order_states", batch, lc.changed_orders(outcomes))
+    chain.change("withdrawal_requests", batch, lc.changed_withdrawals(outcomes))
+
+
+def start_event_feed(
+    spark: SparkSession, source: str, root: str, sink: str, checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Follow the feed in ``source`` from the ledger in ``root`` on, writing all changes under ``sink``."""
     prefer_rocksdb_state(spark)
-    commands = intake.commands(_classified(event_stream(spark, source)))
-    rows = _prepare(commands, Tables(spark, root))
-    folded = rows.groupBy("customer_id").applyInPandasWithState(
-        fold_customer, FLAT_OUTCOME, STATE, "append", GroupStateTimeout.NoTimeout
+    chain = LedgerChain(spark, root, sink)
+    top = chain.stored.journal_entries.agg(F.max("seq")).first()[0]
+    first_seq = 0 if top is None else int(top) + 1
+    records = _classified(event_stream(spark, source, files_per_batch))
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda some, batch: apply_records(LedgerChain(some.sparkSession, root, sink), some, batch, first_seq)
     )
-    return append_to_files(folded, sink, checkpoint, trigger)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def run_event_feed(spark: SparkSession, source: str, root: str, sink: str, checkpoint: str) -> DataFrame:
-    start_event_feed(spark, source, root, sink, checkpoint).awaitTermination()
-    return read_files(spark, sink, FLAT_OUTCOME)
+def run_event_feed(spark: SparkSession, source: str, root: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> LedgerChain:
+    """Apply all input there is and return the ledger it leaves."""
+    start_event_feed(spark, source, root, sink, checkpoint, files_per_batch=files_per_batch).awaitTermination()
+    return LedgerChain(spark, root, sink)
 
 
-def stream_event_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The replay run as a checkpointed stream: one outcome per feed command."""
+def _followed(spark: SparkSession, root: str) -> LedgerChain:
     p = Paths(spark, "stream_event_feed", root)
-    out = run_event_feed(spark, file_pattern(root, "ledger_events"), root, p.sink, p.checkpoint)
-    return out.select(
-        "topic", "partition", "offset", "record_time", "customer_id", "event_type", "status", "reason",
-        "idempotency_key", "entry_group_id", "breach_account_id", "shortfall",
-    )
+    return run_event_feed(spark, file_pattern(root, "ledger_events"), root, p.sink, p.checkpoint)
 
 
-LEGS_JSON = T.ArrayType(T.StructType([
-    T.StructField("leg_no", T.IntegerType()), T.StructField("account_id", T.StringType()),
-    T.StructField("direction", T.StringType()), T.StructField("amount", T.StringType()), T.StructField("currency", T.StringType()),
-]))
+def stream_event_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The replay run as a checkpointed stream: one outcome per feed command."""
+    return _followed(spark, root).rows("outcomes", lc.OUTCOME).select(*OUTCOME_COLUMNS)
 
 
-def stream_buying_power(spark: SparkSession, root: str) -> DataFrame:
-    """Buying power kept current as the stream applies the feed.
+def stream_event_feed_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What the stream decided on every record of the feed, dead letters included."""
+    chain = _followed(spark, root)
+    return record_outcomes(chain.rows("outcomes", lc.OUTCOME), chain.rows("dead_letters", DEAD_LETTER_SCHEMA))
 
-    The applied legs of the outcome stream are summed per account type,
-    customer and currency; buying power is the snapshot's components plus
-    those sums, clamped at 0.
-    """
-    from ledgerloom.operators.positions import buying_power
 
-    p = Paths(spark, "stream_event_feed", root)
-    run_event_feed(spark, file_pattern(root, "ledger_events"), root, p.sink, p.checkpoint)
-    t = Tables(spark, root)
-    outcomes = read_files(spark, p.sink, FLAT_OUTCOME).where(F.col("status") == "APPLIED")
-    legs = outcomes.select(F.explode(F.from_json("legs_json", LEGS_JSON)).alias("l")).select(
-        F.col("l.account_id").alias("account_id"), F.col("l.direction").alias("direction"),
-        F.col("l.amount").cast("decimal(20,8)").alias("amount"),
-    )
-    delta = legs.groupBy("account_id").agg(
-        F.sum(F.when(F.col("direction") == "DEBIT", F.col("amount")).otherwise(-F.col("amount"))).alias("_d")
-    )
-    current = t.account_balances.select("account_id", "balance").join(delta, "account_id", "full_outer").select(
-        "account_id", (F.coalesce("balance", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("decimal(20,8)").alias("balance")
-    )
-    return buying_power(t.accounts, current)
+def stream_buying_power(spark: SparkSession, root: str) -> DataFrame:
+    """Buying power kept current as the stream applies the feed."""
+    t = _followed(spark, root).at()
+    return buying_power(t.accounts, t.account_balances)
