@@ -61,6 +61,8 @@ def norm(v):
         return v
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v

@@ -145,6 +145,20 @@ def test_deposit_once_per_event_and_hold_beyond_funds(spark):
     assert got[2].reason == "INSUFFICIENT_FUNDS"
 
 
+def test_deposit_lands_on_an_overdrawn_account(spark):
+    ev = "00000000-0000-4000-8000-0000000000c2"
+    got, bal = _run(spark, [_cmd(1, "VA_CREDITED", event_id=ev, amount="200")], opening="-500")
+    assert got[0].status == "APPLIED" and bal["SETTLED_CASH"] == -300
+
+
+def test_stored_ids_may_differ_in_case():
+    stored = {"customer_id": CUST.replace("4", "A"), "currency": "AED"}
+    event = {"customer_id": CUST.replace("4", "a"), "currency": "AED"}
+    assert lc._agrees(stored, event, ("customer_id", "currency"))
+    assert not lc._agrees({**stored, "currency": "aed"}, event, ("customer_id", "currency"))
+    assert not lc._agrees({**stored, "customer_id": None}, {**event, "customer_id": None}, ("customer_id", "currency"))
+
+
 def test_closed_account_refuses_the_hold(spark):
     got, _ = _run(spark, [_cmd(1, "ORDER_CREATED", held_amount="10")], closed=("RESERVED_CASH",))
     assert got[0].reason == "ACCOUNT_CLOSED"
