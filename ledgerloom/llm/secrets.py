@@ -121,7 +121,14 @@ def _known(text: str) -> list[tuple[int, int, int]]:
 
 def _runs(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Runs long enough to test that touch no known secret."""
-    return [m.span() for m in re.finditer(RUN, text) if not any(a < m.end() and m.start() < b for a, _, b in known)]
+    spans, found, at, reach = sorted((a, b) for a, _, b in known), [], 0, 0
+    for m in re.finditer(RUN, text):
+        while at < len(spans) and spans[at][0] < m.end():
+            reach = max(reach, spans[at][1])
+            at += 1
+        if reach <= m.start():
+            found.append(m.span())
+    return found
 
 
 def fit_limits(docs: DataFrame, text: str = "text", false_discoveries: float = 0.01) -> Limits:
