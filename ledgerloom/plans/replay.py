@@ -26,11 +26,8 @@ OUTCOME_COLUMNS = [
 INPUTS = ("ledger_events", "accounts", "account_balances", "ledger_postings", "order_states", "withdrawal_requests")
 
 
-def _replayed(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return lc.replay(
-        feed_commands(spark, root), t.accounts, t.account_balances, t.ledger_postings, t.order_states, t.withdrawal_requests
-    )
+def _replayed(commands: DataFrame, t: Tables) -> DataFrame:
+    return lc.replay(commands, t.accounts, t.account_balances, t.ledger_postings, t.order_states, t.withdrawal_requests)
 
 
 def _version(t: Tables) -> str:
@@ -52,7 +49,7 @@ def outcomes(spark: SparkSession, root: str) -> DataFrame:
     try:
         spark.read.schema("complete boolean").parquet(store + "/complete")
     except AnalysisException:
-        write_table(_replayed(spark, root), store + "/outcomes")
+        write_table(_replayed(feed_commands(spark, root), Tables(spark, root)), store + "/outcomes")
         write_table(spark.range(1).select(F.lit(True).alias("complete")), store + "/complete")
     return spark.read.schema(lc.OUTCOME).parquet(store + "/outcomes")
 
@@ -81,18 +78,24 @@ def replay_event_feed(spark: SparkSession, root: str) -> DataFrame:
     withdrawal tables. Returns one outcome per command: APPLIED, DUPLICATE,
     NO_OP or REJECTED with its reason.
     """
-    t = Tables(spark, root)
-    out = job_dir(spark, "replay_event_feed", root)
-    result = materialize(spark, _replayed(spark, root), out + "/outcomes")
+    return apply_commands(spark, Tables(spark, root), feed_commands(spark, root), job_dir(spark, "replay_event_feed", root))[0]
+
+
+def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, out: str) -> tuple[DataFrame, Tables]:
+    """Apply feed commands to the ledger ``t``: their outcomes, and the ledger they leave, written under ``out``."""
+    result = materialize(spark, _replayed(commands, t), out + "/outcomes")
     top = t.journal_entries.agg(F.max("seq")).first()[0]
     legs = materialize(spark, lc.journal_of(result, 0 if top is None else int(top) + 1), out + "/legs")
     processed_until = result.agg(F.max("record_time").cast("string")).first()[0]
     append_journal(legs, out + "/journal", attempt_id("feed-replay", legs))
-    write_table(t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
-    write_table(jr.apply_legs(t.account_balances, legs, processed_until).drop("legs_applied"), out + "/account_balances")
-    write_table(lc.current_orders(result, t.order_states), out + "/order_states")
-    write_table(lc.current_withdrawals(result, t.withdrawal_requests), out + "/withdrawal_requests")
-    return result.select(*OUTCOME_COLUMNS)
+    left = {
+        "ledger_postings": t.ledger_postings.unionByName(jr.accepted_keys(legs)),
+        "account_balances": jr.apply_legs(t.account_balances, legs, processed_until).drop("legs_applied"),
+        "order_states": lc.current_orders(result, t.order_states),
+        "withdrawal_requests": lc.current_withdrawals(result, t.withdrawal_requests),
+    }
+    left = {name: materialize(spark, rows, f"{out}/{name}") for name, rows in left.items()}
+    return result.select(*OUTCOME_COLUMNS), t.having(journal_entries=jr.with_legs(t.journal_entries, legs), **left)
 
 
 def _of(spark: SparkSession, root: str, *event_types: str) -> DataFrame:

@@ -92,10 +92,10 @@ def settle_trade_date(spark: SparkSession, root: str, settlement_date: str = SET
     batch_id = st.batch_id_for(settlement_date)
     if t.settlement_batches.where((F.col("batch_id") == batch_id) & (F.col("status") == "DONE")).limit(1).count() > 0:
         return st.settle_walk(_candidates(t, settlement_date), t.accounts, t.account_balances, t.ledger_postings, batch_id, True)
-    return _settle(spark, t, settlement_date, out)[0]
+    return settle_on(spark, t, settlement_date, out)[0]
 
 
-def _settle(spark: SparkSession, t: Tables, settlement_date: str, out: str) -> tuple[DataFrame, Tables]:
+def settle_on(spark: SparkSession, t: Tables, settlement_date: str, out: str) -> tuple[DataFrame, Tables]:
     """Run one unfinished batch on the ledger ``t``: its outcomes, and the ledger it leaves."""
     batch_id = st.batch_id_for(settlement_date)
     candidates = materialize(spark, _candidates(t, settlement_date), out + "/candidates")
@@ -127,7 +127,7 @@ def _settle(spark: SparkSession, t: Tables, settlement_date: str, out: str) -> t
         [(batch_id, "SETTLEMENT", "FAILED" if failed else "DONE", None, None, 0, 0, None)], schemas.RECONCILIATION_RUNS
     ).withColumn("started_at", F.lit(created).cast("timestamp")).withColumn("finished_at", F.current_timestamp())
     log_run(run, out + "/reconciliation_runs")
-    journal = t.journal_entries.unionByName(legs.select(*t.journal_entries.columns))
+    journal = jr.with_legs(t.journal_entries, legs)
     return outcomes, t.having(journal_entries=journal, ledger_postings=keys, account_balances=balances, reconciliation_issues=issues)
 
 
@@ -145,7 +145,7 @@ def recover_settlement_batches(spark: SparkSession, root: str) -> DataFrame:
     days = settlement_run_plan(spark, root).where("action = 'RESUME'").orderBy("settlement_date").select(F.col("settlement_date").cast("string")).collect()
     results = []
     for (day,) in days:
-        outcomes, t = _settle(spark, t, day, f"{out}/{day}")
+        outcomes, t = settle_on(spark, t, day, f"{out}/{day}")
         count = lambda outcome: F.count_if(F.col("outcome") == outcome)
         failed = F.max(F.when(F.col("outcome") == "FAILED", F.col("journal_entry_id")))
         results.append(outcomes.agg(

@@ -28,5 +28,9 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 
 
 def read_event_records(spark: SparkSession, root: str) -> DataFrame:
-    """The raw feed with its fixed schema, each broker record once."""
-    return distinct_records(read_table(spark, root, "ledger_events"))
+    """The raw feed with its fixed schema, each broker record once.
+
+    Copies are rare, so dropping them before the shuffle would only sort all
+    payloads once more.
+    """
+    return distinct_records(read_table(spark, root, "ledger_events").repartition(*RECORD_KEY))
