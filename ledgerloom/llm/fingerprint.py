@@ -11,6 +11,11 @@ texts are.
 Subsets come in five grades, each with a quarter of the terms of the grade
 before, so that short and very long texts both have subsets with about one
 term, where the comparison is sharpest.
+
+A text may have few terms in the lexicon: those of a large family of near
+copies are too frequent, those of a small language too rare. So a fingerprint
+also has the same hashes over all terms of the text, and two texts are compared
+by these unless the lexicon holds a fair share of the terms of both.
 """
 
 from __future__ import annotations
@@ -27,11 +32,15 @@ from pyspark.sql import types as T
 
 from ledgerloom.llm.text import SLICE_BYTES, Hasher, Texts, mix, slices
 from ledgerloom.operators.fold import ship_by_value
+from ledgerloom.session import ensure_checkpoint_dir
 
 GRADES, SUBSETS = 5, 16
-# Shares of all documents in which a term of the lexicon occurs. The lower one
+WIDTH = GRADES * SUBSETS
+# Shares of all distinct texts in which a term of the lexicon occurs. The lower one
 # bounds the lexicon: a text of n terms adds at most n / LEAST_SHARE of them.
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.05
+# The share of a text's terms that the lexicon must hold to speak for the text.
+FAIR_SHARE = 0.2
 FLUSH = 2_000_000
 
 
@@ -43,21 +52,26 @@ def _distinct(t: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> np.ndarray:
-    """Hashes of the terms whose document frequency lies in the band, counted over all documents."""
+    """Hashes of the terms whose document frequency lies in the band, counted over all distinct texts.
+
+    Each of ``n`` copies counts as one ``n``-th, so the texts stay where they
+    are; only the hashes of texts that have copies are sent to all tasks.
+    """
     ship_by_value()
+    ensure_checkpoint_dir(docs.sparkSession)
 
     def merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
         terms, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return terms, np.bincount(at, np.concatenate([p[1] for p in parts]), len(terms)).astype(np.int64)
+        return terms, np.bincount(at, np.concatenate([p[1] for p in parts]), len(terms))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, parts, held = Hasher(), [], 0
         for batch in batches:
             for part in slices(batch, 0):
                 t = Texts(part.column(0))
-                terms, times = np.unique(_distinct(t, hasher(t.data, t.starts, t.ends))[1], return_counts=True)
-                parts.append((terms, times))
-                held += len(terms)
+                doc, terms = _distinct(t, hasher(t.data, t.starts, t.ends))
+                parts.append(merged([(terms, part.column(1).to_numpy()[doc])]))
+                held += len(parts[-1][0])
                 if held > FLUSH:
                     parts = [merged(parts)]
                     held = len(parts[0][0])
@@ -69,17 +83,21 @@ def fit_lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE,
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(times)], names=["term", "n"])
 
     filled = docs.select(F.col(f"`{text}`").cast("string").alias("text")).where("text is not null")
-    total = docs.count()
-    found = filled.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    hashed = filled.withColumn("_hash", F.xxhash64("text"))
+    copies = hashed.groupBy("_hash").agg(F.count("*").alias("_copies")).where("_copies > 1").checkpoint()
+    total = filled.count() - (copies.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0)
+    weighed = hashed.join(F.broadcast(copies), "_hash", "left").select("text", (1 / F.coalesce("_copies", F.lit(1))).alias("weight"))
+    found = weighed.mapInArrow(count, "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n"))
     band = found.where(F.col("n").between(max(2, int(least * total)), max(2, int(most * total)))).select("term")
     return np.sort(band.toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 
 class Fingerprints:
-    """Computes and compares fingerprints: one row of GRADES * SUBSETS short hashes per text, 0 for an empty subset.
+    """Computes and compares fingerprints.
 
-    Texts without a term of the lexicon get a hash of all their terms in the
-    last column, so that they equal only their like.
+    A fingerprint is a row of WIDTH short hashes over the terms in the lexicon,
+    as many over all terms, 0 for an empty subset, and a 1 if the lexicon holds
+    a fair share of the terms.
     """
 
     def __init__(self, lexicon: np.ndarray):
@@ -90,31 +108,34 @@ class Fingerprints:
     def __call__(self, texts: pa.Array) -> np.ndarray:
         t = Texts(texts)
         doc, terms = _distinct(t, self.hasher(t.data, t.starts, t.ends))
-        out = np.zeros((t.count, GRADES * SUBSETS + 1), np.int64)
-        every = np.bincount(doc, (mix(terms) >> np.uint64(34)).astype(float), t.count)
         held = np.flatnonzero(self.maybe[terms >> np.uint64(42)])
         if len(self.lexicon):
             at = np.minimum(np.searchsorted(self.lexicon, terms[held]), len(self.lexicon) - 1)
             held = held[self.lexicon[at] == terms[held]]
-        doc, terms = doc[held], mix(terms[held])
+        every, known = np.bincount(doc, minlength=t.count), np.bincount(doc[held], minlength=t.count)
+        fair = (known > 0) & (known >= FAIR_SHARE * every)
+        return np.column_stack([self._hashes(t.count, doc[held], terms[held]), self._hashes(t.count, doc, terms), fair])
+
+    @staticmethod
+    def _hashes(count: int, doc: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        terms, out = mix(terms), np.zeros((count, WIDTH), np.int64)
         for grade in range(GRADES):
             if grade:
                 thin = (terms >> np.uint64(62 - 2 * grade)) & np.uint64(3) == 0
                 doc, terms = doc[thin], terms[thin]
             subset = (mix(terms + np.uint64(grade + 1)) & np.uint64(SUBSETS - 1)).astype(np.int64)
-            total = np.bincount(doc * SUBSETS + subset, (mix(terms) >> np.uint64(34)).astype(float), t.count * SUBSETS)
-            held = np.bincount(doc * SUBSETS + subset, minlength=t.count * SUBSETS) > 0
+            total = np.bincount(doc * SUBSETS + subset, (mix(terms) >> np.uint64(34)).astype(float), count * SUBSETS)
+            held = np.bincount(doc * SUBSETS + subset, minlength=count * SUBSETS) > 0
             short = np.where(held, total.astype(np.int64) % 65535 + 1, 0)
-            out[:, grade * SUBSETS : (grade + 1) * SUBSETS] = short.reshape(t.count, SUBSETS)
-        bare = ~out.any(axis=1)
-        out[bare, -1] = every[bare].astype(np.int64) + 1
+            out[:, grade * SUBSETS : (grade + 1) * SUBSETS] = short.reshape(count, SUBSETS)
         return out
 
     @staticmethod
     def likeness(one: np.ndarray, two: np.ndarray) -> np.ndarray:
         """Share of equal subsets in the grade that shows most, from 0 to 1; 1 for equal fingerprints."""
         shape = (len(one), GRADES, SUBSETS)
-        a, b = one[:, :-1].reshape(shape), two[:, :-1].reshape(shape)
+        fair = (one[:, -1:] & two[:, -1:]) > 0
+        a, b = (np.where(fair, x[:, :WIDTH], x[:, WIDTH:-1]).reshape(shape) for x in (one, two))
         either = ((a > 0) | (b > 0)).sum(axis=2)
         equal = ((a == b) & (a > 0)).sum(axis=2)
         share = np.where(either >= 4, equal / np.maximum(either, 1), 0).max(axis=1)
@@ -123,7 +144,7 @@ class Fingerprints:
 
     @staticmethod
     def text(row: np.ndarray) -> str:
-        return row[:-1].astype("<u2").tobytes().hex() if not row[-1] else f"terms-{int(row[-1]):x}"
+        return row.astype("<u2").tobytes().hex()
 
 
 def _range_of(column: str, cuts: list[int]) -> Column:
