@@ -146,8 +146,9 @@ def fit_languages(
     or text are left out.
     """
     rows = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("lang"), F.col(text).alias("text"))
-    many = docs.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("lang")).count()
-    # Twice the texts asked for pass this filter, so that the exact pick below sorts only few.
+    many = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
+    # About twice the texts asked for pass this filter, so that the exact pick below sorts only few.
+    # Copies pass or fail together, so only distinct texts count; the slack covers the error of the estimate.
     # The counts, one row per language, go to the texts; the texts stay where they are.
     likely = rows.join(F.broadcast(many), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 2_000_000 * per_language)
     pick = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
