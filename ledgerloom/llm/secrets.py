@@ -3,25 +3,27 @@
 Three patterns find secrets by their form: values assigned to a name like
 ``password``, access keys, and long hexadecimal strings. A battery of tests
 finds the rest. For each remaining run of 20 or more letters, digits, ``+``
-and ``/`` the encoding is inferred from the characters used (hexadecimal,
-base32, alphanumeric, base64), and the run must look like random draws from
+and ``/`` the encoding is inferred from the
+characters used (hexadecimal, base32, alphanumeric, base64), and the run must look like random draws from
 that alphabet in three tests:
 
 * chi-squared: the counts of the characters are even enough;
 * runs: capitals, small letters and digits alternate as often as chance makes them;
 * serial correlation: a character says nothing about the next.
 
-Names and words can pass all three when they are short. So each run also gets
-the odds that ordinary writing changes the kind of character as often, which
-shrink with the length, and the false-discovery control of Benjamini and
-Hochberg sets one limit on these odds for each band of lengths, from the runs
-found in all documents.
+Names and words can pass all three when they are short. So each run that passes
+also gets a likelihood ratio: how much likelier its characters are as draws from
+the inferred encoding than as ordinary writing. It bounds the odds that writing
+looks like this, and the false-discovery control of Benjamini and Hochberg sets
+one limit on these odds for each band of lengths, from the runs found in all
+documents.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -46,6 +48,17 @@ ANY = r"""AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|passwd|secret|token|api_?ke
 
 # Share of characters in ordinary writing that differ in kind from the one before.
 CHANGES_IN_TEXT = 0.1
+# Percent of each letter from a to z in European languages, roughly; rare ones count as one, since names have them.
+LETTERS = (8, 2, 3, 4, 12, 2, 2, 3, 7, 1, 2, 5, 3, 7, 6, 3, 1, 6, 6, 7, 4, 2, 1, 1, 1, 1)
+# Logarithms of the odds in ordinary writing: of a character among those of its kind, and of a kind after another.
+WITHIN_KIND = {chr(first + i): math.log10(x / sum(LETTERS)) for first in (65, 97) for i, x in enumerate(LETTERS)}
+WITHIN_KIND |= dict.fromkeys("0123456789", -1.0) | dict.fromkeys("+/-_", math.log10(1 / 2))
+KIND_SIZES = (10, 26, 26, 2)
+KEEPS_OR_CHANGES = [
+    [math.log10(1 - CHANGES_IN_TEXT if a == b else CHANGES_IN_TEXT * size / (sum(KIND_SIZES) - KIND_SIZES[a])) for b, size in enumerate(KIND_SIZES)] for a in range(4)
+]
+# Hexadecimal in small letters and capitals, base32, alphanumeric, and both forms of base64.
+ENCODINGS = 6
 # Standard deviations by which a random string may miss what a test expects.
 TOLERANCE = 3.5
 # Odds are counted in tenths of a power of ten, up to 10**-40.
@@ -64,15 +77,19 @@ class Limits:
         return score >= self.scores.get(band, LAST + 1)
 
 
+def _alphabet(run: str) -> str:
+    """The characters of the encoding that ``run`` seems to be in."""
+    if not re.search("[^0-9a-f]", run) or not re.search("[^0-9A-F]", run):
+        return "0123456789abcdef" if run.lower() == run else "0123456789ABCDEF"
+    if not re.search("[^A-Z2-7]", run):
+        return "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    marks = "-_" if re.search("[-_]", run) else "+/" if re.search("[+/]", run) else ""
+    return "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789" + marks
+
+
 def looks_random(run: str) -> bool:
     """Whether the battery lets ``run`` pass as random draws from its inferred encoding."""
-    n = len(run)
-    if not re.search("[^0-9a-f]", run) or not re.search("[^0-9A-F]", run):
-        alphabet = "0123456789abcdef" if run.lower() == run else "0123456789ABCDEF"
-    elif not re.search("[^A-Z2-7]", run):
-        alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-    else:
-        alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789" + ("+/" if re.search("[+/]", run) else "")
+    n, alphabet = len(run), _alphabet(run)
     k = len(alphabet)
     chi = k / n * sum(c * c for c in Counter(run).values()) - n
     if chi - (k - 1) > TOLERANCE * math.sqrt(2 * (k - 1) * (1 - 1 / n)):
@@ -98,13 +115,15 @@ def _changes(run: str) -> int:
 
 
 def text_score(run: str) -> int:
-    """How unlikely ordinary writing changes kind as often as ``run``: a bound on the odds, as a power of ten."""
-    n, seen = len(run) - 1, _changes(run)
-    share, usual = seen / n, CHANGES_IN_TEXT
-    if share <= usual:
-        return 0
-    gain = share * math.log(share / usual) + ((1 - share) * math.log((1 - share) / (1 - usual)) if share < 1 else 0.0)
-    return min(LAST, int(STEPS * n * gain / math.log(10)))
+    """How unlikely ordinary writing looks as random as ``run``: a bound on the odds, as a power of ten.
+
+    Writing yields a likelihood ratio of ``x`` or more at odds of at most
+    ``1 / x``, times the number of encodings to choose from. A run that fails the battery gets 0.
+    """
+    kinds = [*map(_kind, run)]
+    written = sum(KEEPS_OR_CHANGES[a][b] + WITHIN_KIND[c] for a, b, c in zip(kinds, kinds[1:], run[1:]))
+    gain = -written - (len(run) - 1) * math.log10(len(_alphabet(run))) - math.log10(ENCODINGS)
+    return min(LAST, int(STEPS * gain)) if gain > 0 and looks_random(run) else 0
 
 
 def _band(run: str) -> int:
@@ -119,10 +138,10 @@ def _known(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _runs(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+def _runs(text: str, known: list[tuple[int, int, int]], pattern: str = RUN) -> list[tuple[int, int]]:
     """Runs long enough to test that touch no known secret."""
     spans, found, at, reach = sorted((a, b) for a, _, b in known), [], 0, 0
-    for m in re.finditer(RUN, text):
+    for m in re.finditer(pattern, text):
         while at < len(spans) and spans[at][0] < m.end():
             reach = max(reach, spans[at][1])
             at += 1
@@ -131,6 +150,11 @@ def _runs(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]
     return found
 
 
+def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Runs to test."""
+    return _runs(text, known)
+
+
 def fit_limits(docs: DataFrame, text: str = "text", false_discoveries: float = 0.01) -> Limits:
     """Limits at which at most ``false_discoveries`` of the discoveries of a band are expected to be false.
 
@@ -144,7 +168,7 @@ def fit_limits(docs: DataFrame, text: str = "text", false_discoveries: float = 0
             out = []
             for hit, value in zip(hits, texts):
                 value = value.as_py() if hit else ""
-                out.append([_band(value[a:b]) * 1000 + text_score(value[a:b]) for a, b in _runs(value, _known(value))] if hit else [])
+                out.append([_band(value[a:b]) * 1000 + text_score(value[a:b]) for a, b in _candidates(value, _known(value))] if hit else [])
             return [out]
 
         return compute
@@ -165,7 +189,14 @@ def fit_limits(docs: DataFrame, text: str = "text", false_discoveries: float = 0
 
 def _search(text: str, limits: Limits) -> list[tuple[int, int, int]]:
     known = _known(text)
-    runs = [(a, 3, b) for a, b in _runs(text, known) if limits.admit(_band(text[a:b]), text_score(text[a:b])) and looks_random(text[a:b])]
+    runs: list[tuple[int, int, int]] = []
+    # Of runs that overlap, the longest stays.
+    for a, b in sorted(_candidates(text, known), key=lambda r: r[0] - r[1]):
+        at = bisect(runs, (a, 3, b))
+        if (at and runs[at - 1][2] > a) or (at < len(runs) and runs[at][0] < b):
+            continue
+        if limits.admit(_band(text[a:b]), text_score(text[a:b])):
+            runs.insert(at, (a, 3, b))
     return sorted(known + runs)
 
 
