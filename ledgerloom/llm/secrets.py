@@ -3,8 +3,8 @@
 Three patterns find secrets by their form: values assigned to a name like
 ``password``, access keys, and long hexadecimal strings. A battery of tests
 finds the rest. For each remaining run of 20 or more letters, digits, ``+``
-and ``/`` the encoding is inferred from the
-characters used (hexadecimal, base32, alphanumeric, base64), and the run must look like random draws from
+and ``/``, or letters, digits, ``-`` and ``_``, the encoding is inferred from the
+characters used (hexadecimal, base32, alphanumeric, base64, URL-safe base64), and the run must look like random draws from
 that alphabet in three tests:
 
 * chi-squared: the counts of the characters are even enough;
@@ -43,8 +43,9 @@ PATTERNS = {
     "hex": (r"[0-9a-f]+", 0, 32),
 }
 RUN = r"[A-Za-z0-9+/]{20,}"
+URL_SAFE_RUN = r"[A-Za-z0-9_-]{20,}"
 # Texts without a match of this hold nothing to look at closer.
-ANY = r"""AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|""" + RUN
+ANY = r"""AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|""" + f"{RUN}|{URL_SAFE_RUN}"
 
 # Share of characters in ordinary writing that differ in kind from the one before.
 CHANGES_IN_TEXT = 0.1
@@ -151,8 +152,8 @@ def _runs(text: str, known: list[tuple[int, int, int]], pattern: str = RUN) -> l
 
 
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Runs to test."""
-    return _runs(text, known)
+    """Runs to test, in either form of base64; those without a mark of the URL-safe form are in the first."""
+    return _runs(text, known) + [(a, b) for a, b in _runs(text, known, URL_SAFE_RUN) if re.search("[-_]", text[a:b])]
 
 
 def fit_limits(docs: DataFrame, text: str = "text", false_discoveries: float = 0.01) -> Limits:
@@ -164,7 +165,7 @@ def fit_limits(docs: DataFrame, text: str = "text", false_discoveries: float = 0
 
     def make():
         def compute(texts):
-            hits = pc.match_substring_regex(texts, RUN).to_pylist()
+            hits = pc.match_substring_regex(texts, f"{RUN}|{URL_SAFE_RUN}").to_pylist()
             out = []
             for hit, value in zip(hits, texts):
                 value = value.as_py() if hit else ""
