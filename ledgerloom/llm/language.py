@@ -30,6 +30,8 @@ STRETCH = 32
 UNKNOWN = 1e-8
 START = "▁"
 SLOTS = 20
+# In natural logarithms a letter.
+LEAST_DISTANCE = 2.5
 
 
 def vocabulary(name: str = "piece_bpe_32k.model", folder: str | None = None) -> list[str]:
@@ -136,6 +138,18 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}]+", " ")), " ")
 
 
+def _sample(docs: DataFrame, text: str, label: str, per_language: int) -> DataFrame:
+    """Up to ``per_language`` distinct texts of each label, as ``(lang, text)``."""
+    rows = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("lang"), F.col(text).alias("text"))
+    many = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
+    # About twice the texts asked for pass this filter, so that the exact pick below sorts only few.
+    # Copies pass or fail together, so only distinct texts count; the slack covers the error of the estimate.
+    # The counts, one row per language, go to the texts; the texts stay where they are.
+    likely = rows.join(F.broadcast(many), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 2_000_000 * per_language)
+    pick = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    return likely.select("lang", "text").distinct().withColumn("_n", pick).where(F.col("_n") <= per_language)
+
+
 def fit_languages(
     docs: DataFrame, pieces: list[str], text: str = "text", label: str = "lang", per_language: int = 1000, words: int = 20_000, rounds: int = 4
 ) -> LanguageModel:
@@ -145,14 +159,7 @@ def fit_languages(
     hash, and of these the ``words`` most frequent words. Rows without label
     or text are left out.
     """
-    rows = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("lang"), F.col(text).alias("text"))
-    many = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
-    # About twice the texts asked for pass this filter, so that the exact pick below sorts only few.
-    # Copies pass or fail together, so only distinct texts count; the slack covers the error of the estimate.
-    # The counts, one row per language, go to the texts; the texts stay where they are.
-    likely = rows.join(F.broadcast(many), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 2_000_000 * per_language)
-    pick = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = likely.select("lang", "text").distinct().withColumn("_n", pick).where(F.col("_n") <= per_language)
+    sample = _sample(docs, text, label, per_language)
     counted = sample.select("lang", F.explode(_words(F.col("text"))).alias("word")).where("word <> ''").groupBy("lang", "word").count()
     top = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     table = counted.withColumn("_n", top).where(F.col("_n") <= words).select("lang", "word", "count").toPandas()
@@ -168,8 +175,21 @@ def fit_languages(
     return LanguageModel(languages, pieces, np.array(odds).T if odds else np.zeros((len(pieces) + 1, 0)))
 
 
+def least_likelihoods(docs: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang", per_language: int = 1000) -> dict[str, float]:
+    """For each language, the ``per_letter`` below which a text is in none of those learned.
+
+    The limit lies three times as far below the median of the labelled texts as
+    the lowest hundredth of them, and at least ``LEAST_DISTANCE``, so that odd but clean texts stay.
+    """
+    scored = predict_language(_sample(docs, text, label, per_language), model, keep=["lang"]).where("lang = lang_pred")
+    found = scored.groupBy("lang").agg(F.percentile("per_letter", F.array(F.lit(0.01), F.lit(0.5))).alias("at")).collect()
+    return {r["lang"]: r["at"][1] - max(LEAST_DISTANCE, 3 * (r["at"][1] - r["at"][0])) for r in found}
+
+
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the probability of that language among those learned.
+    """Add ``lang_pred``, ``score``, the probability of that language among those learned, and ``per_letter``.
+
+    The last is the logarithm of the text's likelihood in that language, a letter.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if the model has learned no language.
@@ -187,7 +207,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
             parts = [[w[i : i + STRETCH] for i in range(0, len(w), STRETCH)] for w in words]
             flat = [p for x in parts for p in x]
             if not flat or not model.languages:
-                return [["und"] * len(texts), [0.0] * len(texts)]
+                return [["und"] * len(texts), [0.0] * len(texts), [0.0] * len(texts)]
             owner = np.repeat(np.arange(len(words)), [len(x) for x in parts])
             scored, index = lattice.score(flat, model.odds), coded.indices.to_numpy()
             total = np.zeros((len(texts), len(model.languages)))
@@ -195,10 +215,11 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
                 by_word = np.bincount(owner, scored[:, k], len(words))
                 total[:, k] = np.bincount(text_of, by_word[index], len(texts))
             filled = np.bincount(text_of, np.array([bool(w) for w in words])[index], len(texts)) > 0
+            letters = np.bincount(text_of, np.array([len(w) + 1 for w in words])[index], len(texts))
             best = total.argmax(axis=1)
             sure = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            return [pa.array(names[np.where(filled, best, len(names) - 1)].tolist()), np.where(filled, sure, 0.0)]
+            return [pa.array(names[np.where(filled, best, len(names) - 1)].tolist()), np.where(filled, sure, 0.0), np.where(filled, total.max(axis=1) / np.maximum(letters, 1), 0.0)]
 
         return compute
 
-    return annotate(docs, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())], make, text, keep)
+    return annotate(docs, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("per_letter", T.DoubleType())], make, text, keep)

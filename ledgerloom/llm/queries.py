@@ -79,7 +79,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones."""
     docs = _read(spark, root, "documents").withColumn("held_out", fold_of("doc_id", 5) == 0)
     model = fit_languages(docs.where(~F.col("held_out")), vocabulary())
-    return predict_language(docs, model, keep=["doc_id", "held_out"])
+    return predict_language(docs, model, keep=["doc_id", "held_out"]).drop("per_letter")
 
 
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
