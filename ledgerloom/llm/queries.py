@@ -16,6 +16,7 @@ from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import fit_quality, score_quality
 from ledgerloom.llm.repetition import judge_repetition
 from ledgerloom.llm.secrets import KINDS, find_secrets, fit_limits
+from ledgerloom.llm.simhash import near_duplicates
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.tokens import tokenizer_file
 from ledgerloom.llm.urls import judge_urls
@@ -103,3 +104,8 @@ def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(_read(spark, root, "documents"), Similarity(width=3, percent=90, rows=8))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash over four-word shingles differs in up to four bits."""
+    return near_duplicates(_read(spark, root, "documents"), distance=4, width=4)
