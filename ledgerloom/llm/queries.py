@@ -15,6 +15,7 @@ from ledgerloom.llm.language import fit_languages, predict_language, vocabulary
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import fit_quality, score_quality
 from ledgerloom.llm.repetition import judge_repetition
+from ledgerloom.llm.search import search, write_index
 from ledgerloom.llm.secrets import KINDS, find_secrets, fit_limits
 from ledgerloom.llm.simhash import near_duplicates
 from ledgerloom.llm.token_files import read_token_files, write_token_files
@@ -109,3 +110,10 @@ def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash over four-word shingles differs in up to four bits."""
     return near_duplicates(_read(spark, root, "documents"), distance=4, width=4)
+
+
+def passage_search(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that answer each benchmark item best."""
+    folder = run_dir(spark, "search-index")
+    write_index(_read(spark, root, "documents"), folder)
+    return search(spark, folder, _read(spark, root, "benchmark"))

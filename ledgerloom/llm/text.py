@@ -79,14 +79,18 @@ def _table(characters: bytes) -> np.ndarray:
     return found
 
 
+WORD_BYTES = ~_table(b" \t\n\v\f\r")
+
+
 class Texts:
     """A run of texts as one byte array, with its words as byte ranges.
 
-    Words are maximal runs of characters other than space and the control
-    characters 9 to 13; they never cross from one text into the next.
+    Words are maximal runs of bytes that ``solid`` flags, by default those of
+    characters other than space and the control characters 9 to 13; they never
+    cross from one text into the next.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, solid: np.ndarray = WORD_BYTES):
         if pa.types.is_large_string(texts.type):
             texts = texts.cast(pa.string())
         self.count = len(texts)
@@ -95,7 +99,7 @@ class Texts:
         whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         self.data = whole[offsets[0] : offsets[-1]]
         self.bounds = offsets - offsets[0]
-        solid = ~_table(b" \t\n\v\f\r")[self.data]
+        solid = solid[self.data]
         before = np.zeros(len(solid), bool)
         before[1:] = solid[:-1]
         inner = self.bounds[(self.bounds < len(solid))]
