@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bpe import encode_documents, token_digests
+from ledgerloom.llm.divergence import source_divergence
 from ledgerloom.llm.fingerprint import fingerprint_edits, fit_lexicon
 from ledgerloom.llm.jaccard import Similarity, near_duplicate_groups
 from ledgerloom.llm.language import fit_languages, predict_language, vocabulary
@@ -117,3 +118,8 @@ def passage_search(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "search-index")
     write_index(_read(spark, root, "documents"), folder)
     return search(spark, folder, _read(spark, root, "benchmark"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set them apart."""
+    return source_divergence(_read(spark, root, "documents"))
