@@ -120,7 +120,8 @@ def _counts(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([same(name), terms, same(source), pa.array(n.values(), pa.int64()), pa.array([held[t] for t in n], pa.int64())], names=["lang", "term", "source", "n", "docs"])
 
     made = collapsed.mapInArrow(count, "lang string, term string, source string, n long, docs long")
-    return made.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # The tasks have combined their counts already, and dealt by term they meet once for this sum and the next.
+    return made.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _pairs(groups: DataFrame, found: DataFrame) -> DataFrame:
