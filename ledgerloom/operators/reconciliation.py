@@ -217,6 +217,7 @@ def customer_balance_drift(journal: DataFrame, balances: DataFrame, accounts: Da
 
     The per-account comparison of the snapshot rebuild, rolled up so that
     operations can see which customers' positions are off and by how much.
+    Accounts that the account table doesn't know add up under null.
     """
     ledger = journal.groupBy("account_id").agg(money_sum(signed_amount()).alias("_j"))
     both = balances.select("account_id", F.col("balance").alias("_s")).join(ledger, "account_id", "full_outer")
@@ -224,6 +225,6 @@ def customer_balance_drift(journal: DataFrame, balances: DataFrame, accounts: Da
         "account_id", (F.coalesce("_s", F.lit(0)) - F.coalesce("_j", F.lit(0))).alias("_d")
     ).where(F.col("_d") != 0)
     owners = accounts.select(F.col("id").alias("account_id"), "customer_id", "currency")
-    return diff.join(owners, "account_id", "inner").groupBy("customer_id", "currency").agg(
+    return diff.join(owners, "account_id", "left").groupBy("customer_id", "currency").agg(
         F.count(F.lit(1)).alias("drifted_accounts"), as_money(F.sum("_d")).alias("drift")
     )

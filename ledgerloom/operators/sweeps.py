@@ -49,14 +49,15 @@ def expire_holds(orders: DataFrame, as_of: str, ttl_hours: int = 24) -> DataFram
 
 class CreditFloorFolder(Folder):
     """Credits to one floored account in order; a credit that would take the
-    account below 0 is refused and leaves the balance unchanged."""
+    account below 0 is refused and leaves the balance unchanged. A credit of 0
+    moves nothing and is never refused for funds."""
 
     def start(self, key, row):
         self.balance = row["_opening"] if row["_opening"] is not None else Decimal(0)
 
     def step(self, row):
         reason = row["_account_reason"]
-        if reason is None:
+        if reason is None and row["_credit"] > 0:
             after = self.balance - row["_credit"]
             if after < 0:
                 reason = "INSUFFICIENT_FUNDS"
@@ -95,37 +96,61 @@ def _with_opening(df: DataFrame, balances: DataFrame, id_col: str) -> DataFrame:
     return df.join(snap, id_col, "left")
 
 
+def _with_key(rows: DataFrame, postings: DataFrame, event_type: str, reference: str, amount: str) -> DataFrame:
+    """Add ``_credit``, the amount still to be moved, and ``_collision``.
+
+    A key that the ledger has accepted for the same event moves no money
+    again. One that it has accepted for something else is a collision.
+    """
+    held = postings.select("idempotency_key", F.col("event_type").alias("_type"), F.col("reference_id").alias("_ref"), F.lit(True).alias("_held"))
+    same = F.col("_type").eqNullSafe(F.lit(event_type)) & F.col("_ref").eqNullSafe(F.col(reference))
+    return rows.join(held, "idempotency_key", "left").withColumns({
+        "_credit": F.when(F.col("_held"), F.lit(0)).otherwise(F.col(amount)).cast("decimal(20,8)"),
+        "_collision": F.when(F.col("_held") & ~same, F.lit("IDEMPOTENCY_COLLISION")),
+    }).drop("_type", "_ref", "_held")
+
+
 def timeout_withdrawals(
-    withdrawals: DataFrame, accounts: DataFrame, balances: DataFrame, as_of: str, ttl_hours: int = 48
+    withdrawals: DataFrame, accounts: DataFrame, balances: DataFrame, postings: DataFrame, as_of: str, ttl_hours: int = 48
 ) -> DataFrame:
     """Reverse withdrawals PENDING since before ``as_of - ttl`` back to settled cash.
 
     Account checks are joins (settled account first, then pending); the
     funds check needs the order of reversals on each pending account, so
     it is a fold keyed by that account, oldest first. A refused reversal
-    stays PENDING with its reason and later ones continue.
+    stays PENDING with its reason and later ones continue. One that the ledger
+    has posted before only changes the status; ``moved`` is what is posted now.
     """
     due = withdrawals.where((F.col("status") == "PENDING") & (F.col("pending_since") < _cutoff(as_of, ttl_hours)))
     j = _with_status(due, accounts, "settled_cash_account_id", "_s_status")
     j = _with_status(j, accounts, "settlement_pending_account_id", "_p_status")
     j = _with_opening(j, balances, "settlement_pending_account_id")
-    rows = j.withColumn("_account_reason", _account_reason("_s_status", "_p_status")).withColumn("_credit", F.col("amount"))
+    j = _with_key(j.withColumn("idempotency_key", F.concat(F.lit("WITHDRAWAL_TIMEOUT-"), F.col("id"))), postings, "WITHDRAWAL_TIMEOUT", "id", "amount")
+    rows = j.withColumn("_account_reason", F.coalesce(_account_reason("_s_status", "_p_status"), "_collision"))
     out = apply_credits(rows, "settlement_pending_account_id", ["pending_since", "id"])
     return out.select(
         "id", "customer_id", "amount", "currency", "pending_since",
-        F.concat(F.lit("WITHDRAWAL_TIMEOUT-"), F.col("id")).alias("idempotency_key"),
+        "idempotency_key",
         F.when(F.col("reason").isNull(), "TIMED_OUT").otherwise("PENDING").alias("new_status"), "reason",
-        "settled_cash_account_id", "settlement_pending_account_id", "brokerage_omnibus_account_id",
+        "settled_cash_account_id", "settlement_pending_account_id", "brokerage_omnibus_account_id", F.col("_credit").alias("moved"),
     )
 
 
-def release_expired(expired: DataFrame, accounts: DataFrame, balances: DataFrame) -> DataFrame:
-    """Apply expiry cancels: DEBIT settled, CREDIT reserved, oldest first per reserved account."""
+def release_expired(expired: DataFrame, accounts: DataFrame, balances: DataFrame, postings: DataFrame) -> DataFrame:
+    """Apply expiry cancels: DEBIT settled, CREDIT reserved, oldest first per reserved account.
+
+    As for a cancel from the feed, a release that the ledger has posted before
+    is a DUPLICATE, which closes the order and moves no money; ``moved`` is what
+    is posted now.
+    """
     j = _with_status(expired, accounts, "settled_cash_account_id", "_s_status")
     j = _with_status(j, accounts, "reserved_cash_account_id", "_r_status")
     j = _with_opening(j, balances, "reserved_cash_account_id")
-    rows = j.withColumn("_account_reason", _account_reason("_s_status", "_r_status")).withColumn("_credit", F.col("release_amount"))
+    j = _with_key(j, postings, "ORDER_CANCELLED", "reference_id", "release_amount")
+    rows = j.withColumn("_account_reason", F.coalesce(_account_reason("_s_status", "_r_status"), "_collision"))
     out = apply_credits(rows, "reserved_cash_account_id", ["expiry_rank"])
-    return out.withColumn("outcome", F.when(F.col("reason").isNull(), "APPLIED").otherwise("REJECTED")).drop(
-        "_s_status", "_r_status", "_opening", "_account_reason", "_credit"
+    repeated = (F.col("_credit") == 0) & (F.col("release_amount") > 0)
+    outcome = F.when(F.col("reason").isNotNull(), "REJECTED").when(repeated, "DUPLICATE").otherwise("APPLIED")
+    return out.withColumn("outcome", outcome).withColumnRenamed("_credit", "moved").drop(
+        "_s_status", "_r_status", "_opening", "_account_reason", "_collision"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import journal as jr
 from ledgerloom.operators import posting as po
 from ledgerloom.session import ensure_checkpoint_dir, job_dir
-from ledgerloom.sources.sinks import append_journal, attempt_id, materialize, write_table
+from ledgerloom.sources.sinks import append_postings, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
 
@@ -106,7 +106,7 @@ def post_command_batch(spark: SparkSession, root: str) -> DataFrame:
     )
     legs = materialize(spark, po.journal_from_outcomes(commands, outcomes), out + "/legs")
     processed_until = commands.agg(F.max("processed_at").cast("string")).first()[0]
-    append_journal(legs, out + "/journal", attempt_id("posting-batch", legs))
+    append_postings(legs, out + "/journal", "posting-batch")
     write_table(t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
     write_table(jr.apply_legs(t.account_balances, legs, processed_until).drop("legs_applied"), out + "/account_balances")
     return outcomes

@@ -10,13 +10,14 @@ from ledgerloom import schemas
 from ledgerloom.functions.columns import run_uuid
 from ledgerloom.operators import reconciliation as rec
 from ledgerloom.session import job_dir
-from ledgerloom.sources.sinks import log_run, materialize, write_table
+from ledgerloom.sources.sinks import log_run, materialize, read_if_there, write_table
 from ledgerloom.sources.tables import Tables
 
 # The run instant: the end of the stored ledger.
 AS_OF = "2026-12-01T00:00:00Z"
 STATEMENT_DAY = "2026-12-01"
 MESSAGE_LIMIT = 2000
+MERGED = "run_id string"
 
 
 def snapshot_mismatches(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +49,7 @@ def upsert_issues(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     run_id = _run_id("PERIODIC", AS_OF)
     merged = rec.upsert_issues(t.reconciliation_issues, _periodic_found(t), run_id, AS_OF)
-    stored = materialize(spark, merged, job_dir(spark, "reconciliation_issues", root))
+    stored = materialize(spark, merged, job_dir(spark, "upsert_issues", root))
     return stored.where(F.col("issue_fingerprint").isNotNull()).select(
         "issue_type", "issue_fingerprint", "severity", "account_id", "reference_id",
         "first_seen_at", "last_seen_at", "occurrence_count", "resolved",
@@ -68,6 +69,28 @@ def _log_run(spark: SparkSession, root: str, as_of: str, run_type: str, status:
     log_run(df, job_dir(spark, "reconciliation_runs", root))
 
 
+def stored_issues(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """The issue table as all runs have left it, and how many runs were merged into it."""
+    store = job_dir(spark, "reconciliation_issues", root)
+    merged = read_if_there(spark, store + "/merged", MERGED).count()
+    issues = Tables(spark, root).reconciliation_issues
+    return (spark.read.schema(issues.schema).parquet(f"{store}/{merged % 2}") if merged else issues), merged
+
+
+def _merge_issues(spark: SparkSession, root: str, found: DataFrame, run_id: str, as_of: str) -> None:
+    """Merge what a run found into the issue table that all runs share; a repeated run counts once.
+
+    The table is written beside the one it is made from, and becomes the
+    current one when the run is noted as merged.
+    """
+    store = job_dir(spark, "reconciliation_issues", root)
+    if not read_if_there(spark, store + "/merged", MERGED).where(F.col("run_id") == run_id).isEmpty():
+        return
+    issues, merged = stored_issues(spark, root)
+    write_table(rec.upsert_issues(issues, found, run_id, as_of), f"{store}/{(merged + 1) % 2}")
+    spark.createDataFrame([(run_id,)], MERGED).coalesce(1).write.mode("append").parquet(store + "/merged")
+
+
 def periodic_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Detect snapshot mismatches and invariant breaks, merge them, log the run.
 
@@ -78,8 +101,7 @@ def periodic_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF)
     out = job_dir(spark, "periodic_reconciliation", root)
     try:
         found = materialize(spark, _periodic_found(t, as_of), out + "/found")
-        merged = rec.upsert_issues(t.reconciliation_issues, found, _run_id("PERIODIC", as_of), as_of)
-        write_table(merged, job_dir(spark, "reconciliation_issues", root))
+        _merge_issues(spark, root, found, _run_id("PERIODIC", as_of), as_of)
         counts = found.groupBy("issue_type").count().collect()
         by_type = {r["issue_type"]: r["count"] for r in counts}
         _log_run(spark, root, as_of, "PERIODIC", "DONE", by_type.get("SNAPSHOT_MISMATCH", 0), by_type.get("JOURNAL_INVARIANT", 0), None)
@@ -95,8 +117,7 @@ def daily_bank_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF
     out = job_dir(spark, "daily_bank_reconciliation", root)
     try:
         found = materialize(spark, rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, as_of[:10]), out + "/found")
-        merged = rec.upsert_issues(t.reconciliation_issues, rec.found_from_bank(found), _run_id("BANK_DAILY", as_of), as_of)
-        write_table(merged, job_dir(spark, "reconciliation_issues_bank", root))
+        _merge_issues(spark, root, rec.found_from_bank(found), _run_id("BANK_DAILY", as_of), as_of)
         _log_run(spark, root, as_of, "BANK_DAILY", "DONE", found.count(), 0, None)
     except Exception as exc:
         _log_run(spark, root, as_of, "BANK_DAILY", "FAILED", 0, 0, str(exc))

@@ -14,7 +14,7 @@ from ledgerloom.operators import journal as jr
 from ledgerloom.operators import lifecycle as lc
 from ledgerloom.plans.feed import classified_feed, feed_commands
 from ledgerloom.session import job_dir
-from ledgerloom.sources.sinks import append_journal, attempt_id, materialize, write_table
+from ledgerloom.sources.sinks import append_postings, materialize, write_table
 from ledgerloom.sources.tables import Tables
 
 OUTCOME_COLUMNS = [
@@ -87,7 +87,7 @@ def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, out: str
     top = t.journal_entries.agg(F.max("seq")).first()[0]
     legs = materialize(spark, lc.journal_of(result, 0 if top is None else int(top) + 1), out + "/legs")
     processed_until = result.agg(F.max("record_time").cast("string")).first()[0]
-    append_journal(legs, out + "/journal", attempt_id("feed-replay", legs))
+    append_postings(legs, out + "/journal", "feed-replay")
     left = {
         "ledger_postings": t.ledger_postings.unionByName(jr.accepted_keys(legs)),
         "account_balances": jr.apply_legs(t.account_balances, legs, processed_until).drop("legs_applied"),

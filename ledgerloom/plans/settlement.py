@@ -14,11 +14,12 @@ from ledgerloom.operators import reconciliation as rec
 from ledgerloom.operators import settlement as st
 from ledgerloom.operators.prefix import global_rank
 from ledgerloom.session import job_dir
-from ledgerloom.sources.sinks import append_journal, attempt_id, log_run, materialize, write_table
+from ledgerloom.sources.sinks import append_postings, log_run, materialize
 from ledgerloom.sources.tables import Tables
 
 SETTLEMENT_DATE = "2026-12-01"
 PLAN_FIRST_DATE = "2026-10-01"
+MESSAGE_LIMIT = 2000
 RECOVERED = """
     batch_id string, settlement_date date, status string, candidates long, posted long, already_posted long,
     skipped long, not_processed long, failed_entry_id string
@@ -95,8 +96,30 @@ def settle_trade_date(spark: SparkSession, root: str, settlement_date: str = SET
     return settle_on(spark, t, settlement_date, out)[0]
 
 
+def _log_batch(spark: SparkSession, settlement_date: str, processed: int, error: str | None, out: str) -> DataFrame:
+    """Write the batch's row of the batch log and of the run log, and return the first."""
+    batch_id, status = st.batch_id_for(settlement_date), "DONE" if error is None else "FAILED"
+    started = F.lit(settlement_date + "T00:15:00Z").cast("timestamp")
+    batch = spark.createDataFrame([(batch_id, None, status, processed, None, None, error)], schemas.SETTLEMENT_BATCHES)
+    batch = batch.withColumns({"settlement_date": F.lit(settlement_date).cast("date"), "started_at": started, "finished_at": F.current_timestamp()})
+    run = spark.createDataFrame([(batch_id, "SETTLEMENT", status, None, None, 0, 0, error)], schemas.RECONCILIATION_RUNS)
+    log_run(run.withColumns({"started_at": started, "finished_at": F.current_timestamp()}), out + "/reconciliation_runs")
+    return materialize(spark, batch, out + "/settlement_batch")
+
+
 def settle_on(spark: SparkSession, t: Tables, settlement_date: str, out: str) -> tuple[DataFrame, Tables]:
-    """Run one unfinished batch on the ledger ``t``: its outcomes, and the ledger it leaves."""
+    """Run one unfinished batch on the ledger ``t``: its outcomes, and the ledger it leaves.
+
+    An error of any kind leaves the batch and its run FAILED in the logs.
+    """
+    try:
+        return _settle(spark, t, settlement_date, out)
+    except Exception as error:
+        _log_batch(spark, settlement_date, 0, str(error)[:MESSAGE_LIMIT], out)
+        raise
+
+
+def _settle(spark: SparkSession, t: Tables, settlement_date: str, out: str) -> tuple[DataFrame, Tables]:
     batch_id = st.batch_id_for(settlement_date)
     candidates = materialize(spark, _candidates(t, settlement_date), out + "/candidates")
     outcomes = materialize(spark, st.settle_walk(candidates, t.accounts, t.account_balances, t.ledger_postings, batch_id, False), out + "/outcomes")
@@ -107,28 +130,21 @@ def settle_on(spark: SparkSession, t: Tables, settlement_date: str, out: str) ->
     postings = global_rank(postings, [F.col("journal_entry_id")], "_rank").withColumn("seq", F.lit(base) + F.col("_rank"))
     created = settlement_date + "T00:15:00Z"
     legs = materialize(spark, jr.two_leg_journal(postings, created), out + "/legs")
-    append_journal(legs, out + "/journal", attempt_id(batch_id, legs))
+    append_postings(legs, out + "/journal", batch_id)
     keys = materialize(spark, t.ledger_postings.unionByName(jr.accepted_keys(legs)), out + "/ledger_postings")
     balances = materialize(spark, jr.apply_legs(t.account_balances, legs, created).drop("legs_applied"), out + "/account_balances")
     failed = outcomes.where(F.col("outcome") == "FAILED").count() > 0
     processed = outcomes.where(F.col("outcome").isin("POSTED", "SKIPPED_MISSING_ACCOUNT", "ALREADY_POSTED")).count()
-    batch = spark.createDataFrame(
-        [(batch_id, None, "FAILED" if failed else "DONE", processed, None, None, "settlement posting refused" if failed else None)],
-        schemas.SETTLEMENT_BATCHES,
-    ).withColumn("settlement_date", F.lit(settlement_date).cast("date")).withColumn(
-        "started_at", F.lit(created).cast("timestamp")
-    ).withColumn("finished_at", F.current_timestamp())
-    write_table(batch, out + "/settlement_batch")
     found = _skipped_issues(
         st.settlement_missing_accounts(candidates), st.settlement_open_orders(t.journal_entries, t.order_states, settlement_date)
     )
     issues = materialize(spark, rec.upsert_issues(t.reconciliation_issues, found, batch_id, created), out + "/reconciliation_issues")
-    run = spark.createDataFrame(
-        [(batch_id, "SETTLEMENT", "FAILED" if failed else "DONE", None, None, 0, 0, None)], schemas.RECONCILIATION_RUNS
-    ).withColumn("started_at", F.lit(created).cast("timestamp")).withColumn("finished_at", F.current_timestamp())
-    log_run(run, out + "/reconciliation_runs")
+    batch = _log_batch(spark, settlement_date, processed, "settlement posting refused" if failed else None, out)
+    batches = t.settlement_batches.where(F.col("batch_id") != batch_id).unionByName(batch)
     journal = jr.with_legs(t.journal_entries, legs)
-    return outcomes, t.having(journal_entries=journal, ledger_postings=keys, account_balances=balances, reconciliation_issues=issues)
+    return outcomes, t.having(
+        journal_entries=journal, ledger_postings=keys, account_balances=balances, reconciliation_issues=issues, settlement_batches=batches
+    )
 
 
 def recover_settlement_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -139,10 +155,13 @@ def recover_settlement_batches(spark: SparkSession, root: str) -> DataFrame:
     keeps what it posted, and the next one still runs. Returns one row per
     batch with its final status and how many fills came to which end.
     """
-    t = Tables(spark, root)
-    out = job_dir(spark, "recover_settlement_batches", root)
+    return recover_on(spark, Tables(spark, root), job_dir(spark, "recover_settlement_batches", root))[0]
+
+
+def recover_on(spark: SparkSession, t: Tables, out: str) -> tuple[DataFrame, Tables]:
+    """Take up the open batches of the ledger ``t``: one row per batch, and the ledger they leave."""
     # One row per day with an open batch.
-    days = settlement_run_plan(spark, root).where("action = 'RESUME'").orderBy("settlement_date").select(F.col("settlement_date").cast("string")).collect()
+    days = st.settlement_run_plan(t.settlement_batches, PLAN_FIRST_DATE, SETTLEMENT_DATE).where("action = 'RESUME'").orderBy("settlement_date").select(F.col("settlement_date").cast("string")).collect()
     results = []
     for (day,) in days:
         outcomes, t = settle_on(spark, t, day, f"{out}/{day}")
@@ -154,7 +173,7 @@ def recover_settlement_batches(spark: SparkSession, root: str) -> DataFrame:
             count("POSTED").alias("posted"), count("ALREADY_POSTED").alias("already_posted"),
             count("SKIPPED_MISSING_ACCOUNT").alias("skipped"), count("NOT_PROCESSED").alias("not_processed"), failed.alias("failed_entry_id"),
         ))
-    return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame([], RECOVERED)
+    return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame([], RECOVERED), t
 
 
 def settlement_stop_list(spark: SparkSession, root: str) -> DataFrame:

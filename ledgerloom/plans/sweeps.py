@@ -9,7 +9,7 @@ from ledgerloom.operators import journal as jr
 from ledgerloom.operators import sweeps
 from ledgerloom.operators.prefix import global_rank
 from ledgerloom.session import job_dir
-from ledgerloom.sources.sinks import append_journal, attempt_id, materialize
+from ledgerloom.sources.sinks import append_postings, materialize
 from ledgerloom.sources.tables import Tables
 
 AS_OF = "2026-12-01T00:00:00Z"
@@ -41,20 +41,18 @@ def expire_order_holds(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
 def expire_on(spark: SparkSession, t: Tables, as_of: str, out: str) -> tuple[DataFrame, Tables]:
     """Expire holds of the ledger ``t``: the expired orders, and the ledger this leaves, written under ``out``."""
     expired = materialize(spark, sweeps.expire_holds(t.order_states, as_of, 24), out + "/selected")
-    # A release whose key the ledger has accepted before is done already.
-    fresh = expired.join(t.ledger_postings.select("idempotency_key"), "idempotency_key", "left_anti")
-    outcomes = materialize(spark, sweeps.release_expired(fresh, t.accounts, t.account_balances), out + "/outcomes")
+    outcomes = materialize(spark, sweeps.release_expired(expired, t.accounts, t.account_balances, t.ledger_postings), out + "/outcomes")
     base = _next_seq(t.journal_entries)
-    applied = outcomes.where(F.col("outcome") == "APPLIED").select(
+    applied = outcomes.where((F.col("outcome") == "APPLIED") & (F.col("moved") > 0)).select(
         "idempotency_key", F.lit("ORDER_CANCELLED").alias("event_type"), "reference_id",
         F.lit(as_of[:10]).cast("date").alias("effective_date"),
         F.col("settled_cash_account_id").alias("debit_account_id"), F.col("reserved_cash_account_id").alias("credit_account_id"),
-        F.col("release_amount").alias("amount"), "currency", (F.lit(base) + F.col("expiry_rank")).alias("seq"),
+        F.col("moved").alias("amount"), "currency", (F.lit(base) + F.col("expiry_rank")).alias("seq"),
     )
     legs = materialize(spark, jr.two_leg_journal(applied, as_of), out + "/legs")
-    append_journal(legs, out + "/journal", attempt_id("hold-expiry-" + as_of[:10], legs))
+    append_postings(legs, out + "/journal", "hold-expiry-" + as_of[:10])
     left = _posted(spark, t, legs, as_of, out)
-    cancelled = outcomes.where(F.col("outcome") == "APPLIED").select("reference_id", F.lit(True).alias("_done"))
+    cancelled = outcomes.where(F.col("outcome") != "REJECTED").select("reference_id", F.lit(True).alias("_done"))
     orders = t.order_states.join(cancelled, "reference_id", "left").withColumn(
         "state", F.when(F.col("_done"), F.lit("CANCELLED")).otherwise(F.col("state"))
     ).withColumn("updated_at", F.when(F.col("_done"), F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))).drop("_done")
@@ -77,9 +75,9 @@ def time_out_withdrawals(spark: SparkSession, root: str, as_of: str = AS_OF) ->
 
 def time_out_on(spark: SparkSession, t: Tables, as_of: str, out: str) -> tuple[DataFrame, Tables]:
     """Time out withdrawals of the ledger ``t``: what became of each, and the ledger this leaves, written under ``out``."""
-    result = materialize(spark, sweeps.timeout_withdrawals(t.withdrawal_requests, t.accounts, t.account_balances, as_of, 48), out + "/outcomes")
+    result = materialize(spark, sweeps.timeout_withdrawals(t.withdrawal_requests, t.accounts, t.account_balances, t.ledger_postings, as_of, 48), out + "/outcomes")
     base = _next_seq(t.journal_entries)
-    ok = global_rank(result.where(F.col("new_status") == "TIMED_OUT"), [F.col("pending_since"), F.col("id")], "_rank")
+    ok = global_rank(result.where((F.col("new_status") == "TIMED_OUT") & (F.col("moved") > 0)), [F.col("pending_since"), F.col("id")], "_rank")
     postings = ok.select(
         "idempotency_key", F.lit("WITHDRAWAL_TIMEOUT").alias("event_type"), F.col("id").alias("reference_id"),
         F.lit(as_of[:10]).cast("date").alias("effective_date"),
@@ -87,7 +85,7 @@ def time_out_on(spark: SparkSession, t: Tables, as_of: str, out: str) -> tuple[D
         "amount", "currency", (F.lit(base) + F.col("_rank")).alias("seq"),
     )
     legs = materialize(spark, jr.two_leg_journal(postings, as_of), out + "/legs")
-    append_journal(legs, out + "/journal", attempt_id("withdrawal-timeout-" + as_of[:10], legs))
+    append_postings(legs, out + "/journal", "withdrawal-timeout-" + as_of[:10])
     left = _posted(spark, t, legs, as_of, out)
     timed_out = result.where(F.col("new_status") == "TIMED_OUT").select("id", F.lit(True).alias("_done"))
     w = t.withdrawal_requests.join(timed_out, "id", "left").withColumn(

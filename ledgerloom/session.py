@@ -59,7 +59,9 @@ def store_root(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     ckpt = checkpoint_dir(spark)
     if ckpt:
-        return ckpt.rstrip("/") + "/ledgerloom-store"
+        # Without any setting, the checkpoints lie inside the store.
+        inside = ckpt.rstrip("/").removesuffix("/_checkpoints")
+        return inside if inside.endswith("/ledgerloom-store") else ckpt.rstrip("/") + "/ledgerloom-store"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerloom-store"
 
 

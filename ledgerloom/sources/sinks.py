@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -49,15 +51,29 @@ def append_journal(journal: DataFrame, path: str, batch_id: str) -> None:
     )
 
 
-def attempt_id(batch: str, legs: DataFrame) -> str:
-    """A name for what this run of ``batch`` posts, from the first key it posts.
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    A retry posts the same keys and so replaces its own partitions. A run that
-    resumes a stopped one, or takes the next input, posts new keys and leaves
-    all earlier legs in place.
+
+def append_postings(legs: DataFrame, path: str, batch: str) -> None:
+    """Append the legs of every posting that the journal store at ``path`` doesn't hold yet.
+
+    A key is posted once, whatever else a repeated run finds in its input. Each
+    run that posts anything gets partitions of its own, named after ``batch``
+    and the first key it posts, so legs once written are never replaced. The
+    legs of a posting lie in one partition and so appear together.
     """
-    first = legs.agg(F.min("idempotency_key")).first()[0] or ""
-    return f"{batch}-{hashlib.sha256(first.encode()).hexdigest()[:12]}"
+    held = read_if_there(legs.sparkSession, path, "idempotency_key string").distinct()
+    new = legs.join(held, "idempotency_key", "left_anti")
+    first = new.agg(F.min("idempotency_key")).first()[0]
+    if first is not None:
+        append_journal(new, path, f"{batch}-{hashlib.sha256(first.encode()).hexdigest()[:12]}")
 
 
 def log_run(df: DataFrame, path: str) -> None:

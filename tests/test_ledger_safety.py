@@ -11,7 +11,7 @@ from ledgerloom.operators.intake import decode, dead_letter_event_id
 from ledgerloom.operators.posting import blank
 from ledgerloom.operators.prefix import global_rank
 from ledgerloom.session import store_root
-from ledgerloom.sources.sinks import append_journal, attempt_id
+from ledgerloom.sources.sinks import append_postings
 from ledgerloom.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -27,8 +27,8 @@ def test_resumed_batch_keeps_earlier_legs(spark, small, tmp_path):
     journal = read_table(spark, small, "journal_entries").where("idempotency_key IS NOT NULL AND date_format(effective_date, 'yyyy-MM') = '2026-11'")
     middle = journal.approxQuantile("seq", [0.5], 0.0)[0]
     parts = [journal.where(F.col("seq") <= middle), journal.where(F.col("seq") > middle)]
-    for part in [*parts, parts[1]]:
-        append_journal(part, str(tmp_path), attempt_id("settlement-2026-12-01", part))
+    for part in [*parts, parts[1], journal]:
+        append_postings(part, str(tmp_path), "settlement-2026-12-01")
     assert spark.read.parquet(str(tmp_path)).count() == journal.count()
 
 

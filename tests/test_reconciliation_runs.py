@@ -16,7 +16,7 @@ def test_periodic_run_logs_counts_and_merges(spark, sf001):
     for r in found:
         by_type[r.issue_type] = by_type.get(r.issue_type, 0) + 1
     assert runs[-1].mismatch_count == by_type.get("SNAPSHOT_MISMATCH", 0)
-    merged = spark.read.parquet(job_dir(spark, "reconciliation_issues", sf001))
+    merged, _ = rec.stored_issues(spark, sf001)
     assert merged.select("issue_type", "issue_fingerprint").where("issue_fingerprint is not null").distinct().count() == \
         merged.where("issue_fingerprint is not null").count()
     fresh = merged.where(F.col("first_seen_at") == F.lit("2026-12-01T00:00:00Z").cast("timestamp"))
