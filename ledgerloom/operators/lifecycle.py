@@ -1,7 +1,13 @@
 """Order and cash lifecycles: the mixed event feed applied in order.
 
-Orders and withdrawals compete for the same settled cash, so the whole feed
-is applied as one ordered fold. Each command is decided against the state
+Orders and withdrawals compete for the same settled cash, so a refusal can
+change everything that follows it, and the commands of a group are applied as
+an ordered fold. That takes one task per group. A group too large for it, such
+as that of a customer with a tenth of the feed, is decided in parallel
+(:mod:`ledgerloom.operators.funded`): in rounds, each of which takes the
+refusals of the one before for given, until nothing changes.
+
+In the fold, each command is decided against the state
 its group has reached: balances, accepted idempotency keys, orders and
 withdrawals. Prior state is attached to each command beforehand by joins
 (only the rows the command can touch) and taken up the first time a group
@@ -41,52 +47,24 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.operators.components import components
-from ledgerloom.operators.commands import OWNERSHIP_FIELDS
 from ledgerloom.operators.fold import Folder, ordered_fold
+from ledgerloom.operators.funded import FEED_ORDER, funded_outcomes, shortfalls
+from ledgerloom.operators.outcomes import ORDER_KEYS, ORDER_TERMS, OUTCOME, WITHDRAWAL_KEYS, WITHDRAWAL_TERMS
 from ledgerloom.operators.posting import _group_uuid
-from ledgerloom.schemas import FLOORED_TYPES, MONEY
+from ledgerloom.functions import signed_amount
+from ledgerloom.schemas import FLOORED_TYPES
 from ledgerloom.session import ensure_checkpoint_dir
 
+# Commands of a group that one task folds; larger groups are decided in parallel.
+MOST_FOLDED = 50_000
+# Rounds of parallel decisions before the fold takes over what is still open.
+ROUNDS = 20
 ACCOUNT_FIELDS = (
     "settled_cash_account_id", "reserved_cash_account_id", "unsettled_cash_buys_account_id",
     "settlement_pending_account_id", "brokerage_omnibus_account_id",
 )
-ORDER_STRUCT = T.StructType([
-    T.StructField("reference_id", T.StringType()), T.StructField("state", T.StringType()),
-    T.StructField("held_amount", MONEY), T.StructField("filled_amount", MONEY), T.StructField("currency", T.StringType()),
-    T.StructField("updated_at", T.TimestampType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("settled_cash_account_id", T.StringType()), T.StructField("reserved_cash_account_id", T.StringType()),
-    T.StructField("unsettled_cash_buys_account_id", T.StringType()), T.StructField("unsettled_cash_sales_account_id", T.StringType()),
-])
-WITHDRAWAL_STRUCT = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("settled_cash_account_id", T.StringType()), T.StructField("settlement_pending_account_id", T.StringType()),
-    T.StructField("brokerage_omnibus_account_id", T.StringType()), T.StructField("amount", MONEY),
-    T.StructField("currency", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("pending_since", T.TimestampType()), T.StructField("updated_at", T.TimestampType()),
-])
-LEG_STRUCT = T.StructType([
-    T.StructField("leg_no", T.IntegerType()), T.StructField("account_id", T.StringType()),
-    T.StructField("direction", T.StringType()), T.StructField("amount", MONEY), T.StructField("currency", T.StringType()),
-])
-OUTCOME = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("record_time", T.TimestampType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("event_type", T.StringType()), T.StructField("command_kind", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("idempotency_key", T.StringType()), T.StructField("entry_group_id", T.StringType()),
-    T.StructField("posting_reference_id", T.StringType()),
-    T.StructField("breach_account_id", T.StringType()), T.StructField("shortfall", MONEY),
-    T.StructField("legs", T.ArrayType(LEG_STRUCT)),
-    T.StructField("order_after", ORDER_STRUCT), T.StructField("withdrawal_after", WITHDRAWAL_STRUCT),
-])
-ORDER_KEYS = [f.name for f in ORDER_STRUCT.fields]
-WITHDRAWAL_KEYS = [f.name for f in WITHDRAWAL_STRUCT.fields]
-
-
 def posting_key() -> F.Column:
     """The idempotency key each event's posting would use."""
     et, ref = F.col("event_type"), F.col("reference_id")
@@ -173,13 +151,6 @@ def lifecycle_groups(prepared: DataFrame, accounts: DataFrame) -> DataFrame:
 ZERO = Decimal(0)
 
 
-# What an event must repeat exactly to speak about a stored order or withdrawal.
-ORDER_TERMS = tuple(stored for _, stored in OWNERSHIP_FIELDS)
-WITHDRAWAL_TERMS = (
-    "amount", "currency", "customer_id", "brokerage_omnibus_account_id", "settled_cash_account_id", "settlement_pending_account_id",
-)
-
-
 def _agrees(stored: dict, event: dict, terms: tuple[str, ...]) -> bool:
     """Whether all stored terms are known and equal the event's; ids may differ in case."""
     known = [stored[t].lower() if t.endswith("_id") and stored[t] else stored[t] for t in terms]
@@ -406,11 +377,66 @@ def replay(
 ) -> DataFrame:
     """One outcome per command, with the legs it posted and the order or withdrawal row it left."""
     ensure_checkpoint_dir(commands.sparkSession)
-    prepared = attach_prior_state(commands.checkpoint(), accounts, balances, postings, orders, withdrawals).checkpoint()
-    groups = lifecycle_groups(prepared, accounts)
-    rows = prepared.join(groups, "_rid", "left").withColumn("_fold_key", F.coalesce("group_id", F.col("_rid")))
-    rows = rows.select("_fold_key", *FOLD_COLUMNS)
-    return ordered_fold(rows, "_fold_key", ["record_time", "partition", "offset"], lambda: LifecycleFolder(dedupe_fills), OUTCOME)
+    commands = commands.checkpoint()
+    prepared = attach_prior_state(commands, accounts, balances, postings, orders, withdrawals).checkpoint()
+    groups = lifecycle_groups(prepared, accounts).select("_rid", F.coalesce("group_id", "_rid").alias("_fold_key"))
+    fold = lambda rows: ordered_fold(rows.select("_fold_key", *FOLD_COLUMNS), "_fold_key", FEED_ORDER, lambda: LifecycleFolder(dedupe_fills), OUTCOME)
+    placed = prepared.join(groups, "_rid")
+    large = groups.groupBy("_fold_key").count().where(F.col("count") > MOST_FOLDED).select("_fold_key").checkpoint()
+    if large.isEmpty():
+        return fold(placed)
+
+    # Groups share neither money nor ids, so each can be decided in its own way.
+    hot = placed.join(large, "_fold_key", "left_semi").checkpoint()
+    decided = settle_refusals(hot, accounts, balances, dedupe_fills)
+    late = open_commands(decided, hot)
+    early = decided.join(late, "_rid", "left_anti").select(*OUTCOME.fieldNames())
+    outcomes = fold(placed.join(large, "_fold_key", "left_anti")).unionByName(early)
+    if late.isEmpty():
+        return outcomes
+    # The ledger as the early commands leave it.
+    moved = early.where("status = 'APPLIED'").select(F.explode("legs").alias("leg")).groupBy("leg.account_id").agg(F.sum(signed_amount("leg.direction", "leg.amount")).alias("_moved"))
+    funds = balances.select("account_id", "balance").join(moved, "account_id", "full_outer").select(
+        "account_id", (F.coalesce("balance", F.lit(0)) + F.coalesce("_moved", F.lit(0))).cast("decimal(20,8)").alias("balance")
+    )
+    key = ["idempotency_key", "event_type", "reference_id", "entry_group_id"]
+    posted = early.where("status = 'APPLIED' AND entry_group_id IS NOT NULL").withColumn("reference_id", F.col("posting_reference_id"))
+    rest = attach_prior_state(
+        hot.join(late, "_rid", "left_semi").select("_fold_key", *commands.columns), accounts, funds,
+        postings.select(*key).unionByName(posted.select(*key)), current_orders(early, orders), current_withdrawals(early, withdrawals),
+    )
+    return outcomes.unionByName(fold(rest))
+
+
+def settle_refusals(prepared: DataFrame, accounts: DataFrame, balances: DataFrame, dedupe_fills: bool = False) -> DataFrame:
+    """Decide all commands in parallel, round by round, until the refusals for amounts agree with themselves.
+
+    A round corrects at least the first wrong decision of each group, and as a
+    rule nearly all. ``stable`` is false for those that the last round changed.
+    """
+    void = None
+    for _ in range(ROUNDS):
+        taken = prepared.withColumn("_void", F.lit(False)) if void is None else prepared.join(void, "_rid", "left").withColumn("_void", F.coalesce("_void", F.lit(False)))
+        expected = funded_outcomes(taken, dedupe_fills).checkpoint()
+        found = expected.join(shortfalls(expected, accounts, balances), "_rid", "left")
+        refused = F.col("overfill") | F.col("short").isNotNull()
+        found = found.withColumns({"_refused": refused, "stable": refused == F.col("_void")}).checkpoint()
+        if found.where(~F.col("stable")).isEmpty():
+            break
+        void = found.where("_refused").select("_rid", F.lit(True).alias("_void"))
+    lacking = F.col("reason") == "INSUFFICIENT_FUNDS"
+    return found.withColumns({
+        "breach_account_id": F.when(lacking, F.col("short.account_id")).otherwise(F.col("breach_account_id")),
+        "shortfall": F.when(lacking, F.col("short.missing")),
+    })
+
+
+def open_commands(decided: DataFrame, placed: DataFrame) -> DataFrame:
+    """``_rid`` of the commands that still need the fold: those of each group from its first open decision on."""
+    at = F.struct(*FEED_ORDER)
+    first = decided.where(~F.col("certain") | ~F.col("stable")).select("_rid")
+    starts = placed.join(first, "_rid").groupBy("_fold_key").agg(F.min(at).alias("_start"))
+    return placed.join(starts, "_fold_key").where(at >= F.col("_start")).select("_rid").checkpoint()
 
 
 def journal_of(outcomes: DataFrame, first_seq: int) -> DataFrame:
