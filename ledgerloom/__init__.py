@@ -15,4 +15,4 @@ Layout:
 * ``streaming`` the same jobs as checkpointed Structured Streaming queries
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

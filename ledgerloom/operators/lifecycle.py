@@ -88,7 +88,8 @@ def attach_prior_state(
     may post to (its own account fields and its stored withdrawal's) with
     status, type and snapshot balance.
     """
-    c = commands.withColumn("_pkey", posting_key())
+    mixed = "posting_legs" in commands.columns
+    c = commands.withColumn("_pkey", F.when(F.col("command_kind") == "POSTING", F.col("idempotency_key")).otherwise(posting_key()) if mixed else posting_key())
     o = orders.select("reference_id", F.struct(*[F.col(k) for k in ORDER_KEYS]).alias("_order"))
     c = c.join(o, "reference_id", "left").withColumn(
         "_order", F.when(F.col("command_kind") == "ORDER", F.col("_order"))
@@ -100,10 +101,13 @@ def attach_prior_state(
     k = postings.select(F.col("idempotency_key").alias("_pkey"), F.struct("event_type", "reference_id", "entry_group_id").alias("_key"))
     c = c.join(k, "_pkey", "left")
     c = c.withColumn("_rid", F.concat_ws("|", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")))
-    ids = F.array_distinct(F.filter(F.array(
+    named = F.array(
         *[F.col(a) for a in ACCOUNT_FIELDS],
         F.col("_wd.settled_cash_account_id"), F.col("_wd.settlement_pending_account_id"), F.col("_wd.brokerage_omnibus_account_id"),
-    ), lambda x: x.isNotNull()))
+    )
+    if mixed:
+        named = F.concat(named, F.coalesce("posting_legs.account_id", F.array().cast("array<string>")))
+    ids = F.array_distinct(F.filter(named, lambda x: x.isNotNull()))
     touched = c.select("_rid", F.explode(ids).alias("id"))
     info = accounts.select("id", "status", "type").join(
         balances.select(F.col("account_id").alias("id"), F.col("balance").alias("opening")), "id", "left"
@@ -135,6 +139,8 @@ def lifecycle_groups(prepared: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     ids = [("o:", F.when(F.col("command_kind") == "ORDER", F.col("reference_id"))), ("w:", F.col("withdrawal_id")),
            ("b:", F.col("callback_id")), ("e:", F.when(F.col("event_type") == "VA_CREDITED", F.col("event_id")))]
+    if "posting_legs" in prepared.columns:
+        ids.append(("k:", F.col("_pkey")))
     by_id = None
     for prefix, v in ids:
         part = prepared.where(v.isNotNull()).select(F.concat(F.lit(prefix), v).alias("edge"), "customer_id")
@@ -224,7 +230,9 @@ class LifecycleFolder(Folder):
         out.update(status=None, reason=None, idempotency_key=row["_pkey"], entry_group_id=None, posting_reference_id=None, breach_account_id=None,
                    shortfall=None, legs=None, order_after=None, withdrawal_after=None)
         et = row["event_type"]
-        if row["command_kind"] == "ORDER":
+        if row["command_kind"] == "POSTING":
+            self._command(row, out)
+        elif row["command_kind"] == "ORDER":
             self._order(row, out)
         elif et == "VA_CREDITED":
             self._posted(out, self._post(row["_pkey"], et, row["event_id"], [
@@ -243,6 +251,16 @@ class LifecycleFolder(Folder):
             out["posting_reference_id"] = self.last_reference
         return status in ("APPLIED", "DUPLICATE")
 
+    def _command(self, row, out):
+        """A balanced posting that was checked before, but for its key and the funds."""
+        if row["refused"] is not None:
+            return self._refuse(out, row["refused"])
+        legs = row["posting_legs"]
+        self._posted(out, self._post(row["_pkey"], row["event_type"], row["reference_id"], [(x["account_id"], x["direction"], x["amount"]) for x in legs], None))
+        for made, asked in zip(out["legs"] or [], legs):
+            made["currency"] = asked["currency"]
+        return None
+
     @staticmethod
     def _refuse(out, reason):
         out.update(status="REJECTED", reason=reason)
@@ -380,10 +398,11 @@ def replay(
     commands = commands.checkpoint()
     prepared = attach_prior_state(commands, accounts, balances, postings, orders, withdrawals).checkpoint()
     groups = lifecycle_groups(prepared, accounts).select("_rid", F.coalesce("group_id", "_rid").alias("_fold_key"))
-    fold = lambda rows: ordered_fold(rows.select("_fold_key", *FOLD_COLUMNS), "_fold_key", FEED_ORDER, lambda: LifecycleFolder(dedupe_fills), OUTCOME)
+    mixed = [c for c in ("posting_legs", "refused") if c in commands.columns]
+    fold = lambda rows: ordered_fold(rows.select("_fold_key", *FOLD_COLUMNS, *mixed), "_fold_key", FEED_ORDER, lambda: LifecycleFolder(dedupe_fills), OUTCOME)
     placed = prepared.join(groups, "_rid")
     large = groups.groupBy("_fold_key").count().where(F.col("count") > MOST_FOLDED).select("_fold_key").checkpoint()
-    if large.isEmpty():
+    if mixed or large.isEmpty():
         return fold(placed)
 
     # Groups share neither money nor ids, so each can be decided in its own way.
@@ -439,25 +458,47 @@ def open_commands(decided: DataFrame, placed: DataFrame) -> DataFrame:
     return placed.join(starts, "_fold_key").where(at >= F.col("_start")).select("_rid").checkpoint()
 
 
-def journal_of(outcomes: DataFrame, first_seq: int) -> DataFrame:
+def posting_rows(checked: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Checked posting commands in the form of feed commands, to be applied in one order with these.
+
+    At equal times they come after the feed, by their own numbers. They stand
+    with the owner of their first floored account, or else with their key.
+    """
+    legs = checked.select("seq", F.posexplode("legs").alias("at", "leg")).select("seq", "at", F.col("leg.account_id").alias("id"))
+    floored = accounts.where(F.col("type").isin(*FLOORED_TYPES)).select("id", "customer_id")
+    owners = legs.join(floored, "id").groupBy("seq").agg(F.min_by("customer_id", "at").alias("_owner"))
+    return checked.join(owners, "seq", "left").select(
+        F.lit("posting-commands").alias("topic"), F.lit(2**31 - 1).alias("partition"), F.col("seq").alias("offset"), F.col("processed_at").alias("record_time"),
+        F.lit("POSTING").alias("command_kind"), "event_type", "reference_id", "idempotency_key", "effective_date",
+        F.coalesce("_owner", F.concat(F.lit("key:"), "idempotency_key")).alias("customer_id"), F.col("legs").alias("posting_legs"), F.col("reason").alias("refused"),
+    )
+
+
+def journal_of(outcomes: DataFrame, first_seq: int, dated: DataFrame | None = None) -> DataFrame:
     """Journal legs of the applied postings, numbered in feed order from ``first_seq``.
 
     Leg ids derive from the key and leg number, so a rerun writes the same ids.
+    ``dated`` has the commands that bring an ``effective_date`` of their own;
+    the others take effect on the day of their record.
     """
     from ledgerloom.functions import name_uuid
     from ledgerloom.operators.prefix import global_rank
 
-    applied = outcomes.where(F.col("status") == "APPLIED")
+    applied = outcomes.where(F.col("status") == "APPLIED").withColumn("effective_date", F.to_date("record_time"))
+    if dated is not None:
+        place = ["topic", "partition", "offset"]
+        own = dated.select(*place, F.col("effective_date").alias("_own")).where("_own IS NOT NULL")
+        applied = applied.join(own, place, "left").withColumn("effective_date", F.coalesce("_own", "effective_date"))
     ranked = global_rank(applied, [F.col("record_time"), F.col("partition"), F.col("offset")], "_n")
     x = ranked.select(
-        "entry_group_id", "idempotency_key", "event_type", "record_time", "posting_reference_id",
+        "entry_group_id", "idempotency_key", "event_type", "record_time", "posting_reference_id", "effective_date",
         (F.lit(first_seq) + F.col("_n")).alias("seq"), F.explode("legs").alias("leg"),
     )
     return x.select(
         name_uuid(F.concat_ws("|", "idempotency_key", F.col("leg.leg_no").cast("string"))).alias("id"), "entry_group_id",
         F.col("leg.account_id").alias("account_id"), F.col("leg.direction").alias("direction"), F.col("leg.amount").alias("amount"),
         F.col("leg.currency").alias("currency"), "event_type", F.col("posting_reference_id").alias("reference_id"),
-        F.to_date("record_time").alias("effective_date"), F.col("record_time").alias("created_at"), "idempotency_key",
+        "effective_date", F.col("record_time").alias("created_at"), "idempotency_key",
         F.col("seq").cast("long").alias("seq"), F.col("leg.leg_no").cast("int").alias("leg_no"),
     )
 

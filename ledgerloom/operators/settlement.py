@@ -99,10 +99,12 @@ def settlement_open_orders(journal: DataFrame, orders: DataFrame, settlement_dat
 
 
 def settle_walk(
-    candidates: DataFrame, accounts: DataFrame, balances: DataFrame, postings: DataFrame, batch_id: str, batch_done: bool
+    candidates: DataFrame, accounts: DataFrame, balances: DataFrame, postings: DataFrame, batch_id: str, batch_done: bool, newest: DataFrame | None = None
 ) -> DataFrame:
     """Outcome of each candidate when the batch walks them by journal entry id.
 
+    Legs in ``newest``, a part of the journal, come last, in posting order.
+
     SKIPPED_MISSING_ACCOUNT, ALREADY_POSTED and POSTED until the first
     FAILED posting (target unknown, CLOSED, or driven below 0 by this run's
     postings so far); everything after it is NOT_PROCESSED. Since nothing
@@ -120,8 +122,13 @@ def settle_walk(
     c = keyed.join(posted, "idempotency_key", "left").withColumn(
         "_kind", F.when(missing, "SKIPPED_MISSING_ACCOUNT").when(F.col("_posted"), "ALREADY_POSTED").otherwise("ATTEMPT")
     )
-    attempts = c.where(F.col("_kind") == "ATTEMPT").select("journal_entry_id", "target_account_id", "amount")
-    ordered = global_rank(attempts, [F.col("journal_entry_id")], "_ord")
+    place = F.struct(F.lit(-1).cast("long").alias("seq"), F.lit(-1).alias("leg_no"), "journal_entry_id")
+    c = c.withColumn("_place", place)
+    if newest is not None:
+        late = newest.select(F.col("id").alias("journal_entry_id"), F.struct("seq", "leg_no", F.col("id").alias("journal_entry_id")).alias("_late"))
+        c = c.join(late, "journal_entry_id", "left").withColumn("_place", F.coalesce("_late", "_place"))
+    attempts = c.where(F.col("_kind") == "ATTEMPT").select("journal_entry_id", "_place", "target_account_id", "amount")
+    ordered = global_rank(attempts, [F.col("_place")], "_ord")
     attempts = running_sum(ordered, "target_account_id", ["_ord"], "amount", "_spent")
     target = accounts.select(F.col("id").alias("target_account_id"), F.col("status").alias("_status"))
     snap = balances.select(F.col("account_id").alias("target_account_id"), F.col("balance").alias("_bal"))
@@ -129,12 +136,13 @@ def settle_walk(
         "_bad",
         F.col("_status").isNull() | (F.col("_status") == "CLOSED") | ((F.coalesce("_bal", F.lit(0)) - F.col("_spent")) < 0),
     )
-    first_fail = checked.where("_bad").agg(F.min("journal_entry_id")).first()[0]
+    first_fail = checked.where("_bad").agg(F.min("_place")).first()[0]
     outcome = F.when(F.col("_kind") == "ATTEMPT", F.lit("POSTED")).otherwise(F.col("_kind"))
     if first_fail is not None:
+        failed = F.struct(F.lit(first_fail["seq"]).cast("long"), F.lit(first_fail["leg_no"]), F.lit(first_fail["journal_entry_id"]))
         outcome = (
-            F.when(F.col("journal_entry_id") > F.lit(first_fail), F.lit("NOT_PROCESSED"))
-            .when(F.col("journal_entry_id") == F.lit(first_fail), F.lit("FAILED"))
+            F.when(F.col("_place") > failed, F.lit("NOT_PROCESSED"))
+            .when(F.col("_place") == failed, F.lit("FAILED"))
             .otherwise(outcome)
         )
     return c.select("journal_entry_id", outcome.alias("outcome"), "idempotency_key")

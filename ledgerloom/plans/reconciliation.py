@@ -37,7 +37,8 @@ def bank_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, STATEMENT_DAY)
 
 
-def _periodic_found(t: Tables, as_of: str = AS_OF) -> DataFrame:
+def periodic_findings(t: Tables, as_of: str = AS_OF) -> DataFrame:
+    """What a periodic run at ``as_of`` finds wrong in the ledger ``t``."""
     return rec.union_found(
         rec.found_from_snapshot(rec.snapshot_mismatches(t.journal_entries, t.account_balances, as_of)),
         rec.found_from_invariants(rec.journal_invariant_violations(t.journal_entries, as_of)),
@@ -47,8 +48,8 @@ def _periodic_found(t: Tables, as_of: str = AS_OF) -> DataFrame:
 def upsert_issues(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's snapshot and invariant findings into the issue table."""
     t = Tables(spark, root)
-    run_id = _run_id("PERIODIC", AS_OF)
-    merged = rec.upsert_issues(t.reconciliation_issues, _periodic_found(t), run_id, AS_OF)
+    run_id = run_id("PERIODIC", AS_OF)
+    merged = rec.upsert_issues(t.reconciliation_issues, periodic_findings(t), run_id, AS_OF)
     stored = materialize(spark, merged, job_dir(spark, "upsert_issues", root))
     return stored.where(F.col("issue_fingerprint").isNotNull()).select(
         "issue_type", "issue_fingerprint", "severity", "account_id", "reference_id",
@@ -56,17 +57,17 @@ def upsert_issues(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _run_id(run_type: str, as_of: str) -> str:
+def run_id(run_type: str, as_of: str) -> str:
     return run_uuid(f"{run_type.lower()}-{as_of}")
 
 
-def _log_run(spark: SparkSession, root: str, as_of: str, run_type: str, status: str, mismatches: int, violations: int, message: str | None) -> None:
+def log_reconciliation(spark: SparkSession, log: str, as_of: str, run_type: str, status: str, mismatches: int, violations: int, message: str | None) -> None:
     row = [(
-        _run_id(run_type, as_of), run_type, status, None, None, mismatches, violations,
+        run_id(run_type, as_of), run_type, status, None, None, mismatches, violations,
         None if message is None else message[:MESSAGE_LIMIT],
     )]
     df = spark.createDataFrame(row, schemas.RECONCILIATION_RUNS).withColumn("started_at", F.lit(as_of).cast("timestamp")).withColumn("finished_at", F.current_timestamp())
-    log_run(df, job_dir(spark, "reconciliation_runs", root))
+    log_run(df, log)
 
 
 def stored_issues(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
@@ -100,13 +101,13 @@ def periodic_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF)
     t = Tables(spark, root)
     out = job_dir(spark, "periodic_reconciliation", root)
     try:
-        found = materialize(spark, _periodic_found(t, as_of), out + "/found")
-        _merge_issues(spark, root, found, _run_id("PERIODIC", as_of), as_of)
+        found = materialize(spark, periodic_findings(t, as_of), out + "/found")
+        _merge_issues(spark, root, found, run_id("PERIODIC", as_of), as_of)
         counts = found.groupBy("issue_type").count().collect()
         by_type = {r["issue_type"]: r["count"] for r in counts}
-        _log_run(spark, root, as_of, "PERIODIC", "DONE", by_type.get("SNAPSHOT_MISMATCH", 0), by_type.get("JOURNAL_INVARIANT", 0), None)
+        log_reconciliation(spark, job_dir(spark, "reconciliation_runs", root), as_of, "PERIODIC", "DONE", by_type.get("SNAPSHOT_MISMATCH", 0), by_type.get("JOURNAL_INVARIANT", 0), None)
     except Exception as exc:
-        _log_run(spark, root, as_of, "PERIODIC", "FAILED", 0, 0, str(exc))
+        log_reconciliation(spark, job_dir(spark, "reconciliation_runs", root), as_of, "PERIODIC", "FAILED", 0, 0, str(exc))
         raise
     return rec.group_found(found).select("issue_type", "issue_fingerprint", "severity", "account_id", "reference_id", "times_found")
 
@@ -117,10 +118,10 @@ def daily_bank_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF
     out = job_dir(spark, "daily_bank_reconciliation", root)
     try:
         found = materialize(spark, rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, as_of[:10]), out + "/found")
-        _merge_issues(spark, root, rec.found_from_bank(found), _run_id("BANK_DAILY", as_of), as_of)
-        _log_run(spark, root, as_of, "BANK_DAILY", "DONE", found.count(), 0, None)
+        _merge_issues(spark, root, rec.found_from_bank(found), run_id("BANK_DAILY", as_of), as_of)
+        log_reconciliation(spark, job_dir(spark, "reconciliation_runs", root), as_of, "BANK_DAILY", "DONE", found.count(), 0, None)
     except Exception as exc:
-        _log_run(spark, root, as_of, "BANK_DAILY", "FAILED", 0, 0, str(exc))
+        log_reconciliation(spark, job_dir(spark, "reconciliation_runs", root), as_of, "BANK_DAILY", "FAILED", 0, 0, str(exc))
         raise
     return found
 

@@ -30,10 +30,10 @@ def _replayed(commands: DataFrame, t: Tables) -> DataFrame:
     return lc.replay(commands, t.accounts, t.account_balances, t.ledger_postings, t.order_states, t.withdrawal_requests)
 
 
-def _version(t: Tables) -> str:
+def tables_version(t: Tables, names: tuple[str, ...] = INPUTS) -> str:
     """A name for the present state of the tables that a replay reads, from the names, sizes and times of their files."""
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
-    files = reduce(DataFrame.unionByName, [getattr(t, name).select(file) for name in INPUTS]).distinct()
+    files = reduce(DataFrame.unionByName, [getattr(t, name).select(file) for name in names]).distinct()
     found = files.agg(F.count("*").alias("n"), F.bit_xor("file").alias("files")).first()
     return f"{found['n']}-{(found['files'] or 0) % 2**64:016x}"
 
@@ -45,7 +45,7 @@ def outcomes(spark: SparkSession, root: str) -> DataFrame:
     and every report on them reads what is kept; a changed table file or a
     new release of this package starts a new replay.
     """
-    store = f"{job_dir(spark, f'replay-outcomes-v{__version__}', root)}/{_version(Tables(spark, root))}"
+    store = f"{job_dir(spark, f'replay-outcomes-v{__version__}', root)}/{tables_version(Tables(spark, root))}"
     try:
         spark.read.schema("complete boolean").parquet(store + "/complete")
     except AnalysisException:
@@ -85,7 +85,7 @@ def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, out: str
     """Apply feed commands to the ledger ``t``: their outcomes, and the ledger they leave, written under ``out``."""
     result = materialize(spark, _replayed(commands, t), out + "/outcomes")
     top = t.journal_entries.agg(F.max("seq")).first()[0]
-    legs = materialize(spark, lc.journal_of(result, 0 if top is None else int(top) + 1), out + "/legs")
+    legs = materialize(spark, lc.journal_of(result, 0 if top is None else int(top) + 1, commands if "effective_date" in commands.columns else None), out + "/legs")
     processed_until = result.agg(F.max("record_time").cast("string")).first()[0]
     append_postings(legs, out + "/journal", "feed-replay")
     left = {

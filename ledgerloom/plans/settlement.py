@@ -107,22 +107,24 @@ def _log_batch(spark: SparkSession, settlement_date: str, processed: int, error:
     return materialize(spark, batch, out + "/settlement_batch")
 
 
-def settle_on(spark: SparkSession, t: Tables, settlement_date: str, out: str) -> tuple[DataFrame, Tables]:
+def settle_on(spark: SparkSession, t: Tables, settlement_date: str, out: str, newest: DataFrame | None = None) -> tuple[DataFrame, Tables]:
     """Run one unfinished batch on the ledger ``t``: its outcomes, and the ledger it leaves.
 
+    The fills among the ``newest`` journal legs settle after all others.
+
     An error of any kind leaves the batch and its run FAILED in the logs.
     """
     try:
-        return _settle(spark, t, settlement_date, out)
+        return _settle(spark, t, settlement_date, out, newest)
     except Exception as error:
         _log_batch(spark, settlement_date, 0, str(error)[:MESSAGE_LIMIT], out)
         raise
 
 
-def _settle(spark: SparkSession, t: Tables, settlement_date: str, out: str) -> tuple[DataFrame, Tables]:
+def _settle(spark: SparkSession, t: Tables, settlement_date: str, out: str, newest: DataFrame | None) -> tuple[DataFrame, Tables]:
     batch_id = st.batch_id_for(settlement_date)
     candidates = materialize(spark, _candidates(t, settlement_date), out + "/candidates")
-    outcomes = materialize(spark, st.settle_walk(candidates, t.accounts, t.account_balances, t.ledger_postings, batch_id, False), out + "/outcomes")
+    outcomes = materialize(spark, st.settle_walk(candidates, t.accounts, t.account_balances, t.ledger_postings, batch_id, False, newest), out + "/outcomes")
     posted = outcomes.where(F.col("outcome") == "POSTED").select("journal_entry_id")
     postings = st.settlement_postings(candidates.join(posted, "journal_entry_id", "left_semi"), batch_id, settlement_date)
     top = t.journal_entries.agg(F.max("seq")).first()[0]
