@@ -29,10 +29,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from ledgerloom.llm.text import SLICE_BYTES, Hasher, Texts, mix, slices
+from ledgerloom.llm.text import SLICE_BYTES, Hasher, Texts, annotate, mix, slices
 from ledgerloom.operators.fold import ship_by_value
-from ledgerloom.session import ensure_checkpoint_dir
+from ledgerloom.session import run_dir
+from ledgerloom.sources.sinks import materialize
 
 GRADES, SUBSETS = 5, 16
 WIDTH = GRADES * SUBSETS
@@ -54,11 +56,12 @@ def _distinct(t: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fit_lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> np.ndarray:
     """Hashes of the terms whose document frequency lies in the band, counted over all distinct texts.
 
-    Each of ``n`` copies counts as one ``n``-th, so the texts stay where they
-    are; only the hashes of texts that have copies are sent to all tasks.
+    Each of ``n`` copies counts as one ``n``-th. As long as the table of texts
+    that have copies is small enough for Spark to send to all tasks, the texts
+    stay where they are.
     """
     ship_by_value()
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
 
     def merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
         terms, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
@@ -84,9 +87,10 @@ def fit_lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE,
 
     filled = docs.select(F.col(f"`{text}`").cast("string").alias("text")).where("text is not null")
     hashed = filled.withColumn("_hash", F.xxhash64("text"))
-    copies = hashed.groupBy("_hash").agg(F.count("*").alias("_copies")).where("_copies > 1").checkpoint()
+    # Written as a table, it has a known size, by which Spark picks the join.
+    copies = materialize(spark, hashed.groupBy("_hash").agg(F.count("*").alias("_copies")).where("_copies > 1"), run_dir(spark, "repeated-texts"))
     total = filled.count() - (copies.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0)
-    weighed = hashed.join(F.broadcast(copies), "_hash", "left").select("text", (1 / F.coalesce("_copies", F.lit(1))).alias("weight"))
+    weighed = hashed.join(copies, "_hash", "left").select("text", (1 / F.coalesce("_copies", F.lit(1))).alias("weight"))
     found = weighed.mapInArrow(count, "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n"))
     band = found.where(F.col("n").between(max(2, int(least * total)), max(2, int(most * total)))).select("term")
     return np.sort(band.toPandas()["term"].to_numpy(np.int64).view(np.uint64))
@@ -166,8 +170,9 @@ def fingerprint_edits(docs: DataFrame, lexicon: np.ndarray, text: str = "text",
     the beginning of the next document, in descending order of the integer
     keys; after the last comes the first. A null text is empty; null keys come
     last, and rows with equal keys follow each other in the order of their
-    texts. Every text moves once, to the task of its range of keys; only the
-    first document of a range is sent to the range before it as well.
+    first characters. Every text moves once, compressed, to the task of its
+    range of keys; only the first document of a range is sent to the range
+    before it as well.
     """
     ship_by_value()
     spark = docs.sparkSession
@@ -176,17 +181,23 @@ def fingerprint_edits(docs: DataFrame, lexicon: np.ndarray, text: str = "text",
     rows = rows.withColumn("_at", F.coalesce("_id", F.lit(lowest)))
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted({int(x) for x in rows.approxQuantile("_at", [i / ranges for i in range(1, ranges)], 0.2 / ranges)})
-    placed = rows.withColumn("_range", _range_of("_at", cuts))
-    heads = sorted((r["_range"], r["head"]) for r in placed.groupBy("_range").agg(F.max("_at").alias("head")).collect())
+    ranged = lambda table: table.withColumn("_range", _range_of("_at", cuts))
+    heads = sorted((r["_range"], r["head"]) for r in ranged(rows).groupBy("_range").agg(F.max("_at").alias("head")).collect())
     sent = [(head, heads[(i + 1) % len(heads)][0]) for i, (_, head) in enumerate(heads)]
     also = F.broadcast(spark.createDataFrame(sent, "_at long, _also int"))
     here = F.struct(F.col("_range").alias("to"), F.lit(0).alias("guest"))
     there = F.struct(F.col("_also").alias("to"), F.lit(1).alias("guest"))
-    moved = placed.join(also, "_at", "left").select("_id", "_text", "_at", F.explode(F.when(F.col("_also").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("m"))
-    ordered = moved.select("_id", "_text", "_at", "m.to", "m.guest").repartitionByRange("to").sortWithinPartitions("to", "guest", F.desc("_at"), "_text")
+
+    def pack():
+        compress = ZstdCompressor().compress
+        return lambda texts: [[compress(x.encode()) for x in texts.to_pylist()]]
+
+    packed = annotate(rows.withColumn("_start", F.left("_text", F.lit(16))), [T.StructField("_packed", T.BinaryType())], pack, "_text", ["_id", "_at", "_start"])
+    moved = ranged(packed).join(also, "_at", "left").select("_id", "_packed", "_at", "_start", F.explode(F.when(F.col("_also").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("m"))
+    ordered = moved.select("_id", "_packed", "_at", "m.to", "m.guest", "_start").repartitionByRange("to").sortWithinPartitions("to", "guest", F.desc("_at"), "_start", "_packed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints, rows, size = None, [], 0
+        prints, rows, size, unpack = None, [], 0, ZstdDecompressor().decompress
         for batch in batches:
             prints = prints or Fingerprints(lexicon)
             for i, where, guest in zip(range(batch.num_rows), batch.column(3).to_pylist(), batch.column(4).to_pylist()):
@@ -195,7 +206,7 @@ def fingerprint_edits(docs: DataFrame, lexicon: np.ndarray, text: str = "text",
                         continue
                     yield _compare(rows, prints)
                     rows, size = [], 0
-                value = batch.column(1)[i].as_py()
+                value = unpack(batch.column(1)[i].as_py()).decode()
                 rows.append((batch.column(0)[i].as_py(), value, where, guest))
                 size += len(value)
                 if size > SLICE_BYTES and len(rows) > 1 and not guest:
