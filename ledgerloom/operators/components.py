@@ -13,11 +13,19 @@ executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerloom.operators.fold import ship_by_value
 from ledgerloom.session import ensure_checkpoint_dir
 
+# Nodes that a task links up by itself before it hands on what it has.
+HELD = 500_000
+
 
 def components(membership: DataFrame) -> DataFrame:
     """``membership(edge, node)`` -> ``(node, component)``, the smallest node of its component."""
@@ -25,11 +33,47 @@ def components(membership: DataFrame) -> DataFrame:
     m = membership.select("edge", "node").distinct().checkpoint()
     first = m.groupBy("edge").agg(F.min("node").alias("_first"))
     links = m.join(first, "edge").select(F.col("node").alias("a"), F.col("_first").alias("b"))
-    return m.select("node").distinct().join(linked_components(links), "node", "left").select(
+    return m.select("node").distinct().join(linked_components(local_stars(links)), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
 
 
+def local_stars(links: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` with the same components, but no chains inside a partition.
+
+    Each task joins up what it reads and returns one link per node, to the
+    smallest node of its part. The rounds that follow only have to join the parts.
+    """
+    ship_by_value()
+    links = links.select("a", "b")
+    types = to_arrow_schema(links.schema)
+
+    def root(parent: dict, x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def stars(parent: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(parent, types.field(0).type), pa.array([root(parent, x) for x in parent], types.field(1).type)], schema=types)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict = {}
+        for batch in batches:
+            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                parent.setdefault(a, a)
+                parent.setdefault(b, b)
+                low, high = sorted((root(parent, a), root(parent, b)))
+                parent[high] = low
+            if len(parent) > HELD:
+                yield stars(parent)
+                parent = {}
+        if parent:
+            yield stars(parent)
+
+    return links.mapInArrow(join, links.schema)
+
+
 def linked_components(links: DataFrame) -> DataFrame:
     """Links ``(a, b)`` -> ``(node, component)`` for every node with a link to another node."""
     ensure_checkpoint_dir(links.sparkSession)
