@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,13 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerloom.llm.text import annotate, mix
 
-# A piece has up to this many characters, the mark of a word's start included.
-LONGEST = 6
 # Longer words are scored in stretches of this length.
 STRETCH = 32
 UNKNOWN = 1e-8
 START = "▁"
 SLOTS = 20
+# Words that are fitted together.
+AT_ONCE = 20_000
 # In natural logarithms a letter.
 LEAST_DISTANCE = 2.5
 
@@ -38,17 +39,23 @@ def vocabulary(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
     """The pieces of a public vocabulary that consist of letters, in lower case."""
     model = SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     pieces = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if p.removeprefix(START).isalpha() and len(p) <= LONGEST} | {START})
+    return sorted({p for p in pieces if p.removeprefix(START).isalpha()} | {START})
+
+
+def _stretches(word: str) -> list[str]:
+    return [word[i : i + STRETCH] for i in range(0, len(word), STRETCH)]
 
 
 class Lattice:
-    """Which pieces start where, for many words at once."""
+    """Which pieces start and end where, for many words at once."""
 
     def __init__(self, pieces: Sequence[str]):
-        self.hashes = np.array([self._hash(np.frombuffer(p.encode("utf-32-le"), np.uint32)) for p in pieces], np.uint64)
-        self.slot = np.full(1 << SLOTS, len(pieces), np.int32)
-        self.slot[self.hashes >> np.uint64(64 - SLOTS)] = np.arange(len(pieces))
-        self.hashes = np.append(self.hashes, np.uint64(0))
+        hashes = np.array([self._hash(np.frombuffer(p.encode("utf-32-le"), np.uint32)) for p in pieces], np.uint64)
+        self.number = np.argsort(hashes)
+        self.hashes = hashes[self.number]
+        self.maybe = np.zeros(1 << SLOTS, bool)
+        self.maybe[hashes >> np.uint64(64 - SLOTS)] = True
+        self.longest = max(map(len, pieces), default=1)
 
     @staticmethod
     def _hash(codes: np.ndarray) -> np.uint64:
@@ -57,73 +64,85 @@ class Lattice:
             total = total * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c)
         return mix(total)[0]
 
-    def spread(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First position and length of each word, and the piece of each length at each position.
-
-        ``pieces[k, i]`` is the piece of ``k + 1`` characters from position
-        ``i`` on; the number of pieces stands for none.
-        """
+    def spread(self, words: Sequence[str]) -> Matches:
+        """All pieces in the words; each character is one too, known or not."""
         codes = np.frombuffer((START + START.join(words)).encode("utf-32-le"), np.uint32)
         first = np.flatnonzero(codes == ord(START))
         length = np.diff(np.append(first, len(codes)))
-        left = np.repeat(first + length, length) - np.arange(len(codes))
-        total, pieces = np.zeros(len(codes), np.uint64), np.full((LONGEST, len(codes)), len(self.hashes) - 1, np.int32)
-        for k in range(min(LONGEST, len(codes))):
-            n = len(codes) - k
-            total = total[:n] * np.uint64(0x9E3779B97F4A7C15) + codes[k:]
+        word = np.repeat(np.arange(len(first)), length)
+        offset = np.arange(len(codes)) - first[word]
+        left, total, found = length[word] - offset, np.zeros(len(codes), np.uint64), []
+        for k in range(min(self.longest, int(length.max(initial=0)))):
+            total = total[: len(codes) - k] * np.uint64(0x9E3779B97F4A7C15) + codes[k:]
             hashed = mix(total)
-            at = self.slot[hashed >> np.uint64(64 - SLOTS)]
-            pieces[k, :n] = np.where((self.hashes[at] == hashed) & (left[:n] > k), at, len(self.hashes) - 1)
-        return first, length, pieces
-
-    def forward(self, first: np.ndarray, length: np.ndarray, pieces: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        """Likelihood of everything before each position: one column per language of ``odds``.
-
-        The place of a word's end is one position behind its last character,
-        so each word takes one position more than it has characters.
-        """
+            at = np.flatnonzero(self.maybe[hashed >> np.uint64(64 - SLOTS)] & (left[: len(hashed)] > k))
+            place = np.minimum(np.searchsorted(self.hashes, hashed[at]), max(len(self.hashes) - 1, 0))
+            hit = self.hashes[place] == hashed[at] if len(self.hashes) else np.zeros(len(at), bool)
+            at, piece = at[hit], self.number[place[hit]]
+            if k == 0:
+                single = np.full(len(codes), len(self.number))
+                single[at] = piece
+                at, piece = np.arange(len(codes)), single
+            found.append((at, np.full(len(at), k + 1), piece))
+        start, size, piece = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        # A word has one place more than characters: the last is behind its end.
+        ends = offset[start] + size
+        order = np.lexsort((start + word[start] + size, ends))
+        start, size, piece, ends = start[order], size[order], piece[order], ends[order]
         own = first + np.arange(len(first))
-        total = np.zeros((pieces.shape[1] + len(first), odds.shape[1]))
-        total[own] = 1
-        order = np.argsort(-length, kind="stable")
-        longest = length[order]
-        for t in range(1, int(longest[0]) + 1 if len(longest) else 0):
-            live = order[: np.searchsorted(-longest, -t, "right")]
-            at = own[live] + t
-            for k in range(min(t, LONGEST)):
-                piece = pieces[k, first[live] + t - k - 1]
-                chance = odds[piece]
-                if k == 0:
-                    chance = np.maximum(chance, UNKNOWN)
-                total[at] += total[at - k - 1] * chance
-        return total
+        return Matches(start + word[start], start + word[start] + size, size == 1, piece, word[start], np.searchsorted(ends, np.arange(1, int(length.max(initial=0)) + 2)), own, own + length)
 
     def score(self, words: Sequence[str], odds: np.ndarray) -> np.ndarray:
         """Log-likelihood of each word in each language."""
-        first, length, pieces = self.spread(words)
-        total = self.forward(first, length, pieces, odds)
-        return np.log(np.maximum(total[first + np.arange(len(first)) + length], 1e-300))
+        m = self.spread(words)
+        return np.log(np.maximum(m.forward(m.chances(odds))[m.last], 1e-300))
 
     def expected(self, words: Sequence[str], counts: np.ndarray, odds: np.ndarray) -> np.ndarray:
         """How often each piece is used over all segmentations of the words, for one language."""
-        first, length, pieces = self.spread(words)
-        before = self.forward(first, length, pieces, odds)[:, 0]
-        own = first + np.arange(len(first))
-        end = own + length
+        m = self.spread(words)
+        chance = m.chances(odds)
+        before, chance = m.forward(chance)[:, 0], chance[:, 0]
         after = np.zeros(len(before))
-        after[end] = 1
-        weight = counts / before[end]
-        used = np.zeros(len(self.hashes))
-        for t in range(1, int(length.max()) + 1):
-            live = np.flatnonzero(length >= t)
-            at, place = end[live] - t, first[live] + length[live] - t
-            for k in range(min(t, LONGEST)):
-                piece = pieces[k, place]
-                chance = odds[piece, 0] if k else np.maximum(odds[piece, 0], UNKNOWN)
-                flow = chance * after[at + k + 1]
-                after[at] += flow
-                used += np.bincount(piece, before[at] * flow * weight[live], len(used))
-        return used[:-1]
+        after[m.last] = 1
+        weight, flow = counts / before[m.last], np.zeros(len(chance))
+        for a, b in zip(m.steps[-2::-1], m.steps[:0:-1]):
+            flow[a:b] = chance[a:b] * after[m.end[a:b]]
+            after[m.start[a:b]] += flow[a:b]
+        return np.bincount(m.piece, before[m.start] * flow * weight[m.word], len(self.number) + 1)[:-1]
+
+
+@dataclass(frozen=True)
+class Matches:
+    """Pieces between places, in order of how far into their word they end, then by that place.
+
+    ``steps`` has the bounds of those that end equally far in; ``opening`` and
+    ``last`` are the places before and behind each word.
+    """
+
+    start: np.ndarray
+    end: np.ndarray
+    single: np.ndarray
+    piece: np.ndarray
+    word: np.ndarray
+    steps: np.ndarray
+    opening: np.ndarray
+    last: np.ndarray
+
+    def chances(self, odds: np.ndarray) -> np.ndarray:
+        """Probability of each piece, in a column per language."""
+        chance = odds[self.piece]
+        chance[self.single] = np.maximum(chance[self.single], UNKNOWN)
+        return chance
+
+    def forward(self, chance: np.ndarray) -> np.ndarray:
+        """Likelihood of everything before each place, summed over all segmentations."""
+        total = np.zeros((int(self.last.max(initial=-1)) + 1, chance.shape[1]))
+        total[self.opening] = 1
+        for a, b in zip(self.steps, self.steps[1:]):
+            # Every place is the end of one character at least.
+            groups = np.flatnonzero(np.diff(self.end[a:b], prepend=-1))
+            total[self.end[a:b][groups]] = np.add.reduceat(total[self.start[a:b]] * chance[a:b], groups)
+        return total
 
 
 @dataclass(frozen=True)
@@ -151,25 +170,23 @@ def _sample(docs: DataFrame, text: str, label: str, per_language: int) -> DataFr
 
 
 def fit_languages(
-    docs: DataFrame, pieces: list[str], text: str = "text", label: str = "lang", per_language: int = 1000, words: int = 20_000, rounds: int = 4
+    docs: DataFrame, pieces: list[str], text: str = "text", label: str = "lang", per_language: int = 1000, rounds: int = 4
 ) -> LanguageModel:
     """Fit piece probabilities on a sample of the labelled rows of ``docs``.
 
     The sample is bounded: ``per_language`` texts of each language, distinct and picked by
-    hash, and of these the ``words`` most frequent words. Rows without label
-    or text are left out.
+    hash. All their words count. Rows without label or text are left out.
     """
     sample = _sample(docs, text, label, per_language)
     counted = sample.select("lang", F.explode(_words(F.col("text"))).alias("word")).where("word <> ''").groupBy("lang", "word").count()
-    top = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    table = counted.withColumn("_n", top).where(F.col("_n") <= words).select("lang", "word", "count").toPandas()
+    table = counted.toPandas().sort_values(["lang", "word"])
     lattice, languages, odds = Lattice(pieces), sorted(table["lang"].unique()), []
     for lang in languages:
         own = table[table["lang"] == lang]
-        known, counts = [w[:STRETCH] for w in own["word"]], own["count"].to_numpy(float)
+        parts = [(part, n) for word, n in zip(own["word"], own["count"]) for part in _stretches(word)]
         chance = np.append(np.full(len(pieces), 1 / len(pieces)), 0.0)
         for _ in range(rounds):
-            used = lattice.expected(known, counts, chance[:, None]) + 0.01
+            used = 0.01 + sum(lattice.expected([w for w, _ in some], np.array([n for _, n in some], float), chance[:, None]) for some in batched(parts, AT_ONCE))
             chance = np.append(used / used.sum(), 0.0)
         odds.append(chance)
     return LanguageModel(languages, pieces, np.array(odds).T if odds else np.zeros((len(pieces) + 1, 0)))
@@ -204,7 +221,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
             coded = split.flatten().dictionary_encode()
             words = coded.dictionary.to_pylist()
             text_of = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
-            parts = [[w[i : i + STRETCH] for i in range(0, len(w), STRETCH)] for w in words]
+            parts = [_stretches(w) for w in words]
             flat = [p for x in parts for p in x]
             if not flat or not model.languages:
                 return [["und"] * len(texts), [0.0] * len(texts), [0.0] * len(texts)]
