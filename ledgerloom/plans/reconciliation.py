@@ -48,8 +48,7 @@ def periodic_findings(t: Tables, as_of: str = AS_OF) -> DataFrame:
 def upsert_issues(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's snapshot and invariant findings into the issue table."""
     t = Tables(spark, root)
-    run_id = run_id("PERIODIC", AS_OF)
-    merged = rec.upsert_issues(t.reconciliation_issues, periodic_findings(t), run_id, AS_OF)
+    merged = rec.upsert_issues(t.reconciliation_issues, periodic_findings(t), run_id("PERIODIC", AS_OF), AS_OF)
     stored = materialize(spark, merged, job_dir(spark, "upsert_issues", root))
     return stored.where(F.col("issue_fingerprint").isNotNull()).select(
         "issue_type", "issue_fingerprint", "severity", "account_id", "reference_id",
