@@ -6,4 +6,4 @@ WITH j AS (
     FROM account_balances b FULL OUTER JOIN j ON j.account_id = b.account_id
 )
 SELECT a.customer_id, a.currency, COUNT(*) AS drifted_accounts, CAST(SUM(d.drift) AS DECIMAL(20,8)) AS drift
-FROM d JOIN accounts a ON a.id = d.account_id WHERE d.drift <> 0 GROUP BY ALL
+FROM d LEFT JOIN accounts a ON a.id = d.account_id WHERE d.drift <> 0 GROUP BY ALL
