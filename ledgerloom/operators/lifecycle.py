@@ -49,7 +49,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import components
-from ledgerloom.operators.fold import Folder, ordered_fold
+from ledgerloom.operators.fold import MOST_FOLDED, ROUNDS, Folder, ordered_fold
 from ledgerloom.operators.funded import FEED_ORDER, funded_outcomes, shortfalls
 from ledgerloom.operators.outcomes import ORDER_KEYS, ORDER_TERMS, OUTCOME, WITHDRAWAL_KEYS, WITHDRAWAL_TERMS
 from ledgerloom.operators.posting import _group_uuid
@@ -57,10 +57,6 @@ from ledgerloom.functions import signed_amount
 from ledgerloom.schemas import FLOORED_TYPES
 from ledgerloom.session import ensure_checkpoint_dir
 
-# Commands of a group that one task folds; larger groups are decided in parallel.
-MOST_FOLDED = 50_000
-# Rounds of parallel decisions before the fold takes over what is still open.
-ROUNDS = 20
 ACCOUNT_FIELDS = (
     "settled_cash_account_id", "reserved_cash_account_id", "unsettled_cash_buys_account_id",
     "settlement_pending_account_id", "brokerage_omnibus_account_id",

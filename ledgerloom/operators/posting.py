@@ -14,16 +14,16 @@ from __future__ import annotations
 import hashlib
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions import as_money, money_sum, name_uuid, signed_amount
 from ledgerloom.functions.columns import UUID_PATTERN
 from ledgerloom.operators.components import components
-from ledgerloom.operators.fold import Folder, ordered_fold
+from ledgerloom.operators.fold import MOST_FOLDED, ROUNDS, Folder, ordered_fold
 from ledgerloom.operators.prefix import running_sum
-from ledgerloom.schemas import CURRENCIES, FLOORED_TYPES
+from ledgerloom.schemas import CURRENCIES, FLOORED_TYPES, LEDGER_POSTINGS, MONEY
 from ledgerloom.session import ensure_checkpoint_dir
 
 # Accumulator of leg totals: wide enough for any posting, and narrow enough that
@@ -110,9 +110,11 @@ def explode_legs(commands: DataFrame) -> DataFrame:
     )
 
 
-def idempotency_gate(commands: DataFrame, stored: DataFrame) -> DataFrame:
+def idempotency_gate(commands: DataFrame, stored: DataFrame, refused: Column | None = None) -> DataFrame:
     """Classify keys as FIRST, DUPLICATE or IDEMPOTENCY_COLLISION, assuming first uses succeed.
 
+    Commands marked ``refused`` leave their key free, so a later one may still be its first use.
+
     A stored key decides against the stored type and reference (null equals
     null). Otherwise the lowest seq of the key is its first use. The first
     use per key is a ``min_by`` aggregate, combined map-side, so one hot key
@@ -121,7 +123,8 @@ def idempotency_gate(commands: DataFrame, stored: DataFrame) -> DataFrame:
     c = commands.where(~blank(F.col("idempotency_key")))
     s = stored.select("idempotency_key", F.col("entry_group_id").alias("_s_group"), F.col("event_type").alias("_s_type"),
                       F.col("reference_id").alias("_s_ref"), F.lit(True).alias("_stored"))
-    first = c.groupBy("idempotency_key").agg(
+    takers = c if refused is None else c.where(~refused)
+    first = takers.groupBy("idempotency_key").agg(
         F.min_by(F.struct("seq", "event_type", "reference_id"), "seq").alias("_f")
     ).select("idempotency_key", F.col("_f.seq").alias("_f_seq"), F.col("_f.event_type").alias("_f_type"), F.col("_f.reference_id").alias("_f_ref"))
     j = c.join(s, "idempotency_key", "left").join(first, "idempotency_key", "left")
@@ -129,7 +132,7 @@ def idempotency_gate(commands: DataFrame, stored: DataFrame) -> DataFrame:
     same_first = F.col("event_type").eqNullSafe(F.col("_f_type")) & F.col("reference_id").eqNullSafe(F.col("_f_ref"))
     status = (
         F.when(F.col("_stored").isNotNull(), F.when(same_stored, "DUPLICATE").otherwise("IDEMPOTENCY_COLLISION"))
-        .when(F.col("seq") == F.col("_f_seq"), "FIRST")
+        .when(F.col("_f_seq").isNull() | (F.col("seq") <= F.col("_f_seq")), "FIRST")
         .when(same_first, "DUPLICATE")
         .otherwise("IDEMPOTENCY_COLLISION")
     )
@@ -309,13 +312,62 @@ def _legs_for_fold(commands: DataFrame, accounts: DataFrame, balances: DataFrame
     )
 
 
-def _outcomes(df: DataFrame, status, reason, group) -> DataFrame:
-    return df.select(
-        F.col("seq").cast("long"), status.alias("status"), reason.alias("reason"), group.alias("entry_group_id"),
-        F.lit(None).cast("string").alias("breach_account_id"), F.lit(None).cast("decimal(20,8)").alias("shortfall"),
+def presumed(live: DataFrame, refused: DataFrame | None, stored: DataFrame | None, accounts: DataFrame, balances: DataFrame) -> DataFrame:
+    """What each command comes to if just those in ``refused`` lack funds.
+
+    ``key_status`` is what the gate says of its key (FIRST for all without
+    ``stored`` keys), ``short`` the account that would fall below zero and by how
+    much. ``stable`` is false where the running balances contradict ``refused``.
+    """
+    if refused is None:
+        tagged = live.withColumn("_refused", F.lit(False))
+    else:
+        tagged = live.join(refused.select("seq", F.lit(True).alias("_refused")), "seq", "left").withColumn("_refused", F.coalesce("_refused", F.lit(False)))
+    if stored is None:
+        gate = live.select("seq", F.lit("FIRST").alias("key_status"), F.lit(None).cast("string").alias("entry_group_id"))
+    else:
+        gate = idempotency_gate(tagged, stored, F.col("_refused")).select("seq", F.col("status").alias("key_status"), "entry_group_id")
+    tried = tagged.join(gate.where("key_status = 'FIRST'").select("seq"), "seq", "left_semi")
+    legs = tried.select("seq", "_refused", F.posexplode("legs").alias("leg_no", "leg")).select(
+        "seq", "_refused", "leg_no", F.col("leg.account_id").alias("account_id"), signed_amount("leg.direction", "leg.amount").alias("_signed")
+    )
+    # A refused command moves nothing, but is judged by what its own legs would have done.
+    own = F.sum("_signed").over(Window.partitionBy("seq", "account_id").orderBy("leg_no"))
+    legs = legs.select(
+        "seq", "leg_no", "account_id", F.when(F.col("_refused"), F.lit(0)).otherwise(F.col("_signed")).cast(MONEY).alias("_change"),
+        F.when(F.col("_refused"), own).otherwise(F.lit(0)).cast(SUM_TYPE).alias("_own"),
+    )
+    floored = accounts.where(F.col("type").isin(*FLOORED_TYPES)).select(F.col("id").alias("account_id"))
+    run = running_sum(legs.join(floored, "account_id", "left_semi"), "account_id", ["seq", "leg_no"], "_change", "_run")
+    after = F.coalesce("balance", F.lit(0)) + F.col("_run") + F.col("_own")
+    low = run.join(balances.select("account_id", "balance"), "account_id", "left").withColumn("_after", after).where("_after < 0")
+    short = low.groupBy("seq").agg(F.min_by(F.struct("account_id", as_money(-F.col("_after")).alias("missing")), "leg_no").alias("short"))
+    return tagged.select("seq", "idempotency_key", "_refused").join(gate, "seq").join(short, "seq", "left").select(
+        "seq", "idempotency_key", "key_status", "entry_group_id", "short", (F.col("short").isNotNull() == F.col("_refused")).alias("stable")
     )
 
 
+def settle_in_rounds(
+    live: DataFrame, groups: DataFrame, stored: DataFrame | None, accounts: DataFrame, balances: DataFrame
+) -> DataFrame:
+    """Decide commands in parallel until what is left of each group is small enough for one task.
+
+    The first round takes it that nobody lacks funds, each later one that those
+    do who did in the round before. A decision depends only on earlier ones, so
+    all before a group's first contradiction are final (``early``), and so is
+    the finding on that command itself: each round gets further.
+    """
+    refused = None
+    for _ in range(ROUNDS):
+        found = presumed(live, refused, stored, accounts, balances).join(groups, "seq", "left").checkpoint()
+        starts = found.where("NOT stable").groupBy("group_id").agg(F.min("seq").alias("_start"))
+        placed = found.join(starts, "group_id", "left").withColumn("early", F.col("_start").isNull() | (F.col("seq") < F.col("_start")))
+        if placed.where("NOT early").groupBy("group_id").count().where(F.col("count") > MOST_FOLDED).isEmpty():
+            break
+        refused = found.where("short IS NOT NULL")
+    return placed.drop("_start").checkpoint()
+
+
 def fold_postings(
     checked: DataFrame, accounts: DataFrame, balances: DataFrame, stored_keys: DataFrame | None, use_keys: bool
 ) -> DataFrame:
@@ -324,49 +376,37 @@ def fold_postings(
     Only the part of a group from its first possible refusal onward needs
     the sequential fold. Until then every first use of a key is accepted,
     so the idempotency gate is exact and every floored balance is the
-    snapshot plus a running sum; the first leg that would take a floored
-    account below zero marks where the group's fold must start. Commands
-    before that point are decided by joins and window sums in parallel,
-    and the fold starts from their balances and keys. A hot group is thus
-    folded only from its first refusal on, and a group without one not at
-    all.
+    snapshot plus a running sum. A group with more than ``MOST_FOLDED``
+    commands behind that point is first decided further, refusals included,
+    in parallel rounds (:func:`settle_in_rounds`). The fold starts from the
+    balances and keys that the commands decided so far leave.
     """
     spark = checked.sparkSession
     ensure_checkpoint_dir(spark)
     checked = checked.checkpoint()
-    rejected = _outcomes(checked.where(F.col("reason").isNotNull()), F.lit("REJECTED"), F.col("reason"), F.lit(None).cast("string"))
+    nothing = F.lit(None).cast("string")
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        "seq", F.lit("REJECTED").alias("status"), "reason", nothing.alias("entry_group_id"), nothing.alias("breach_account_id"),
+        F.lit(None).cast(MONEY).alias("shortfall"),
+    )
     live = checked.where(F.col("reason").isNull())
     groups = fold_groups(live, accounts, by_key=use_keys).checkpoint()
-    stored = stored_keys if use_keys and stored_keys is not None else None
+    stored = None
     if use_keys:
-        empty = spark.createDataFrame([], "idempotency_key string, entry_group_id string, event_type string, reference_id string, created_at timestamp")
-        gate = idempotency_gate(live, stored if stored is not None else empty)
-    else:
-        gate = live.select("seq", F.lit("FIRST").alias("status"), F.lit(None).cast("string").alias("entry_group_id"))
-    first_uses = live.join(gate.where(F.col("status") == "FIRST").select("seq"), "seq", "left_semi")
-    typed = accounts.select(F.col("id").alias("account_id"), F.col("type").isin(*FLOORED_TYPES).alias("_floored"))
-    snap = balances.select("account_id", F.col("balance").alias("_opening"))
-    legs = explode_legs(first_uses).select("seq", "leg_no", "account_id", "signed_amount")
-    run = running_sum(legs, "account_id", ["seq", "leg_no"], "signed_amount", "_run")
-    breach = run.join(typed, "account_id").join(snap, "account_id", "left").where(
-        F.col("_floored") & ((F.coalesce("_opening", F.lit(0)) + F.col("_run")) < 0)
-    ).select("seq").distinct()
-    starts = breach.join(groups, "seq").groupBy("group_id").agg(F.min("seq").alias("_start"))
-    placed = live.select("seq", "idempotency_key", "event_type", "reference_id").join(groups, "seq", "left").join(
-        starts, "group_id", "left"
-    ).withColumn("_early", F.col("_start").isNull() | (F.col("seq") < F.col("_start"))).checkpoint()
-
-    early = placed.where("_early").join(gate, "seq")
-    status = F.when(F.col("status") == "IDEMPOTENCY_COLLISION", F.lit("REJECTED")).when(
-        F.col("status") == "FIRST", F.lit("APPLIED")
-    ).otherwise(F.col("status"))
-    prefix = _outcomes(
-        early, status, F.when(F.col("status") == "IDEMPOTENCY_COLLISION", F.lit("IDEMPOTENCY_COLLISION")),
-        F.when(F.col("status") != "IDEMPOTENCY_COLLISION", F.coalesce(F.col("entry_group_id"), name_uuid(F.col("idempotency_key")))),
+        stored = stored_keys if stored_keys is not None else spark.createDataFrame([], LEDGER_POSTINGS)
+    placed = settle_in_rounds(live, groups, stored, accounts, balances)
+
+    lacking, first = F.col("short").isNotNull(), F.col("key_status") == "FIRST"
+    clash = F.col("key_status") == "IDEMPOTENCY_COLLISION"
+    prefix = placed.where("early").select(
+        "seq", F.when(clash | lacking, "REJECTED").when(first, "APPLIED").otherwise(F.col("key_status")).alias("status"),
+        F.when(clash, "IDEMPOTENCY_COLLISION").when(lacking, "INSUFFICIENT_FUNDS").alias("reason"),
+        F.when(~clash & ~lacking, F.coalesce("entry_group_id", name_uuid("idempotency_key"))).alias("entry_group_id"),
+        F.col("short.account_id").alias("breach_account_id"), F.col("short.missing").alias("shortfall"),
     )
 
-    late = live.join(placed.where(~F.col("_early")).select("seq", "group_id"), "seq")
-    accepted_early = first_uses.join(placed.where("_early").select("seq"), "seq", "left_semi")
+    late = live.join(placed.where("NOT early").select("seq", "group_id"), "seq")
+    accepted_early = live.join(placed.where(F.col("early") & first & ~lacking).select("seq"), "seq", "left_semi")
     delta = explode_legs(accepted_early).groupBy("account_id").agg(F.sum("signed_amount").alias("_d"))
     moved = balances.select("account_id", "balance").join(delta, "account_id", "full_outer").select(
         "account_id", as_money(F.coalesce("balance", F.lit(0)) + F.coalesce("_d", F.lit(0))).alias("balance")

@@ -1,4 +1,4 @@
-"""Generated posting batches: the parallel prefix plus fold equals one sequential pass."""
+"""Generated posting batches: the parallel rounds plus fold equal one sequential pass."""
 
 from __future__ import annotations
 
@@ -81,3 +81,25 @@ def test_generated_batches(spark, seed, use_keys):
     empty = spark.createDataFrame([], schemas.LEDGER_POSTINGS)
     got = {r.seq: (r.reason or r.status) for r in po.fold_postings(checked, acc, bal, empty, use_keys).collect()}
     assert got == _sequential(accounts, balances, rows, use_keys)
+
+
+@pytest.mark.parametrize("rounds", [2, 20])
+def test_refusals_in_parallel(spark, monkeypatch, rounds):
+    """Groups too large for one task: refusals are decided in rounds, and only what these leave is folded."""
+    monkeypatch.setattr(po, "MOST_FOLDED", 0)
+    monkeypatch.setattr(po, "ROUNDS", rounds)
+    rnd = random.Random(rounds)
+    accounts, balances = _book(rnd)
+    rows = _commands(rnd, accounts, 80)
+    # Two legs on one account: only the second takes it below zero.
+    aid = accounts[0][0]
+    rows.append((999, rows[0][1], "twice", "T", None, rows[0][5], [(aid, "DEBIT", Decimal(5), "AED"), (aid, "CREDIT", Decimal(900), "AED"), (accounts[2][0], "DEBIT", Decimal(895), "AED")]))
+    acc = spark.createDataFrame(accounts, schemas.ACCOUNTS)
+    bal = spark.createDataFrame(balances, schemas.ACCOUNT_BALANCES)
+    checked = po.with_checks(spark.createDataFrame(rows, CMD), acc)
+    empty = spark.createDataFrame([], schemas.LEDGER_POSTINGS)
+    want = _sequential(accounts, balances, rows, True)
+    assert {r.seq: (r.reason or r.status) for r in po.fold_postings(checked, acc, bal, empty, True).collect()} == want
+    if rounds == 20:
+        placed = po.settle_in_rounds(checked, po.fold_groups(checked, acc), empty, acc, bal)
+        assert placed.where("NOT early").isEmpty() and list(want.values()).count("INSUFFICIENT_FUNDS") > 10
