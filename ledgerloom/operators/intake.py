@@ -245,6 +245,16 @@ def dead_letters(classified: DataFrame) -> DataFrame:
     )
 
 
+def broker_messages(letters: DataFrame) -> DataFrame:
+    """Dead letters in the form that a Kafka broker takes, with the headers that say why; a null header is left out."""
+    header = lambda name, value: F.when(value.isNotNull(), F.struct(F.lit(name).alias("key"), F.encode(value, "UTF-8").alias("value")))
+    headers = F.array_compact(F.array(
+        header("x-dlq-reason", F.col("dlq_reason")), header("x-dlq-stack-hash", F.col("dlq_stack_hash")), header("x-event-id", F.col("event_id")),
+        header("x-dlq-message", F.concat(F.lit("refused by the ledger: "), "dlq_reason")),
+    ))
+    return letters.select(F.col("dlq_topic").alias("topic"), "partition", "key", "value", headers.alias("headers"))
+
+
 COMMAND_COLUMNS = ["topic", "partition", "offset", "record_time", "command_kind"] + EVENT_COLUMNS + ["fill_fields_missing"]
 
 

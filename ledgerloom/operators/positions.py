@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import as_money, money_sum, signed_amount
 from ledgerloom.operators.prefix import running_sum
-from ledgerloom.schemas import ACCOUNT_TYPES, OPEN_ORDER_STATES
+from ledgerloom.schemas import ACCOUNT_TYPES, MONEY, OPEN_ORDER_STATES
 
 
 def lookup_balances(account_ids: DataFrame, balances: DataFrame) -> DataFrame:
@@ -216,3 +216,33 @@ def withdrawal_status(withdrawal_ids: DataFrame, withdrawals: DataFrame) -> Data
         .withColumn("reason", F.when(F.col("_found").isNull(), F.lit("WITHDRAWAL_NOT_FOUND")))
         .drop("_found")
     )
+
+
+def restated_months(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Closed months whose settled-cash statement changed by legs that were backdated into them later.
+
+    A month closes when it ends in UTC; a leg is late for every month from its
+    effective date on that had closed when it was created. The legs are first
+    summed per account and pair of months, so an account brings few rows to its window.
+    """
+    month = lambda c: F.trunc(F.to_date(c), "MM")
+    start = journal.agg(F.min("created_at").alias("at")).select(month("at")).first()[0]
+    settled = accounts.where(F.col("type") == "SETTLED_CASH").select(F.col("id").alias("account_id"), "customer_id", "currency")
+    sums = journal.join(settled, "account_id", "left_semi").groupBy("account_id", month("effective_date").alias("_dated"), month("created_at").alias("_made")).agg(
+        money_sum(signed_amount()).alias("_sum"), F.count("*").alias("_n")
+    )
+    first = F.greatest("_dated", F.lit(start))
+    missed = F.when(first < F.col("_made"), F.sequence(first, F.add_months("_made", -1), F.expr("INTERVAL 1 MONTH")))
+    none = F.lit(0).cast(MONEY)
+    late = sums.select("account_id", F.explode(missed).alias("month"), none.alias("_issued"), F.col("_sum").alias("_late"), F.col("_n").alias("_legs"))
+    # A leg is in the statements from the month on in which it was both dated and created.
+    issued = sums.select("account_id", F.greatest("_dated", "_made").alias("month"), F.col("_sum").alias("_issued"), none.alias("_late"), F.lit(0).cast("long").alias("_legs"))
+    per = issued.unionByName(late).groupBy("account_id", "month").agg(
+        money_sum("_issued").alias("_issued"), money_sum("_late").alias("late_amount"), F.sum("_legs").alias("late_legs")
+    )
+    so_far = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changed = per.withColumn("issued_balance", as_money(F.sum("_issued").over(so_far))).where("late_legs > 0")
+    return changed.join(settled, "account_id").select(
+        "account_id", "month", "customer_id", "currency", "issued_balance", "late_legs", "late_amount",
+        as_money(F.col("issued_balance") + F.col("late_amount")).alias("restated_balance"),
+    )

@@ -120,3 +120,8 @@ def withdrawal_status(spark: SparkSession, root: str) -> DataFrame:
     """Stored status of every withdrawal the feed mentions, before the feed applies."""
     ids = cmd.mentioned_withdrawals(feed_commands(spark, root))
     return lookup_withdrawals(ids, Tables(spark, root).withdrawal_requests)
+
+
+def event_contract_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types per event type and schema version, to check producers against the compatibility policy."""
+    return monitoring.event_contract(feed.read_event_records(spark, root))

@@ -72,3 +72,9 @@ def customer_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
 def withdrawal_aging(spark: SparkSession, root: str) -> DataFrame:
     """Pending withdrawals by currency and age band at the end of the stored ledger."""
     return positions.withdrawal_aging(Tables(spark, root).withdrawal_requests, AS_OF)
+
+
+def restate_closed_months(spark: SparkSession, root: str) -> DataFrame:
+    """Settled-cash statements of closed months that later backdated postings changed, before and after."""
+    t = Tables(spark, root)
+    return positions.restated_months(t.journal_entries, t.accounts)

@@ -77,7 +77,7 @@ def stored_issues(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     return (spark.read.schema(issues.schema).parquet(f"{store}/{merged % 2}") if merged else issues), merged
 
 
-def _merge_issues(spark: SparkSession, root: str, found: DataFrame, run_id: str, as_of: str) -> None:
+def merge_issues(spark: SparkSession, root: str, found: DataFrame, run_id: str, as_of: str) -> None:
     """Merge what a run found into the issue table that all runs share; a repeated run counts once.
 
     The table is written beside the one it is made from, and becomes the
@@ -101,7 +101,7 @@ def periodic_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF)
     out = job_dir(spark, "periodic_reconciliation", root)
     try:
         found = materialize(spark, periodic_findings(t, as_of), out + "/found")
-        _merge_issues(spark, root, found, run_id("PERIODIC", as_of), as_of)
+        merge_issues(spark, root, found, run_id("PERIODIC", as_of), as_of)
         counts = found.groupBy("issue_type").count().collect()
         by_type = {r["issue_type"]: r["count"] for r in counts}
         log_reconciliation(spark, job_dir(spark, "reconciliation_runs", root), as_of, "PERIODIC", "DONE", by_type.get("SNAPSHOT_MISMATCH", 0), by_type.get("JOURNAL_INVARIANT", 0), None)
@@ -117,7 +117,7 @@ def daily_bank_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF
     out = job_dir(spark, "daily_bank_reconciliation", root)
     try:
         found = materialize(spark, rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, as_of[:10]), out + "/found")
-        _merge_issues(spark, root, rec.found_from_bank(found), run_id("BANK_DAILY", as_of), as_of)
+        merge_issues(spark, root, rec.found_from_bank(found), run_id("BANK_DAILY", as_of), as_of)
         log_reconciliation(spark, job_dir(spark, "reconciliation_runs", root), as_of, "BANK_DAILY", "DONE", found.count(), 0, None)
     except Exception as exc:
         log_reconciliation(spark, job_dir(spark, "reconciliation_runs", root), as_of, "BANK_DAILY", "FAILED", 0, 0, str(exc))

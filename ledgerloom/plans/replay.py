@@ -26,7 +26,8 @@ OUTCOME_COLUMNS = [
 INPUTS = ("ledger_events", "accounts", "account_balances", "ledger_postings", "order_states", "withdrawal_requests")
 
 
-def _replayed(commands: DataFrame, t: Tables) -> DataFrame:
+def decide_commands(commands: DataFrame, t: Tables) -> DataFrame:
+    """What each feed command comes to on the ledger ``t``, applied in order."""
     return lc.replay(commands, t.accounts, t.account_balances, t.ledger_postings, t.order_states, t.withdrawal_requests)
 
 
@@ -49,19 +50,23 @@ def outcomes(spark: SparkSession, root: str) -> DataFrame:
     try:
         spark.read.schema("complete boolean").parquet(store + "/complete")
     except AnalysisException:
-        write_table(_replayed(feed_commands(spark, root), Tables(spark, root)), store + "/outcomes")
+        write_table(decide_commands(feed_commands(spark, root), Tables(spark, root)), store + "/outcomes")
         write_table(spark.range(1).select(F.lit(True).alias("complete")), store + "/complete")
     return spark.read.schema(lc.OUTCOME).parquet(store + "/outcomes")
 
 
+def decisions(decided: DataFrame) -> DataFrame:
+    """What was decided on each record, and the money it moved."""
+    return decided.select("topic", "partition", "offset", "status", "reason", lc.posted_amount().cast("decimal(20,8)").alias("posted_amount"))
+
+
 def record_outcomes(decided: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """One row per feed record: what was decided on it, and the money it moved.
 
     Records refused before any ledger state is read are REJECTED like others.
     """
-    place = ["topic", "partition", "offset"]
-    return decided.select(*place, "status", "reason", lc.posted_amount().cast("decimal(20,8)").alias("posted_amount")).unionByName(
-        dead_letters.select(*place, F.lit("REJECTED").alias("status"), "reason", F.lit(None).cast("decimal(20,8)").alias("posted_amount"))
+    return decisions(decided).unionByName(
+        dead_letters.select("topic", "partition", "offset", F.lit("REJECTED").alias("status"), "reason", F.lit(None).cast("decimal(20,8)").alias("posted_amount"))
     )
 
 
@@ -83,7 +88,12 @@ def replay_event_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, out: str) -> tuple[DataFrame, Tables]:
     """Apply feed commands to the ledger ``t``: their outcomes, and the ledger they leave, written under ``out``."""
-    result = materialize(spark, _replayed(commands, t), out + "/outcomes")
+    result = materialize(spark, decide_commands(commands, t), out + "/outcomes")
+    return result.select(*OUTCOME_COLUMNS), ledger_after(spark, t, result, commands, out)
+
+
+def ledger_after(spark: SparkSession, t: Tables, result: DataFrame, commands: DataFrame, out: str) -> Tables:
+    """The ledger that the outcomes ``result`` of ``commands`` make of ``t``, written under ``out``."""
     top = t.journal_entries.agg(F.max("seq")).first()[0]
     legs = materialize(spark, lc.journal_of(result, 0 if top is None else int(top) + 1, commands if "effective_date" in commands.columns else None), out + "/legs")
     processed_until = result.agg(F.max("record_time").cast("string")).first()[0]
@@ -95,7 +105,7 @@ def apply_commands(spark: SparkSession, t: Tables, commands: DataFrame, out: str
         "withdrawal_requests": lc.current_withdrawals(result, t.withdrawal_requests),
     }
     left = {name: materialize(spark, rows, f"{out}/{name}") for name, rows in left.items()}
-    return result.select(*OUTCOME_COLUMNS), t.having(journal_entries=jr.with_legs(t.journal_entries, legs), **left)
+    return t.having(journal_entries=jr.with_legs(t.journal_entries, legs), **left)
 
 
 def _of(spark: SparkSession, root: str, *event_types: str) -> DataFrame:

@@ -61,17 +61,18 @@ def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> D
         return spark.createDataFrame([], schema)
 
 
-def append_postings(legs: DataFrame, path: str, batch: str) -> None:
+def append_postings(legs: DataFrame, path: str, batch: str, key: str = "idempotency_key") -> None:
     """Append the legs of every posting that the journal store at ``path`` doesn't hold yet.
 
     A key is posted once, whatever else a repeated run finds in its input. Each
     run that posts anything gets partitions of its own, named after ``batch``
     and the first key it posts, so legs once written are never replaced. The
-    legs of a posting lie in one partition and so appear together.
+    legs of a posting lie in one partition and so appear together. Legs added to
+    a posting later go by another ``key``, such as their own id.
     """
-    held = read_if_there(legs.sparkSession, path, "idempotency_key string").distinct()
-    new = legs.join(held, "idempotency_key", "left_anti")
-    first = new.agg(F.min("idempotency_key")).first()[0]
+    held = read_if_there(legs.sparkSession, path, f"{key} string").distinct()
+    new = legs.join(held, key, "left_anti")
+    first = new.agg(F.min(key)).first()[0]
     if first is not None:
         append_journal(new, path, f"{batch}-{hashlib.sha256(first.encode()).hexdigest()[:12]}")
 
@@ -79,3 +80,8 @@ def append_postings(legs: DataFrame, path: str, batch: str) -> None:
 def log_run(df: DataFrame, path: str) -> None:
     """Write rows of the run log; a run that is repeated replaces its own row."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+
+
+def publish(messages: DataFrame, servers: str) -> None:
+    """Send ``messages`` (topic, partition, key, value, headers) to a Kafka broker; needs the connector on the classpath."""
+    messages.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
