@@ -2,10 +2,11 @@
 
 Three patterns find secrets by their form: values assigned to a name like
 ``password``, access keys, and long hexadecimal strings. A battery of tests
-finds the rest. For each remaining run of 20 or more letters, digits, ``+``
-and ``/``, or letters, digits, ``-`` and ``_``, the encoding is inferred from the
-characters used (hexadecimal, base32, alphanumeric, base64, URL-safe base64), and the run must look like random draws from
-that alphabet in three tests:
+finds the rest. It tests each remaining run of 20 or more letters, digits, ``+``
+and ``/``, or letters, digits, ``-`` and ``_``, and the parts of that length between
+such marks, since a key may stand behind a path. The encoding is inferred from the
+characters used (hexadecimal, base32, alphanumeric, base64, URL-safe base64), and
+the run must look like random draws from that alphabet in three tests:
 
 * chi-squared: the counts of the characters are even enough;
 * runs: capitals, small letters and digits alternate as often as chance makes them;
@@ -44,6 +45,7 @@ PATTERNS = {
 }
 RUN = r"[A-Za-z0-9+/]{20,}"
 URL_SAFE_RUN = r"[A-Za-z0-9_-]{20,}"
+PLAIN_RUN = r"[A-Za-z0-9]{20,}"
 # Texts without a match of this hold nothing to look at closer.
 ANY = r"""AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|""" + f"{RUN}|{URL_SAFE_RUN}"
 
@@ -152,8 +154,8 @@ def _runs(text: str, known: list[tuple[int, int, int]], pattern: str = RUN) -> l
 
 
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Runs to test, in either form of base64; those without a mark of the URL-safe form are in the first."""
-    return _runs(text, known) + [(a, b) for a, b in _runs(text, known, URL_SAFE_RUN) if re.search("[-_]", text[a:b])]
+    """Runs to test: in either form of base64, and the parts between marks, since a key may stand behind a path."""
+    return sorted({run for pattern in (RUN, URL_SAFE_RUN, PLAIN_RUN) for run in _runs(text, known, pattern)})
 
 
 def fit_limits(docs: DataFrame, text: str = "text", false_discoveries: float = 0.01) -> Limits:
