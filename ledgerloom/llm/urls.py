@@ -5,13 +5,14 @@ its own. Hosts are turned round (``com.example.www.``), so a rule covers
 exactly the keys that start with its key: an interval in their sorted order.
 Rules and URLs are merged in that order and swept once. Where a rule starts,
 the sweep takes up the stack of the rules that are active there, each nested
-in the one before; a URL looks down the stack it meets for the innermost rule
-that still covers it.
+in the one before; a URL looks down the stack it meets for those that still
+cover it. The first sweep goes over the hosts and finds the hosts with rules
+that a URL lies under; the second goes over the paths below each of these.
 
 Everything is a DataFrame operation. Each distinct host and path is judged
-once. The levels of its host that have rules are swept side by side, and a
-level with many URLs is dealt into slices that each get a copy of the level's
-rules, so one popular domain never waits for one task.
+once. Top-level domains are swept side by side, as are the hosts with rules.
+One with many URLs is dealt into slices that each get a copy of its rules, so
+one popular domain never waits for one task.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# URLs of one host level that are swept together.
+# URLs of one zone that are swept together.
 SLICE = 100_000
 
 
@@ -33,20 +34,44 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _levels(host: Column) -> Column:
-    """The host turned round, and every shorter form of it that names a parent domain."""
-    labels = F.reverse(F.split(host, r"\.", -1))
-    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), "."), F.lit(".")))
+def _turned(host: Column) -> Column:
+    """The labels of the host from the last to the first, each with a dot behind it."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.", -1)), "."), F.lit("."))
+
+
+def _top(host: Column) -> Column:
+    """The top-level domain of the host, with a dot behind it."""
+    return F.concat(F.substring_index(host, ".", -1), F.lit("."))
 
 
 def _stacks(rules: DataFrame) -> DataFrame:
-    """``(level, path, stack)``: with each rule, the rules of its level that are active where it starts, outermost first."""
-    own = rules.select(F.element_at(_levels(F.col("host")), -1).alias("level"), "path", "rule", "verdict")
-    own = own.groupBy("level", "path").agg(F.min(F.struct("verdict", "rule")).alias("r")).select("level", "path", "r.rule", "r.verdict")
-    prefixes = own.select("level", "path", F.explode(F.transform(F.sequence(F.lit(0), F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))).alias("outer"))
-    outer = own.select("level", F.col("path").alias("outer"), "rule", "verdict")
-    entry = F.struct(F.length("outer").alias("size"), F.col("outer").alias("path"), "rule", "verdict")
-    return prefixes.join(outer, ["level", "outer"]).groupBy("level", "path").agg(F.array_sort(F.collect_list(entry)).alias("stack"))
+    """``(zone, key, stack)``: with each rule, the rules of its zone that are active where it starts, outermost first."""
+    prefixes = rules.select("zone", "key", F.explode(F.transform(F.sequence(F.lit(0), F.length("key")), lambda n: F.substring(F.col("key"), F.lit(1), n))).alias("outer"))
+    outer = rules.select("zone", F.col("key").alias("outer"), "rule")
+    entry = F.struct(F.length("outer").alias("size"), F.col("outer").alias("key"), "rule")
+    return prefixes.join(outer, ["zone", "outer"]).groupBy("zone", "key").agg(F.array_sort(F.collect_list(entry)).alias("stack"))
+
+
+def _sweep(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(host, path, active)``: for each URL under a rule, the rules whose key its own starts with, outermost first.
+
+    ``urls`` has the columns ``zone``, ``key``, ``host`` and ``path``;
+    ``rules`` has one row per ``zone`` and ``key``, and what to return as ``rule``.
+    """
+    stacks = _stacks(rules)
+    crowds = urls.groupBy("zone").count().join(stacks.select("zone").distinct(), "zone")
+    slices = crowds.select("zone", F.ceil(F.col("count") / SLICE).cast("int").alias("slices"))
+    met = urls.join(slices, "zone").select(
+        "zone", F.pmod(F.xxhash64("host", "path"), "slices").cast("int").alias("slice"), "key", F.lit(1).alias("kind"), "host", "path", F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack")
+    )
+    none = F.lit(None).cast("string")
+    starts = stacks.join(slices, "zone").select(
+        "zone", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "key", F.lit(0).alias("kind"), none.alias("host"), none.alias("path"), "stack"
+    )
+    order = Window.partitionBy("zone", "slice").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = met.unionByName(starts).withColumn("stack", F.last("stack", ignorenulls=True).over(order)).where("kind = 1 AND stack IS NOT NULL")
+    active = F.transform(F.filter("stack", lambda r: F.col("key").startswith(r["key"])), lambda r: r["rule"])
+    return swept.select("host", "path", active.alias("active")).where(F.size("active") > 0)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
@@ -61,22 +86,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     """
     results = ("host", "path", "rule", "verdict")
     kept = pages.select(*[F.col(f"`{c}`") for c in pages.columns if c.lower() not in results], url_host(F.col(f"`{url}`")).alias("host"), url_path(F.col(f"`{url}`")).alias("path"))
-    stacks = _stacks(rules.select("host", "path", F.concat("host", "path").alias("rule"), "verdict"))
-
     places = kept.select("host", "path").distinct()
-    probes = places.select("host", "path", F.explode(_levels(F.col("host"))).alias("level"))
-    crowds = probes.groupBy("level").count().join(stacks.select("level").distinct(), "level")
-    slices = crowds.select("level", F.ceil(F.col("count") / SLICE).cast("int").alias("slices"))
 
-    urls = probes.join(slices, "level").select(
-        "level", F.pmod(F.xxhash64("host", "path"), "slices").cast("int").alias("slice"), "path", F.lit(1).alias("kind"), "host", F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack")
-    )
-    starts = stacks.join(slices, "level").select(
-        "level", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "path", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("host"), "stack"
-    )
-    sweep = Window.partitionBy("level", "slice").orderBy("path", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = urls.unionByName(starts).withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where("kind = 1")
-    inner = met.where("stack is not null").select("host", "path", F.length("level").alias("depth"), F.try_element_at(F.filter("stack", lambda r: F.col("path").startswith(r["path"])), F.lit(-1)).alias("r"))
-    size = F.struct(F.length("r.rule"), "depth")
-    best = inner.where("r is not null").groupBy("host", "path").agg(F.max_by("r", size).alias("r")).select("host", "path", "r.rule", "r.verdict")
+    named = rules.select(_turned(F.col("host")).alias("zone"), F.col("path").alias("key"), F.struct("verdict", F.concat("host", "path").alias("rule"), F.length("host").alias("depth")).alias("rule"))
+    ruled = rules.select(_top(F.col("host")).alias("zone"), _turned(F.col("host")).alias("key")).distinct().withColumn("rule", F.col("key"))
+    under = _sweep(places.select(_top(F.col("host")).alias("zone"), _turned(F.col("host")).alias("key"), "host", "path"), ruled)
+    below = under.select(F.explode("active").alias("zone"), F.col("path").alias("key"), "host", "path")
+    fits = _sweep(below, named.groupBy("zone", "key").agg(F.min("rule").alias("rule"))).select("host", "path", F.element_at("active", -1).alias("r"))
+    # Of two rules of one length, the one of the longer host counts.
+    size = F.struct(F.length("r.rule"), "r.depth")
+    best = fits.groupBy("host", "path").agg(F.max_by("r", size).alias("r")).select("host", "path", "r.rule", "r.verdict")
     return kept.join(best, ["host", "path"], "left").select(*kept.columns, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from ledgerloom.llm import urls
@@ -35,3 +36,24 @@ def test_urls(spark, monkeypatch):
     assert sorted(map(repr, map(tuple, found.collect()))) == sorted(repr((i, u, *_verdict(u))) for i, u, _ in rows)
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
     assert {r.verdict for r in urls.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_hosts_are_intervals(spark, monkeypatch):
+    """Random hosts and rules over few labels, so that many nest, share a beginning or end in a dot."""
+    rnd = random.Random(5)
+    monkeypatch.setattr(urls, "SLICE", 40)
+
+    def host():
+        return ".".join(rnd.choice(["a", "ab", "b", "a-b", "", "é"]) for _ in range(rnd.randrange(1, 5)))
+
+    def path():
+        return "".join(rnd.choice(["/", "a", "b"]) for _ in range(rnd.randrange(4)))
+
+    rules = {(host(), path()): rnd.choice(["allow", "block"]) for _ in range(60)}
+    monkeypatch.setitem(globals(), "RULES", [(h, p, v) for (h, p), v in rules.items()])
+    pages = [(i, f"http://{host()}/{path()}") for i in range(600)]
+    found = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(RULES, "host string, path string, verdict string"))
+    for r in found.collect():
+        host_, path_, rule, verdict = _verdict(r.url)
+        assert (r.host, r.path, len(r.rule or "")) == (host_, path_, len(rule or ""))
+        assert (r.rule is None and verdict == r.verdict) or any(h + p == r.rule and v == r.verdict and (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p) for h, p, v in RULES)
