@@ -4,9 +4,10 @@ A plain ``sum().over(Window.partitionBy(key).orderBy(...))`` sends every row
 of a key to one task, so a hot account (the house desk's omnibus account,
 say) would serialise the whole job. Here each key is cut into chunks along
 its first ordering column, the running sum is taken inside each chunk in
-parallel, and each chunk then adds the total of the chunks before it. Chunk
-totals are pre-aggregated map-side, so only one row per (key, chunk) per
-input partition is shuffled for them.
+parallel, and each chunk then adds the total of the chunks before it. The
+borders are quantiles of that column, so gaps in it don't make some chunks
+larger than others. Chunk totals are pre-aggregated map-side, so only one row
+per (key, chunk) per input partition is shuffled for them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from ledgerloom.session import ensure_checkpoint_dir
 
 SUBTOTAL = T.DecimalType(30, 8)
+# Quantiles that are taken as borders; where more chunks are wanted, each range between two is cut evenly.
+RANGES = 256
 
 
 def _position(df: DataFrame, col: str) -> Column:
@@ -31,22 +34,40 @@ def _position(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
+def in_chunks(df: DataFrame, col: str, chunks: int | None = None) -> DataFrame:
+    """Add ``_chunk``, a number that rises with ``col`` and is shared by about as many rows each.
+
+    There are about ``chunks`` of them, by default one per 100,000 rows and 64
+    at least. Rows with the same value share a chunk; those without one are in
+    the first.
+    """
+    pos = _position(df, col)
+    shares = [i / RANGES for i in range(RANGES + 1)]
+    rows, found = df.agg(F.count("*"), F.percentile_approx(pos, shares, 20 * RANGES)).first()
+    if not found:
+        return df.withColumn("_chunk", F.lit(0).cast("long"))
+    wanted = chunks or max(64, rows // 100_000)
+    starts = sorted(set(found[:-1:max(1, RANGES // wanted)]))
+    # Binary search for the last start at or before the row.
+    steps = [1 << i for i in reversed(range(len(starts).bit_length()))]
+    last = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(F.lit(starts), at + step) <= pos, at + step).otherwise(at))
+    ranged = df.withColumn("_range", last)
+    parts = -(-wanted // RANGES)
+    widths = [(end - start) // parts + 1 for start, end in zip(starts, [*starts[1:], found[-1] + 1])]
+    part = F.floor((pos - F.get(F.lit(starts), F.col("_range"))) / F.get(F.lit(widths), F.col("_range")))
+    return ranged.withColumn("_chunk", F.col("_range") * F.lit(parts).cast("long") + F.least(F.coalesce(part, F.lit(0)), F.lit(parts - 1))).drop("_range")
+
+
 def running_sum(
     df: DataFrame, key: str, order: Sequence[str], value: str, out: str, chunks: int | None = None
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows up to and including this one.
 
     Rows are ordered by ``order``; the first ordering column must be numeric,
-    a date or a timestamp. ``chunks`` is how many slices the ordering range
-    is cut into, by default one per 100,000 rows and 64 at least; the result
-    does not depend on it.
+    a date or a timestamp. ``chunks`` is how many slices the rows are cut into
+    (see :func:`in_chunks`); the result does not depend on it.
     """
-    pos = _position(df, order[0])
-    lo, hi, rows = df.agg(F.min(pos), F.max(pos), F.count("*")).first()
-    if lo is None:
-        return df.withColumn(out, F.col(value).cast(SUBTOTAL))
-    width = max(1, (hi - lo) // (chunks or max(64, rows // 100_000)) + 1)
-    sliced = df.withColumn("_chunk", ((pos - F.lit(lo)) / F.lit(width)).cast("long"))
+    sliced = in_chunks(df, order[0], chunks)
     inner = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumn("_local", F.sum(value).over(inner).cast(SUBTOTAL))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
