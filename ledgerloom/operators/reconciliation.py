@@ -22,17 +22,23 @@ def _since(as_of: str, lookback_hours: int):
     return F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(lookback_hours))
 
 
-def snapshot_mismatches(journal: DataFrame, balances: DataFrame, as_of: str, lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> DataFrame:
+def snapshot_mismatches(
+    journal: DataFrame, balances: DataFrame, as_of: str, lookback_hours: int = DEFAULT_LOOKBACK_HOURS, totals: DataFrame | None = None
+) -> DataFrame:
     """Recently active accounts whose snapshot differs from their all-time journal sum.
 
     Impacted accounts have a leg created at or after ``as_of - lookback``
-    and dated no more than seven days before ``as_of``. The semi-join keeps
-    the all-time aggregate to those accounts only.
+    and dated no more than seven days before ``as_of``. ``totals`` holds the
+    journal sums (``account_id, balance``) where they are kept; otherwise the
+    whole journal is summed for the impacted accounts.
     """
     since = _since(as_of, lookback_hours)
     first_day = F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), SNAPSHOT_WINDOW_DAYS)
     impacted = journal.where((F.col("created_at") >= since) & (F.col("effective_date") >= first_day)).select("account_id").distinct()
-    ledger = journal.join(impacted, "account_id", "left_semi").groupBy("account_id").agg(money_sum(signed_amount()).alias("ledger_balance"))
+    if totals is None:
+        ledger = journal.join(impacted, "account_id", "left_semi").groupBy("account_id").agg(money_sum(signed_amount()).alias("ledger_balance"))
+    else:
+        ledger = totals.join(impacted, "account_id", "left_semi").select("account_id", F.col("balance").alias("ledger_balance"))
     out = ledger.join(balances.select("account_id", "balance"), "account_id", "left").select(
         "account_id", as_money(F.coalesce("balance", F.lit(0))).alias("snapshot_balance"), "ledger_balance"
     )

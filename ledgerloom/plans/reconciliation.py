@@ -7,23 +7,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.columns import run_uuid
+from ledgerloom.functions.columns import money_sum, run_uuid
 from ledgerloom.operators import reconciliation as rec
 from ledgerloom.session import job_dir
 from ledgerloom.sources.sinks import log_run, materialize, read_if_there, write_table
-from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.tables import Tables, table_files, table_path
 
 # The run instant: the end of the stored ledger.
 AS_OF = "2026-12-01T00:00:00Z"
 STATEMENT_DAY = "2026-12-01"
 MESSAGE_LIMIT = 2000
 MERGED = "run_id string"
+FILES = "path string, length long, modificationTime timestamp"
+TOTALS = "account_id string, balance decimal(20,8)"
+
+
+def journal_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The journal sum of every account (``account_id, balance``), kept from run to run.
+
+    A journal grows by whole files. Only those that no earlier run has counted
+    are read and added to the kept sums, legs dated into past months included.
+    If a counted file has changed or is gone, the whole journal is summed anew.
+    The sums are written beside those they are made from, and become the
+    current ones when their run is noted as done.
+    """
+    store = job_dir(spark, "journal_totals", root)
+    done = read_if_there(spark, store + "/done", "run long").count()
+    now, then = f"{store}/{(done + 1) % 2}", f"{store}/{done % 2}"
+    files = table_files(spark, root, "journal_entries")
+    counted = spark.read.schema(FILES).parquet(then + "/files") if done else spark.createDataFrame([], FILES)
+    whole = counted.join(files, files.columns, "left_anti").isEmpty()
+    new = files.join(counted, files.columns, "left_anti") if whole else files
+    # File names only, which the planning of any scan holds as well.
+    paths = [r.path for r in new.select("path").collect()]
+    if done and whole and not paths:
+        return spark.read.schema(TOTALS).parquet(then + "/totals")
+    totals = rec.rebuild_balances(spark.read.schema(schemas.JOURNAL_ENTRIES).parquet(*(paths or [table_path(root, "journal_entries")]))).select("account_id", "balance")
+    if done and whole:
+        totals = totals.unionByName(spark.read.schema(TOTALS).parquet(then + "/totals")).groupBy("account_id").agg(money_sum("balance").alias("balance"))
+    write_table(totals, now + "/totals")
+    write_table(new.unionByName(counted) if whole else new, now + "/files")
+    spark.createDataFrame([(done + 1,)], "run long").coalesce(1).write.mode("append").parquet(store + "/done")
+    return spark.read.schema(TOTALS).parquet(now + "/totals")
 
 
 def snapshot_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Recently active accounts whose snapshot differs from the journal."""
     t = Tables(spark, root)
-    return rec.snapshot_mismatches(t.journal_entries, t.account_balances, AS_OF)
+    return rec.snapshot_mismatches(t.journal_entries, t.account_balances, AS_OF, totals=journal_totals(spark, root))
 
 
 def journal_invariant_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -37,10 +68,10 @@ def bank_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, STATEMENT_DAY)
 
 
-def periodic_findings(t: Tables, as_of: str = AS_OF) -> DataFrame:
-    """What a periodic run at ``as_of`` finds wrong in the ledger ``t``."""
+def periodic_findings(t: Tables, as_of: str = AS_OF, totals: DataFrame | None = None) -> DataFrame:
+    """What a periodic run at ``as_of`` finds wrong in the ledger ``t``; ``totals`` are its journal sums where they are kept."""
     return rec.union_found(
-        rec.found_from_snapshot(rec.snapshot_mismatches(t.journal_entries, t.account_balances, as_of)),
+        rec.found_from_snapshot(rec.snapshot_mismatches(t.journal_entries, t.account_balances, as_of, totals=totals)),
         rec.found_from_invariants(rec.journal_invariant_violations(t.journal_entries, as_of)),
     )
 
@@ -48,7 +79,7 @@ def periodic_findings(t: Tables, as_of: str = AS_OF) -> DataFrame:
 def upsert_issues(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's snapshot and invariant findings into the issue table."""
     t = Tables(spark, root)
-    merged = rec.upsert_issues(t.reconciliation_issues, periodic_findings(t), run_id("PERIODIC", AS_OF), AS_OF)
+    merged = rec.upsert_issues(t.reconciliation_issues, periodic_findings(t, totals=journal_totals(spark, root)), run_id("PERIODIC", AS_OF), AS_OF)
     stored = materialize(spark, merged, job_dir(spark, "upsert_issues", root))
     return stored.where(F.col("issue_fingerprint").isNotNull()).select(
         "issue_type", "issue_fingerprint", "severity", "account_id", "reference_id",
@@ -100,7 +131,7 @@ def periodic_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF)
     t = Tables(spark, root)
     out = job_dir(spark, "periodic_reconciliation", root)
     try:
-        found = materialize(spark, periodic_findings(t, as_of), out + "/found")
+        found = materialize(spark, periodic_findings(t, as_of, journal_totals(spark, root)), out + "/found")
         merge_issues(spark, root, found, run_id("PERIODIC", as_of), as_of)
         counts = found.groupBy("issue_type").count().collect()
         by_type = {r["issue_type"]: r["count"] for r in counts}
@@ -138,7 +169,7 @@ def job_run_metrics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataF
         F.count_if(status == "DONE").alias("done"), F.count_if(status == "FAILED").alias("failed"),
         F.coalesce(F.sum(F.when(status == "DONE", F.col("entries_processed"))), F.lit(0)).alias("entries"),
     )
-    drifted = rec.snapshot_mismatches(t.journal_entries, t.account_balances, as_of).select(F.lit(1).alias("mismatch"))
+    drifted = rec.snapshot_mismatches(t.journal_entries, t.account_balances, as_of, totals=journal_totals(spark, root)).select(F.lit(1).alias("mismatch"))
     unlike = rec.bank_mismatches(t.account_balances, t.accounts, t.bank_statements, as_of[:10]).select(F.lit(1).alias("mismatch"))
     broken = rec.journal_invariant_violations(t.journal_entries, as_of).select(F.lit(0).alias("mismatch"))
     found = drifted.unionByName(unlike).unionByName(broken).agg(F.count_if(F.col("mismatch") == 1).alias("mismatches"), F.count_if(F.col("mismatch") == 0).alias("violations"))

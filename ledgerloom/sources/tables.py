@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The files of a stored table: ``path``, ``length`` and ``modificationTime``. None of them is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return files.load(table_path(root, name)).select("path", "length", "modificationTime")
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).journal_entries``.
 
