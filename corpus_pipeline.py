@@ -21,6 +21,7 @@ from ledgerloom.llm.repetition import judge_repetition
 from ledgerloom.llm.secrets import fit_limits, redact_secrets
 from ledgerloom.llm.tokens import tokenizer_file
 from ledgerloom.session import run_dir
+from ledgerloom.sources.sinks import materialize
 
 
 # What the stages read; they see all other columns under names of their own.
@@ -43,14 +44,19 @@ def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Where no document has a language label, there is nothing to learn from, and all stay.
     """
-    learned = docs.where(fold_of("doc_id", 5) != 0)
-    model = fit_languages(learned, vocabulary())
+    model = fit_languages(docs.where(fold_of("doc_id", 5) != 0), vocabulary())
     if not model.languages:
         return docs
-    least = F.lit(float("-inf"))
-    for lang, limit in least_likelihoods(learned, model).items():
-        least = F.when(F.col("lang_pred") == lang, limit).otherwise(least)
-    return _apart(docs, lambda own: predict_language(own, model).where("lang_pred <> 'und' AND score >= 0.5").where(F.col("per_letter") >= least))
+
+    def clear(own: DataFrame) -> DataFrame:
+        # Stored, since the limits and the choice both need every score.
+        scored = materialize(spark, predict_language(own, model), run_dir(spark, "corpus-languages"))
+        least = F.lit(float("-inf"))
+        for lang, limit in least_likelihoods(scored.where(fold_of("doc_id", 5) != 0)).items():
+            least = F.when(F.col("lang_pred") == lang, limit).otherwise(least)
+        return scored.where("lang_pred <> 'und' AND score >= 0.5").where(F.col("per_letter") >= least)
+
+    return _apart(docs, clear)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,27 +10,26 @@ maximisation over the same lattice.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from ledgerloom.llm.text import annotate, mix
+from ledgerloom.operators.fold import ship_by_value
+from ledgerloom.session import ensure_checkpoint_dir
 
 # Longer words are scored in stretches of this length.
 STRETCH = 32
 UNKNOWN = 1e-8
 START = "▁"
 SLOTS = 20
-# Words that are fitted together.
-AT_ONCE = 20_000
 # In natural logarithms a letter.
 LEAST_DISTANCE = 2.5
 
@@ -157,50 +156,70 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}]+", " ")), " ")
 
 
-def _sample(docs: DataFrame, text: str, label: str, per_language: int) -> DataFrame:
-    """Up to ``per_language`` distinct texts of each label, as ``(lang, text)``."""
-    rows = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("lang"), F.col(text).alias("text"))
-    many = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
-    # About twice the texts asked for pass this filter, so that the exact pick below sorts only few.
-    # Copies pass or fail together, so only distinct texts count; the slack covers the error of the estimate.
-    # The counts, one row per language, go to the texts; the texts stay where they are.
-    likely = rows.join(F.broadcast(many), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 2_000_000 * per_language)
-    pick = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    return likely.select("lang", "text").distinct().withColumn("_n", pick).where(F.col("_n") <= per_language)
+def word_counts(docs: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
+    """``(lang, word, count)`` over all texts with a label; each word is in stretches of at most ``STRETCH`` letters."""
+    words = docs.where(F.col(label).isNotNull()).select(F.col(label).alias("lang"), F.explode(_words(F.col(text))).alias("word"))
+    counted = words.where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("count"))
+    starts = F.sequence(F.lit(1), F.length("word"), F.lit(STRETCH))
+    parts = counted.select("lang", F.explode(F.transform(starts, lambda i: F.substring("word", i, F.lit(STRETCH)))).alias("word"), "count")
+    return parts.groupBy("lang", "word").agg(F.sum("count").alias("count"))
 
 
-def fit_languages(
-    docs: DataFrame, pieces: list[str], text: str = "text", label: str = "lang", per_language: int = 1000, rounds: int = 4
-) -> LanguageModel:
-    """Fit piece probabilities on a sample of the labelled rows of ``docs``.
+def _expected_uses(words: DataFrame, lattice: Lattice, odds: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """How often each language uses each piece, summed over all its words.
 
-    The sample is bounded: ``per_language`` texts of each language, distinct and picked by
-    hash. All their words count. Rows without label or text are left out.
+    Tasks return whole millionths, so that the sum doesn't depend on their order.
     """
-    sample = _sample(docs, text, label, per_language)
-    counted = sample.select("lang", F.explode(_words(F.col("text"))).alias("word")).where("word <> ''").groupBy("lang", "word").count()
-    table = counted.toPandas().sort_values(["lang", "word"])
-    lattice, languages, odds = Lattice(pieces), sorted(table["lang"].unique()), []
-    for lang in languages:
-        own = table[table["lang"] == lang]
-        parts = [(part, n) for word, n in zip(own["word"], own["count"]) for part in _stretches(word)]
-        chance = np.append(np.full(len(pieces), 1 / len(pieces)), 0.0)
-        for _ in range(rounds):
-            used = 0.01 + sum(lattice.expected([w for w, _ in some], np.array([n for _, n in some], float), chance[:, None]) for some in batched(parts, AT_ONCE))
-            chance = np.append(used / used.sum(), 0.0)
-        odds.append(chance)
-    return LanguageModel(languages, pieces, np.array(odds).T if odds else np.zeros((len(pieces) + 1, 0)))
-
-
-def least_likelihoods(docs: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang", per_language: int = 1000) -> dict[str, float]:
+    ship_by_value()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used: dict[str, np.ndarray] = {}
+        for batch in batches:
+            langs = batch["lang"].dictionary_encode()
+            for k, lang in enumerate(langs.dictionary.to_pylist()):
+                own = batch.filter(pc.equal(langs.indices, k))
+                found = lattice.expected(own["word"].to_pylist(), own["count"].to_numpy().astype(float), odds[lang][:, None])
+                used[lang] = used.get(lang, 0) + found
+        for lang, found in used.items():
+            whole = np.rint(found * 1e6).astype(np.int64)
+            at = np.flatnonzero(whole)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(whole[at])], ["lang", "piece", "used"])
+
+    # One row per language and piece of the vocabulary, however many texts there are.
+    table = words.mapInArrow(run, "lang string, piece long, used long").groupBy("lang", "piece").agg(F.sum("used").alias("used")).toPandas()
+    return {lang: np.bincount(own["piece"], own["used"] / 1e6, len(lattice.number)) for lang, own in table.groupby("lang")}
+
+
+def fit_languages(docs: DataFrame, pieces: list[str], text: str = "text", label: str = "lang", rounds: int = 4) -> LanguageModel:
+    """Fit piece probabilities on all words of the labelled rows of ``docs``.
+
+    The words are counted and fitted where they lie; only the use of each piece is
+    gathered. Rows without label or text are left out.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    words = word_counts(docs, text, label).repartition("lang", "word").sortWithinPartitions("lang", "word").checkpoint()
+    lattice, languages = Lattice(pieces), sorted(r["lang"] for r in words.select("lang").distinct().collect())
+    odds = {lang: np.append(np.full(len(pieces), 1 / len(pieces)), 0.0) for lang in languages}
+    for _ in range(rounds if languages else 0):
+        found = _expected_uses(words, lattice, odds)
+        for lang in languages:
+            used = 0.01 + found.get(lang, np.zeros(len(pieces)))
+            odds[lang] = np.append(used / used.sum(), 0.0)
+    return LanguageModel(languages, pieces, np.array([odds[lang] for lang in languages]).T if languages else np.zeros((len(pieces) + 1, 0)))
+
+
+def least_likelihoods(scored: DataFrame, label: str = "lang") -> dict[str, float]:
     """For each language, the ``per_letter`` below which a text is in none of those learned.
 
-    The limit lies three times as far below the median of the labelled texts as
-    the lowest hundredth of them, and at least ``LEAST_DISTANCE``, so that odd but clean texts stay.
+    ``scored`` has the labelled texts with their predictions. The limit lies
+    three times as far below the median of those predicted right as the lowest
+    hundredth of them, and at least ``LEAST_DISTANCE``, so that odd but clean texts stay.
     """
-    scored = predict_language(_sample(docs, text, label, per_language), model, keep=["lang"]).where("lang = lang_pred")
-    found = scored.groupBy("lang").agg(F.percentile("per_letter", F.array(F.lit(0.01), F.lit(0.5))).alias("at")).collect()
-    return {r["lang"]: r["at"][1] - max(LEAST_DISTANCE, 3 * (r["at"][1] - r["at"][0])) for r in found}
+    right = scored.where(F.col(label) == F.col("lang_pred"))
+    # Counted by thousandths, so that the percentiles of any number of texts need little memory.
+    counted = right.groupBy("lang_pred", F.round("per_letter", 3).alias("at")).agg(F.count("*").alias("count"))
+    found = counted.groupBy("lang_pred").agg(F.percentile("at", F.array(F.lit(0.01), F.lit(0.5)), F.col("count")).alias("at")).collect()
+    return {r["lang_pred"]: r["at"][1] - max(LEAST_DISTANCE, 3 * (r["at"][1] - r["at"][0])) for r in found}
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
