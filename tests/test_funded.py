@@ -81,3 +81,12 @@ def test_hot_customer_is_decided_in_parallel(spark):
     decided = lc.settle_refusals(prepared, accounts, balances)
     assert decided.where("certain AND stable").count() == len(rows)
     assert decided.where("event_type = 'ORDER_CREATED' AND status = 'APPLIED'").count() == 103 // 5
+
+
+def test_stored_tables_are_not_sent_to_every_task(spark):
+    """They grow with the ledger, even if they are small enough for it here."""
+    t, commands = ledger(spark, 100), lc._with_key(spark.createDataFrame(feed(1, 20, True), _schema()))
+    found = [*lc._prior_rows(commands, "_rid", t["postings"], t["orders"], t["withdrawals"]), lc._account_rows(t["accounts"].select("id"), t["accounts"], t["balances"])]
+    for rows in found:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
