@@ -27,6 +27,8 @@ from ledgerloom.session import ensure_checkpoint_dir
 
 # Longer words are scored in stretches of this length.
 STRETCH = 32
+# Words whose pieces are held at once: a text's words have many times as many pieces as letters.
+BLOCK = 2048
 UNKNOWN = 1e-8
 START = "▁"
 SLOTS = 20
@@ -93,8 +95,11 @@ class Lattice:
 
     def score(self, words: Sequence[str], odds: np.ndarray) -> np.ndarray:
         """Log-likelihood of each word in each language."""
-        m = self.spread(words)
-        return np.log(np.maximum(m.forward(m.chances(odds))[m.last], 1e-300))
+        found = np.empty((len(words), odds.shape[1]))
+        for i in range(0, len(words), BLOCK):
+            m = self.spread(words[i : i + BLOCK])
+            found[i : i + BLOCK] = m.forward(m.chances(odds))[m.last]
+        return np.log(np.maximum(found, 1e-300))
 
     def expected(self, words: Sequence[str], counts: np.ndarray, odds: np.ndarray) -> np.ndarray:
         """How often each piece is used over all segmentations of the words, for one language."""

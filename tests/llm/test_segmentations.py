@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -39,3 +40,21 @@ def test_every_piece_of_the_vocabulary_is_found():
     pieces = language.vocabulary()
     matches = language.Lattice(pieces).spread([p.removeprefix(language.START) for p in pieces if p != language.START])
     assert max(map(len, pieces)) > 10 and set(range(len(pieces))) <= set(matches.piece.tolist())
+
+
+def test_memory_of_scoring_follows_a_block_of_words():
+    # Words made up for the test.
+    words = [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}anderung" for i in range(10 * language.BLOCK)]
+    pieces = sorted({w[i:j] for w in ("wanderung", "anderung") for i in range(len(w)) for j in range(i + 1, len(w) + 1)})
+    lattice, odds = language.Lattice(pieces), np.full((len(pieces) + 1, 4), 0.01)
+
+    def peak(some):
+        tracemalloc.start()
+        scores = lattice.score(some, odds)
+        most = tracemalloc.get_traced_memory()[1] - 2 * scores.nbytes
+        tracemalloc.stop()
+        return most, scores
+
+    (one, _), (all_words, scores) = peak(words[:language.BLOCK]), peak(words)
+    assert all_words < 2 * one
+    assert np.array_equal(scores[-5:], lattice.score(words[-5:], odds))
