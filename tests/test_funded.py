@@ -83,6 +83,21 @@ def test_hot_customer_is_decided_in_parallel(spark):
     assert decided.where("event_type = 'ORDER_CREATED' AND status = 'APPLIED'").count() == 103 // 5
 
 
+def test_a_round_decides_only_what_the_last_one_changed(spark, monkeypatch):
+    """Of 100 holds the last three lack funds: no round but the first and the final one takes up any other order."""
+    rows = [_cmd(2 * i + k, kind, reference_id=f"order-{i}", held_amount="5", fill_amount="5", fill_id="f") for i in range(100) for k, kind in enumerate(("ORDER_CREATED", "ORDER_FILL"))]
+    accounts = spark.createDataFrame([(i, CUST, t, "AED", "ACTIVE", None) for t, i in IDS.items()], schemas.ACCOUNTS)
+    empty = lambda name: spark.createDataFrame([], schemas.TABLES[name])
+    balances = spark.createDataFrame([(IDS["SETTLED_CASH"], Decimal(5 * 97), 0, None, None)], schemas.ACCOUNT_BALANCES)
+    prepared = lc.attach_prior_state(spark.createDataFrame(rows, _schema()), accounts, balances, empty("ledger_postings"), empty("order_states"), empty("withdrawal_requests")).checkpoint()
+    sizes, decide = [], lc.funded_outcomes
+    monkeypatch.setattr(lc, "funded_outcomes", lambda taken, *how: (sizes.append(taken.count()), decide(taken, *how))[1])
+    decided = lc.settle_refusals(prepared, accounts, balances)
+    assert decided.where("status = 'REJECTED'").count() == 6
+    assert sizes[0] == sizes[-1] == len(rows)
+    assert sizes[1:-1] and max(sizes[1:-1]) <= 6
+
+
 def test_stored_tables_are_not_sent_to_every_task(spark):
     """They grow with the ledger, even if they are small enough for it here."""
     t, commands = ledger(spark, 100), lc._with_key(spark.createDataFrame(feed(1, 20, True), _schema()))
