@@ -105,3 +105,20 @@ def test_stored_tables_are_not_sent_to_every_task(spark):
     for rows in found:
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_a_round_sends_nothing_to_every_task(spark):
+    """There may be many rounds, and what is sent to every task passes through Spark's driver."""
+    t, store = ledger(spark, 100), lc._stored
+    prepared = lc.attach_prior_state(spark.createDataFrame(feed(1, 60, False), _schema()), **t).withColumns({"_own": lc.subject(), "_void": lc.F.lit(False)})
+    tried = store(lc._attempts(prepared, False))
+    short = lc.shortfalls(tried, store(lc.standing(t["accounts"], t["balances"])))
+    assert "Broadcast" not in lc._refusals(tried, short)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_tables_after_the_feed_are_merged(spark):
+    """Changed orders and withdrawals grow with the feed, so they are not sent to every task."""
+    t, none = ledger(spark, 100), spark.createDataFrame([], lc.OUTCOME)
+    for rows in (lc.current_orders(none, t["orders"]), lc.current_withdrawals(none, t["withdrawals"])):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
